@@ -28,17 +28,24 @@ class CheckpointDirMissing(RuntimeError):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` for this session."""
+    """The shared folder named by ``spark.checkpoint.dir`` for this session.
+
+    When the session names none, a folder inside the session's warehouse
+    directory (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    set as the checkpoint folder.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise CheckpointDirMissing(
-            "set spark.checkpoint.dir to a folder every executor can reach "
-            "(dense keys and incremental jobs cut their lineage there)")
+        if not path:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if not warehouse:
+                raise CheckpointDirMissing(
+                    "set spark.checkpoint.dir to a folder every executor can reach "
+                    "(dense keys and stored jobs cut their lineage there)")
+            path = warehouse.rstrip("/") + "/salesmart-checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 

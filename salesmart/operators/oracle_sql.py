@@ -138,6 +138,10 @@ def _over_steps(body: str) -> str:
     return _STEPS + body
 
 
+CURATED_ORDERS_TABLE_SQL = _over_steps("SELECT * FROM curated_orders")
+CURATED_ITEMS_TABLE_SQL = _over_steps("SELECT * FROM curated_items")
+CURATED_PAYMENTS_TABLE_SQL = _over_steps("SELECT * FROM curated_payments")
+CURATED_CUSTOMERS_TABLE_SQL = _over_steps("SELECT * FROM curated_customers")
 SALES_MART_SQL = _over_steps("SELECT * FROM sales_mart")
 MART_WITH_CALENDAR_SQL = _over_steps("SELECT * FROM mart_with_calendar")
 CUSTOMER_DIMENSION_TABLE_SQL = _over_steps("SELECT * FROM customer_dimension")

@@ -5,21 +5,24 @@ shared file system)::
 
     raw/<raw table>            copies of the four raw tables
     clean/<table>              cleaned tables (orders, items, payments, customers)
-    clean/order_candidates     one row per order_id before the status rule,
-                               kept so later deliveries can be merged exactly
+    deliveries/<raw table>     later deliveries of raw rows, one folder per delivery id
     audit/cleaning_audit       row counts of the last cleaning run
     rejects/<raw table>        removed raw rows with the rule they failed
     model/<table>              customer_dimension, order_dimension, item_fact, payment_fact
     published/sales_mart       the mart, partitioned by purchase year
+    state/<stream>             streaming checkpoints
 
 Every write replaces its table (Spark ``overwrite``), so running a job again
-leaves the same contents, never extra rows.
+leaves the same contents, never extra rows. Merges (:func:`replace_keys`)
+rewrite a table with some keys replaced, which is equally repeatable.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources.raw import RAW_SCHEMAS, read_parquet_table
@@ -58,6 +61,12 @@ class Warehouse:
     def state(self, name: str) -> str:
         return self.path("state", name)
 
+    def delivery(self, table: str, delivery_id: str) -> str:
+        return f"{self.path('deliveries', table)}/delivery={delivery_id}"
+
+    def deliveries(self, table: str) -> str:
+        return self.path("deliveries", table)
+
     def raw_paths(self) -> dict[str, str]:
         return {t: self.raw(t) for t in RAW_SCHEMAS}
 
@@ -73,3 +82,29 @@ def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None
 def read_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a stored table; a missing one raises an error naming it."""
     return read_parquet_table(spark, table, path)
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None when nothing has been stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def replace_keys(spark: SparkSession, path: str, keys: Sequence[str], touched: DataFrame,
+                 rows: DataFrame) -> None:
+    """Merge into a stored table: every stored row whose key is in ``touched``
+    is replaced by the ``rows`` of that key (none, if the key left the table).
+
+    The merged table is checkpointed before it overwrites ``path``, so the
+    write never reads the files it replaces. Merging the same change twice
+    leaves the same table.
+    """
+    stored = read_if_stored(spark, path)
+    if stored is None:
+        merged = rows
+    else:
+        merged = (stored.join(touched.select(*keys).distinct(), list(keys), "left_anti")
+                        .unionByName(rows.select(*stored.columns)))
+    overwrite(merged.checkpoint(eager=True), path)
