@@ -27,35 +27,42 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def present_sql(cols: Iterable[str], nan_checked: Iterable[str] = ()) -> str:
+    """SQL predicate: every listed column non-null, and the float ones not NaN."""
+    parts = [f"{quote(c)} IS NOT NULL" for c in cols]
+    parts += [f"NOT isnan({quote(c)})" for c in nan_checked]
+    return " AND ".join(parts) if parts else "true"
+
+
 def present(df: DataFrame, cols: Iterable[str]) -> Column:
     """True when every listed column is non-null, and not NaN for float columns.
 
     Written as explicit predicates (not ``na.drop``) so the null checks are
     pushed into the Parquet scan.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cond = F.lit(True)
-    for name in cols:
-        c = F.col(name)
-        check = c.isNotNull()
-        if isinstance(types[name], (DoubleType, FloatType)):
-            check = check & ~F.isnan(c)
-        cond = cond & check
-    return cond
+    cols = list(cols)
+    types = dict(df.dtypes)
+    return F.expr(present_sql(cols, [c for c in cols if types[c] in ("double", "float")]))
+
+
+def calendar_date_sql(name: str) -> str:
+    return f"try_cast({quote(name)} AS date)"
 
 
 def calendar_date(c: str | Column) -> Column:
-    """Calendar date of a timestamp; text is cut to its first ten characters.
+    """Calendar date of a timestamp, or of text starting ``yyyy-MM-dd``.
 
     Malformed text yields null instead of failing the job.
     """
-    c = col_of(c)
-    return c.try_cast("date")
+    return F.expr(calendar_date_sql(c)) if isinstance(c, str) else c.try_cast("date")
 
 
-def text_date(c: str | Column) -> Column:
-    """Calendar date of a timestamp written as text (``yyyy-MM-dd ...``)."""
-    return F.substring(col_of(c), 1, 10).try_cast("date")
+def to_money_sql(name: str) -> str:
+    return f"try_cast({quote(name)} AS decimal(10,2))"
 
 
 def to_money(c: str | Column) -> Column:
@@ -65,41 +72,36 @@ def to_money(c: str | Column) -> Column:
     up, so 1.005 becomes 1.01 and 0.004 becomes 0.00. NaN and values too large
     for ten digits become null rather than failing the job under ANSI mode.
     """
-    return col_of(c).try_cast(MONEY)
+    return F.expr(to_money_sql(c)) if isinstance(c, str) else c.try_cast(MONEY)
+
 
+def value_band_sql(total: str, bands: Sequence[tuple[float, str]] = VALUE_BANDS,
+                   top: str = TOP_VALUE_BAND) -> str:
+    whens = " ".join(f"WHEN {quote(total)} < {bound} THEN '{label}'" for bound, label in bands)
+    return f"CASE {whens} ELSE '{top}' END" if whens else f"'{top}'"
 
-def value_band(total: str | Column, bands: Sequence[tuple[float, str]] = VALUE_BANDS,
+
+def value_band(total: str, bands: Sequence[tuple[float, str]] = VALUE_BANDS,
                top: str = TOP_VALUE_BAND) -> Column:
     """Band label for an order total; a boundary value goes to the higher band.
 
     A null total matches no bound and gets the top label.
     """
-    total = col_of(total)
-    expr = None
-    for bound, label in bands:
-        expr = F.when(total < bound, label) if expr is None else expr.when(total < bound, label)
-    return F.lit(top) if expr is None else expr.otherwise(top)
-
+    return F.expr(value_band_sql(total, bands, top))
 
-def purchase_year(date_col: str | Column = "order_purchase_date") -> Column:
-    return F.year(col_of(date_col))
 
-
-def calendar_columns(date_col: str | Column = "order_purchase_date") -> list[Column]:
+def calendar_sql(date_col: str = "order_purchase_date") -> list[str]:
     """Year, month number and English short month name ('Jan'..'Dec')."""
-    d = col_of(date_col)
-    return [
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.date_format(d, "MMM").alias("month_name"),
-    ]
+    d = quote(date_col)
+    return [f"year({d}) AS year", f"month({d}) AS month", f"date_format({d}, 'MMM') AS month_name"]
 
 
-def ascending_nulls_last(cols: Iterable[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in cols]
+def order_by_sql(cols: Iterable[str]) -> str:
+    """ORDER BY list: ascending, nulls last (NaN sorts above every number)."""
+    return ", ".join(f"{quote(c)} ASC NULLS LAST" for c in cols)
 
 
-def nulls_last_key(cols: Iterable[str]) -> Column:
+def nulls_last_key_sql(cols: Iterable[str]) -> str:
     """A struct whose natural ordering is ascending by ``cols``, nulls last.
 
     Spark orders struct fields with nulls first, so each column is preceded by
@@ -107,6 +109,9 @@ def nulls_last_key(cols: Iterable[str]) -> Column:
     """
     parts = []
     for name in cols:
-        parts.append(F.col(name).isNull().alias(f"{name}__null"))
-        parts.append(F.col(name).alias(name))
-    return F.struct(*parts)
+        parts.append(f"'{name}__null', {quote(name)} IS NULL, '{name}', {quote(name)}")
+    return f"named_struct({', '.join(parts)})"
+
+
+def nulls_last_key(cols: Iterable[str]) -> Column:
+    return F.expr(nulls_last_key_sql(cols))

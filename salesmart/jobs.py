@@ -116,6 +116,21 @@ def mart_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return modeling.with_calendar(sales_mart(spark, source_dir))
 
 
+def report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart's rows and every column a report reads, without surrogate keys.
+
+    Dense keys need two global numbering passes that no report uses, so
+    report jobs start from this lazily planned mart instead.
+    """
+    return modeling.sales_mart(
+        curated_orders(spark, source_dir), curated_customers(spark, source_dir),
+        item_totals(spark, source_dir), payment_totals(spark, source_dir))
+
+
+def report_mart_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.with_calendar(report_mart(spark, source_dir))
+
+
 def mart_join_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     from salesmart.operators.audit import join_losses
     return join_losses(order_dimension(spark, source_dir), customer_dimension(spark, source_dir),
@@ -125,103 +140,103 @@ def mart_join_losses(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.headline_figures(sales_mart(spark, source_dir))
+    return reports.headline_figures(report_mart(spark, source_dir))
 
 
 def sales_kpis_filtered(spark: SparkSession, source_dir: str,
                         statuses=("delivered",), payment_types=("credit_card", "debit_card")) -> DataFrame:
-    return reports.headline_figures(reports.filter_mart(sales_mart(spark, source_dir), statuses, payment_types))
+    return reports.headline_figures(reports.filter_mart(report_mart(spark, source_dir), statuses, payment_types))
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.total_revenue(sales_mart(spark, source_dir))
+    return reports.total_revenue(report_mart(spark, source_dir))
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.total_orders(sales_mart(spark, source_dir))
+    return reports.total_orders(report_mart(spark, source_dir))
 
 
 def total_freight(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.total_freight(sales_mart(spark, source_dir))
+    return reports.total_freight(report_mart(spark, source_dir))
 
 
 def average_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.average_ticket(sales_mart(spark, source_dir))
+    return reports.average_ticket(report_mart(spark, source_dir))
 
 
 def approximate_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approximate_orders(sales_mart(spark, source_dir))
+    return reports.approximate_orders(report_mart(spark, source_dir))
 
 
 def approximate_orders_by_value_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approximate_orders(sales_mart(spark, source_dir), by=["order_value_bucket"])
+    return reports.approximate_orders(report_mart(spark, source_dir), by=["order_value_bucket"])
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_state(sales_mart(spark, source_dir))
+    return reports.revenue_by_state(report_mart(spark, source_dir))
 
 
 def top_states(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_states(sales_mart(spark, source_dir), k)
+    return reports.top_states(report_mart(spark, source_dir), k)
 
 
 def top_states_by_payment_type(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_states_within(sales_mart(spark, source_dir), "principal_payment_type", k)
+    return reports.top_states_within(report_mart(spark, source_dir), "principal_payment_type", k)
 
 
 def top_states_by_year(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_states_within(mart_with_calendar(spark, source_dir), "year", k)
+    return reports.top_states_within(report_mart_with_calendar(spark, source_dir), "year", k)
 
 
 def orders_by_value_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.orders_by_value_bucket(sales_mart(spark, source_dir))
+    return reports.orders_by_value_bucket(report_mart(spark, source_dir))
 
 
 def value_buckets_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    mart = mart_with_calendar(spark, source_dir).where(F.col("year").isNotNull())
+    mart = report_mart_with_calendar(spark, source_dir).where(F.col("year").isNotNull())
     return reports.value_buckets_by(mart, ["year", "month"])
 
 
 def value_buckets_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.value_buckets_by(sales_mart(spark, source_dir), ["principal_payment_type"])
+    return reports.value_buckets_by(report_mart(spark, source_dir), ["principal_payment_type"])
 
 
 def kpis_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.headline_figures(sales_mart(spark, source_dir), ["principal_payment_type"])
+    return reports.headline_figures(report_mart(spark, source_dir), ["principal_payment_type"])
 
 
 def kpis_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.headline_figures(sales_mart(spark, source_dir), ["customer_state"])
+    return reports.headline_figures(report_mart(spark, source_dir), ["customer_state"])
 
 
 def kpis_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.headline_figures(mart_with_calendar(spark, source_dir), ["year"])
+    return reports.headline_figures(report_mart_with_calendar(spark, source_dir), ["year"])
 
 
 def kpis_by_status_and_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.headline_figures(sales_mart(spark, source_dir), ["order_status", "principal_payment_type"])
+    return reports.headline_figures(report_mart(spark, source_dir), ["order_status", "principal_payment_type"])
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    return reports.monthly_revenue(mart_with_calendar(spark, source_dir), year)
+    return reports.monthly_revenue(report_mart_with_calendar(spark, source_dir), year)
 
 
 def monthly_revenue_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_revenue_all_years(mart_with_calendar(spark, source_dir))
+    return reports.monthly_revenue_all_years(report_mart_with_calendar(spark, source_dir))
 
 
 def monthly_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_revenue_by_state(mart_with_calendar(spark, source_dir))
+    return reports.monthly_revenue_by_state(report_mart_with_calendar(spark, source_dir))
 
 
 def monthly_revenue_filtered(spark: SparkSession, source_dir: str, year: int = 2020,
                              statuses=(), payment_types=("credit_card",)) -> DataFrame:
-    mart = reports.filter_mart(mart_with_calendar(spark, source_dir), statuses, payment_types)
+    mart = reports.filter_mart(report_mart_with_calendar(spark, source_dir), statuses, payment_types)
     return reports.monthly_revenue(mart, year)
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.filter_options(mart_with_calendar(spark, source_dir))
+    return reports.filter_options(report_mart_with_calendar(spark, source_dir))
 
 
 def filtered_mart(spark: SparkSession, source_dir: str, statuses=(),
@@ -231,13 +246,13 @@ def filtered_mart(spark: SparkSession, source_dir: str, statuses=(),
 
 def latest_purchase_year(spark: SparkSession, source_dir: str, statuses=(),
                          payment_types=("debit_card",)) -> DataFrame:
-    return reports.latest_year(reports.filter_mart(mart_with_calendar(spark, source_dir), statuses, payment_types))
+    return reports.latest_year(reports.filter_mart(report_mart_with_calendar(spark, source_dir), statuses, payment_types))
 
 
 def dashboard_reports(spark: SparkSession, source_dir: str, statuses=(), payment_types=(),
                       year: int | None = None) -> DataFrame:
     from salesmart.plans.dashboard import dashboard
-    return dashboard(mart_with_calendar(spark, source_dir), statuses, payment_types, year)
+    return dashboard(report_mart_with_calendar(spark, source_dir), statuses, payment_types, year)
 
 
 # ---------------------------------------------------------------- stored layers

@@ -20,10 +20,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.expressions import calendar_date, present, to_money
+from salesmart.functions.expressions import calendar_date_sql, present_sql, quote, to_money_sql
 from salesmart.operators.dedupe import keep_first_per_key, survivor_ids
 from salesmart.sources.raw import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 
@@ -50,6 +50,7 @@ class CleaningRules:
 
     table: str
     required: tuple[str, ...]
+    nan_checked: tuple[str, ...] = ()
     positive: str | None = None
     key: tuple[str, ...] = ()
     survivor_order: tuple[str, ...] = ()
@@ -58,26 +59,26 @@ class CleaningRules:
 
 
 def _shape_orders(df: DataFrame) -> DataFrame:
-    return df.select(
+    return df.selectExpr(
         "order_id", "customer_id", "order_status",
-        calendar_date("order_purchase_timestamp").alias("order_purchase_date"),
-        *[calendar_date(c).alias(c) for c in ORDER_TIMESTAMPS[1:]],
+        f"{calendar_date_sql('order_purchase_timestamp')} AS order_purchase_date",
+        *[f"{calendar_date_sql(c)} AS {c}" for c in ORDER_TIMESTAMPS[1:]],
     )
 
 
 def _shape_items(df: DataFrame) -> DataFrame:
-    return df.select(
+    return df.selectExpr(
         "order_id", "order_item_id", "product_id", "seller_id",
-        calendar_date("shipping_limit_date").alias("shipping_limit_date"),
-        to_money("price").alias("price"),
-        to_money("freight_value").alias("freight_value"),
+        f"{calendar_date_sql('shipping_limit_date')} AS shipping_limit_date",
+        f"{to_money_sql('price')} AS price",
+        f"{to_money_sql('freight_value')} AS freight_value",
     )
 
 
 def _shape_payments(df: DataFrame) -> DataFrame:
-    return df.select(
+    return df.selectExpr(
         "order_id", "payment_sequential", "payment_type", "payment_installments",
-        to_money("payment_value").alias("payment_value"),
+        f"{to_money_sql('payment_value')} AS payment_value",
     )
 
 
@@ -98,6 +99,7 @@ ORDER_RULES = CleaningRules(
 ITEM_RULES = CleaningRules(
     table=ITEMS,
     required=("order_id", "order_item_id", "seller_id", "price"),
+    nan_checked=("price",),
     positive="price",
     key=("order_id", "order_item_id"),
     survivor_order=("product_id", "seller_id", "shipping_limit_date", "price", "freight_value"),
@@ -107,6 +109,7 @@ ITEM_RULES = CleaningRules(
 PAYMENT_RULES = CleaningRules(
     table=PAYMENTS,
     required=("order_id", "payment_sequential", "payment_value"),
+    nan_checked=("payment_value",),
     positive="payment_value",
     shape=_shape_payments,
 )
@@ -122,11 +125,15 @@ CUSTOMER_RULES = CleaningRules(
 RULES: dict[str, CleaningRules] = {r.table: r for r in (ORDER_RULES, ITEM_RULES, PAYMENT_RULES, CUSTOMER_RULES)}
 
 
+def _required_sql(rules: CleaningRules) -> str:
+    return present_sql(rules.required, rules.nan_checked)
+
+
 def _row_filters(df: DataFrame, rules: CleaningRules) -> DataFrame:
-    df = df.where(present(df, rules.required))
+    cond = _required_sql(rules)
     if rules.positive:
-        df = df.where(F.col(rules.positive) > 0)
-    return df
+        cond += f" AND {quote(rules.positive)} > 0"
+    return df.where(cond)
 
 
 def survivors(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -137,15 +144,15 @@ def survivors(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return df
 
 
-def _status_ok(rules: CleaningRules) -> Column:
+def _status_sql(rules: CleaningRules) -> str:
     col, value = rules.status
-    return F.col(col) == F.lit(value)
+    return f"{quote(col)} = '{value}'"
 
 
 def finish(candidates: DataFrame, rules: CleaningRules) -> DataFrame:
     """Apply the status rule (if any) and the output shape to key survivors."""
     if rules.status:
-        candidates = candidates.where(_status_ok(rules))
+        candidates = candidates.where(_status_sql(rules))
     return rules.shape(candidates)
 
 
@@ -183,12 +190,10 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """
     cols = raw.columns
     df = raw.withColumn("__row_id", F.monotonically_increasing_id())
-    passes = present(df, rules.required)
+    reason = f"CASE WHEN NOT ({_required_sql(rules)}) THEN '{MISSING_REQUIRED}'"
     if rules.positive:
-        reason = F.when(~passes, F.lit(MISSING_REQUIRED)).when(~(F.col(rules.positive) > 0), F.lit(NOT_POSITIVE))
-    else:
-        reason = F.when(~passes, F.lit(MISSING_REQUIRED))
-    df = df.withColumn("reason", reason)
+        reason += f" WHEN NOT {quote(rules.positive)} > 0 THEN '{NOT_POSITIVE}'"
+    df = df.withColumn("reason", F.expr(reason + " END"))
     removed = df.where(F.col("reason").isNotNull())
     if not rules.key:
         return removed.select(*cols, "reason")
@@ -199,7 +204,7 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     lost = F.col("__row_id") != F.col("__survivor")
     reason = F.when(lost, F.lit(DUPLICATE_KEY))
     if rules.status:
-        reason = reason.when(~F.coalesce(_status_ok(rules), F.lit(False)), F.lit(NOT_DELIVERED))
+        reason = reason.when(F.expr(f"NOT coalesce({_status_sql(rules)}, false)"), F.lit(NOT_DELIVERED))
     judged = judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return removed.select(*cols, "reason").unionByName(judged.select(*cols, "reason"))
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.expressions import ascending_nulls_last, nulls_last_key
+from salesmart.functions.expressions import nulls_last_key_sql, order_by_sql, quote
 
 
 def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -23,10 +23,9 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     key shuffle, so a hot key is reduced to one row per map task before it
     is shuffled; no task ever holds all copies of a key.
     """
-    w = Window.partitionBy(*keys).orderBy(*ascending_nulls_last(order_by))
-    return (df.withColumn("__rank", F.row_number().over(w))
-              .where(F.col("__rank") == 1)
-              .drop("__rank"))
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(map(quote, keys))} "
+                  f"ORDER BY {order_by_sql(order_by)})")
+    return df.withColumn("__rank", rank).where("__rank = 1").drop("__rank")
 
 
 def survivor_ids(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -37,6 +36,5 @@ def survivor_ids(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     a map-side partial step, it stays balanced when one key holds a large
     share of the rows.
     """
-    rank = nulls_last_key([*order_by, row_id])
-    return (df.groupBy(*keys)
-              .agg(F.min(rank).getField(row_id).alias("__survivor")))
+    rank = nulls_last_key_sql([*order_by, row_id])
+    return df.groupBy(*keys).agg(F.expr(f"min({rank}).{quote(row_id)} AS __survivor"))

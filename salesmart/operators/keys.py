@@ -4,19 +4,20 @@
 into a single task. Instead the table is range-partitioned and sorted by the
 order columns (Spark samples the bounds, so skewed values still spread), each
 row takes its position inside its partition, and a per-partition row count
-turns those positions into global ones. The sorted result is checkpointed to
-the session's checkpoint folder first, so both the counts and the final rows
-see the very same partitioning even if tasks are re-run.
+turns those positions into global ones (the same scheme as RDD
+``zipWithIndex``). The sorted result is checkpointed to the session's
+checkpoint folder first, so both the counts and the final rows see the very
+same partitioning even if tasks are re-run.
 
-The offsets table has one row per partition, so broadcasting it is bounded by
-the partition count, not by the data.
+Only one count per partition reaches the driver, which is bounded by the
+partition count, not by the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id(): partition index << 33 | row index
@@ -62,9 +63,13 @@ def with_dense_position(df: DataFrame, order_by: Sequence[str], name: str) -> Da
                 .withColumn("__pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
     part = F.shiftright(F.col("__pos"), _PARTITION_SHIFT)
-    counts = ranked.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    return (ranked.join(F.broadcast(offsets), part == F.col("__part"))
-                  .select(*cols, (F.col("__offset") + (F.col("__pos").bitwiseAND(F.lit(_ROW_MASK))) + 1)
-                          .cast("bigint").alias(name)))
+    # One number per partition: bounded by the partition count, not the data.
+    sizes = dict(ranked.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    if not offsets:
+        return ranked.select(*cols, F.lit(None).cast("bigint").alias(name))
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+    return ranked.select(*cols, (offset + F.col("__pos").bitwiseAND(F.lit(_ROW_MASK)) + 1).alias(name))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.expressions import MONEY_SUM, calendar_columns, nulls_last_key, value_band
+from salesmart.functions.expressions import calendar_sql, nulls_last_key_sql, value_band_sql
 from salesmart.operators.keys import with_dense_position
 
 ORDER_DIMENSION_COLUMNS = (
@@ -48,23 +48,22 @@ def order_dimension(orders: DataFrame) -> DataFrame:
 def item_totals(items: DataFrame) -> DataFrame:
     """Per order: value of goods, freight (null when all null) and line count."""
     return items.groupBy("order_id").agg(
-        F.sum("price").cast(MONEY_SUM).alias("value_items"),
-        F.sum("freight_value").cast(MONEY_SUM).alias("total_freight"),
-        F.count(F.lit(1)).alias("count_items"),
+        F.expr("CAST(sum(price) AS decimal(20,2)) AS value_items"),
+        F.expr("CAST(sum(freight_value) AS decimal(20,2)) AS total_freight"),
+        F.expr("count(1) AS count_items"),
     )
 
 
-def principal_payment_type() -> F.Column:
-    """Type of the lowest payment_sequential; non-null type first, then smallest."""
-    return F.min(nulls_last_key(["payment_sequential", "payment_type"])).getField("payment_type")
+# Type of the lowest payment_sequential; among those a non-null type, then the smallest.
+PRINCIPAL_PAYMENT_TYPE_SQL = f"min({nulls_last_key_sql(['payment_sequential', 'payment_type'])}).payment_type"
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order: total paid, number of payment rows and the principal type."""
     return payments.groupBy("order_id").agg(
-        F.sum("payment_value").cast(MONEY_SUM).alias("total_payment"),
-        F.count(F.lit(1)).alias("payment_count"),
-        principal_payment_type().alias("principal_payment_type"),
+        F.expr("CAST(sum(payment_value) AS decimal(20,2)) AS total_payment"),
+        F.expr("count(1) AS payment_count"),
+        F.expr(f"{PRINCIPAL_PAYMENT_TYPE_SQL} AS principal_payment_type"),
     )
 
 
@@ -73,22 +72,25 @@ def sales_mart(order_dim: DataFrame, customer_dim: DataFrame,
     """One row per order present in all four inputs, with its value band.
 
     Surrogate keys keep the values their dimensions gave them, so they have
-    gaps where orders or customers did not reach the mart.
+    gaps where orders or customers did not reach the mart. Given clean
+    orders and customers without keys, the same rows come out without the
+    two key columns (what reports use: no report reads a surrogate key).
     """
     per_order = (item_tot.join(payment_tot, "order_id", "inner")
                          .join(order_dim, "order_id", "inner"))
     mart = per_order.join(customer_dim, "customer_id", "inner")
-    return mart.select(
-        *[c for c in MART_COLUMNS if c != "order_value_bucket"],
-        value_band("total_payment").alias("order_value_bucket"),
+    present = set(mart.columns)
+    return mart.selectExpr(
+        *[c for c in MART_COLUMNS if c != "order_value_bucket" and c in present],
+        f"{value_band_sql('total_payment')} AS order_value_bucket",
     )
 
 
 def with_calendar(mart: DataFrame) -> DataFrame:
     """The mart as reports load it: plus year, month and month_name."""
-    return mart.select("*", *calendar_columns("order_purchase_date"))
+    return mart.selectExpr("*", *calendar_sql("order_purchase_date"))
 
 
 def with_year(mart: DataFrame) -> DataFrame:
     """The mart plus its purchase year, the column it is published by."""
-    return mart.withColumn("year", F.year("order_purchase_date"))
+    return mart.selectExpr("*", "year(order_purchase_date) AS year")

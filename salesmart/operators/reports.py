@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.expressions import MONEY_TOTAL
 
 HEADLINE_COLUMNS = ("total_revenue", "total_orders", "total_freight", "average_ticket")
 VALUE_BAND_ORDER = ("low", "medium", "high", "premium")
@@ -34,19 +33,21 @@ def filter_mart(mart: DataFrame, statuses: Sequence[str] = (),
 
 
 def revenue_sum(col: str = "value_items") -> Column:
-    return F.sum(col).cast(MONEY_TOTAL)
+    return F.expr(f"CAST(sum({col}) AS decimal(30,2))")
+
+
+_REVENUE = "CAST(coalesce(sum(value_items), 0) AS decimal(30,2))"
+HEADLINE_SQL = (
+    f"{_REVENUE} AS total_revenue",
+    "count(DISTINCT order_id) AS total_orders",
+    "CAST(coalesce(sum(total_freight), 0) AS decimal(30,2)) AS total_freight",
+    f"coalesce(try_divide(CAST({_REVENUE} AS double), CAST(count(DISTINCT order_id) AS double)), 0D)"
+    " AS average_ticket",
+)
 
 
 def headline_aggregates() -> list[Column]:
-    revenue = F.coalesce(F.sum("value_items"), F.lit(0)).cast(MONEY_TOTAL)
-    orders = F.count_distinct("order_id")
-    return [
-        revenue.alias("total_revenue"),
-        orders.alias("total_orders"),
-        F.coalesce(F.sum("total_freight"), F.lit(0)).cast(MONEY_TOTAL).alias("total_freight"),
-        F.coalesce(F.try_divide(revenue.cast("double"), orders.cast("double")), F.lit(0.0))
-         .alias("average_ticket"),
-    ]
+    return [F.expr(e) for e in HEADLINE_SQL]
 
 
 def headline_figures(mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
