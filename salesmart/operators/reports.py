@@ -132,23 +132,27 @@ def latest_year(mart: DataFrame) -> DataFrame:
     return mart.agg(F.max("year").cast("int").alias("year"))
 
 
-def select_year(mart: DataFrame, year: int | None = None) -> DataFrame:
-    """Rows of one purchase year; by default the latest year present.
-
-    The default stays lazy: a one-row aggregate is broadcast and semi-joined,
-    so no year is fetched to the driver.
-    """
-    if year is not None:
-        return mart.where(F.col("year") == F.lit(year))
-    latest = F.broadcast(latest_year(mart).withColumnRenamed("year", "__latest"))
-    return mart.join(latest, F.col("year") == F.col("__latest"), "left_semi")
+def select_year(mart: DataFrame, year: int) -> DataFrame:
+    """Rows of one purchase year (pruned to that folder on a published mart)."""
+    return mart.where(F.col("year") == F.lit(year))
 
 
 def monthly_revenue(mart: DataFrame, year: int | None = None) -> DataFrame:
-    """Goods revenue per month of one year; months without orders have no row."""
-    return (select_year(mart, year)
-            .groupBy("month", "month_name").agg(revenue_sum().alias("value_items"))
-            .select("month", "month_name", "value_items"))
+    """Goods revenue per month of one year; months without orders have no row.
+
+    The default year is the latest one present. The mart is aggregated per
+    (year, month) once; the latest year is then picked from that result of
+    at most twelve rows per year, so the mart is never scanned twice.
+    """
+    if year is not None:
+        return (select_year(mart, year)
+                .groupBy("month", "month_name").agg(revenue_sum().alias("value_items"))
+                .select("month", "month_name", "value_items"))
+    monthly = monthly_revenue_all_years(mart)
+    whole = Window.partitionBy(F.lit(1))  # one window over the small per-month result
+    return (monthly.withColumn("__latest", F.max("year").over(whole))
+                   .where(F.col("year") == F.col("__latest"))
+                   .select("month", "month_name", "value_items"))
 
 
 def monthly_revenue_all_years(mart: DataFrame) -> DataFrame:
