@@ -7,7 +7,8 @@ missing table stops the job with an error naming it and publishes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,6 +32,20 @@ CURATORS = {
 }
 
 
+def run_together(tasks: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions at the same time and return their results.
+
+    Each table of a layer is its own job; submitting them from separate
+    threads lets Spark schedule their tasks side by side instead of leaving
+    cores idle between small jobs. The first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def stored_row_count(spark: SparkSession, table: str, path: str) -> int:
     """Rows of a stored Parquet table (answered from file footers)."""
     return read_stored(spark, table, path).count()
@@ -43,9 +58,12 @@ def ingest_raw_tables(spark: SparkSession, sources: Mapping[str, str] | str,
     Returns (table_name, row_count) counted from the stored copies.
     """
     tables = rawsrc.read_raw_tables(spark, sources)
-    for name, df in tables.items():
-        overwrite(df, warehouse.raw(name))
-    counts = [(name, stored_row_count(spark, name, warehouse.raw(name))) for name in tables]
+
+    def copy(name: str):
+        overwrite(tables[name], warehouse.raw(name))
+        return name, stored_row_count(spark, name, warehouse.raw(name))
+
+    counts = run_together([lambda n=name: copy(n) for name in tables])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -56,13 +74,14 @@ def clean_raw_tables(spark: SparkSession, raw_tables: Mapping[str, DataFrame],
     rows_before counts the raw input; rows_after counts the rows actually
     stored, so the audit always describes the stored tables.
     """
-    audit = []
-    for name in rawsrc.RAW_TABLES:
+    def clean(name: str):
         clean_name = CLEAN_FOR_RAW[name]
         overwrite(CURATORS[name](raw_tables[name]), warehouse.clean(clean_name))
         before = raw_tables[name].count()
         after = stored_row_count(spark, clean_name, warehouse.clean(clean_name))
-        audit.append((name, before, after, before - after))
+        return name, before, after, before - after
+
+    audit = run_together([lambda n=name: clean(n) for name in rawsrc.RAW_TABLES])
     audit_df = spark.createDataFrame(audit, AUDIT_SCHEMA)
     overwrite(audit_df.coalesce(1), warehouse.audit())
     return read_stored(spark, "cleaning_audit", warehouse.audit())
@@ -81,10 +100,12 @@ def read_clean_tables(spark: SparkSession, warehouse: Warehouse) -> dict[str, Da
 
 def build_model(spark: SparkSession, clean: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Store both dimensions and both facts under ``model/``."""
-    overwrite(modeling.customer_dimension(clean["customers"]), warehouse.model("customer_dimension"))
-    overwrite(modeling.order_dimension(clean["orders"]), warehouse.model("order_dimension"))
-    overwrite(clean["items"], warehouse.model("item_fact"))
-    overwrite(clean["payments"], warehouse.model("payment_fact"))
+    run_together([
+        lambda: overwrite(modeling.customer_dimension(clean["customers"]), warehouse.model("customer_dimension")),
+        lambda: overwrite(modeling.order_dimension(clean["orders"]), warehouse.model("order_dimension")),
+        lambda: overwrite(clean["items"], warehouse.model("item_fact")),
+        lambda: overwrite(clean["payments"], warehouse.model("payment_fact")),
+    ])
 
 
 def mart_from_model(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
