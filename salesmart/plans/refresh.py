@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from salesmart.operators import cleaning, modeling
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import CLEAN_FOR_RAW, Warehouse, overwrite, read_stored
+from salesmart.sources.storage import CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted, read_stored
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -60,8 +60,7 @@ def ingest_raw_tables(spark: SparkSession, sources: Mapping[str, str] | str,
     tables = rawsrc.read_raw_tables(spark, sources)
 
     def copy(name: str):
-        overwrite(tables[name], warehouse.raw(name))
-        return name, stored_row_count(spark, name, warehouse.raw(name))
+        return name, overwrite_counted(tables[name], warehouse.raw(name))
 
     counts = run_together([lambda n=name: copy(n) for name in tables])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -71,14 +70,13 @@ def clean_raw_tables(spark: SparkSession, raw_tables: Mapping[str, DataFrame],
                      warehouse: Warehouse) -> DataFrame:
     """Clean each raw table, store it under ``clean/`` and record the audit.
 
-    rows_before counts the raw input; rows_after counts the rows actually
-    stored, so the audit always describes the stored tables.
+    rows_before counts the raw input; rows_after is counted while the clean
+    table is written, so the audit always describes the stored tables.
     """
     def clean(name: str):
         clean_name = CLEAN_FOR_RAW[name]
-        overwrite(CURATORS[name](raw_tables[name]), warehouse.clean(clean_name))
+        after = overwrite_counted(CURATORS[name](raw_tables[name]), warehouse.clean(clean_name))
         before = raw_tables[name].count()
-        after = stored_row_count(spark, clean_name, warehouse.clean(clean_name))
         return name, before, after, before - after
 
     audit = run_together([lambda n=name: clean(n) for name in rawsrc.RAW_TABLES])

@@ -19,11 +19,13 @@ rewrite a table with some keys replaced, which is equally repeatable.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.sources.raw import RAW_SCHEMAS, read_parquet_table
 
@@ -79,6 +81,18 @@ def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None
     writer.parquet(path)
 
 
+def overwrite_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Store ``df`` like :func:`overwrite` and return the number of rows written.
+
+    The count is observed in the write job itself (its final stage, whose
+    task results Spark applies once each), so no second pass is needed and
+    the number always describes the files just stored.
+    """
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(seen.get["rows"])
+
+
 def read_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a stored table; a missing one raises an error naming it."""
     return read_parquet_table(spark, table, path)
