@@ -71,5 +71,8 @@ def with_dense_position(df: DataFrame, order_by: Sequence[str], name: str) -> Da
         running += sizes.get(p, 0)
     if not offsets:
         return ranked.select(*cols, F.lit(None).cast("bigint").alias(name))
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
-    return ranked.select(*cols, (offset + F.col("__pos").bitwiseAND(F.lit(_ROW_MASK)) + 1).alias(name))
+    # One array literal, looked up by partition index: a single expression however many partitions.
+    table = ", ".join(f"{o}L" for o in offsets)
+    position = (f"element_at(array({table}), CAST(shiftright(__pos, {_PARTITION_SHIFT}) AS INT) + 1)"
+                f" + (__pos & {_ROW_MASK}L) + 1")
+    return ranked.selectExpr(*[f"`{c}`" for c in cols], f"{position} AS `{name}`")

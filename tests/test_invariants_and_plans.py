@@ -48,6 +48,21 @@ def test_dense_position_does_not_depend_on_input_partitioning(spark, odd):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_dense_position_across_many_partitions(spark, odd):
+    items = jobs.curated_items(spark, odd)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                          "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "61")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        rows = with_dense_position(items, ["order_id", "order_item_id"], "seq").collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    ordered = sorted(rows, key=lambda r: (r.order_id, r.order_item_id))
+    assert [r.seq for r in ordered] == list(range(1, len(rows) + 1))
+
+
 def test_survivors_do_not_depend_on_row_order(spark, odd):
     raw = read_raw_tables(spark, odd)["shop_orders"]
     a = cleaning.curate_orders(raw.repartition(5))
