@@ -10,11 +10,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DecimalType
 
 # Money as stored after cleaning, and as summed once and twice.
 MONEY = DecimalType(10, 2)
-MONEY_SUM = DecimalType(20, 2)
 MONEY_TOTAL = DecimalType(30, 2)
 
 # Order value bands on total_payment: (upper bound, label); values at or
@@ -23,9 +22,6 @@ VALUE_BANDS = ((50, "low"), (200, "medium"), (500, "high"))
 TOP_VALUE_BAND = "premium"
 
 
-def col_of(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

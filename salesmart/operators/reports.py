@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-HEADLINE_COLUMNS = ("total_revenue", "total_orders", "total_freight", "average_ticket")
-VALUE_BAND_ORDER = ("low", "medium", "high", "premium")
 
 
 def filter_mart(mart: DataFrame, statuses: Sequence[str] = (),

@@ -46,10 +46,6 @@ def run_together(tasks: Sequence[Callable[[], object]]) -> list:
         return [f.result() for f in futures]
 
 
-def stored_row_count(spark: SparkSession, table: str, path: str) -> int:
-    """Rows of a stored Parquet table (answered from file footers)."""
-    return read_stored(spark, table, path).count()
-
 
 def ingest_raw_tables(spark: SparkSession, sources: Mapping[str, str] | str,
                       warehouse: Warehouse) -> DataFrame:

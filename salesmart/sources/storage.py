@@ -29,10 +29,8 @@ from pyspark.sql import functions as F
 
 from salesmart.sources.raw import RAW_SCHEMAS, read_parquet_table
 
-CLEAN_TABLES = ("orders", "items", "payments", "customers")
 CLEAN_FOR_RAW = {"shop_orders": "orders", "order_items": "items",
                  "order_payments": "payments", "shop_customers": "customers"}
-MODEL_TABLES = ("customer_dimension", "order_dimension", "item_fact", "payment_fact")
 
 
 @dataclass(frozen=True)
