@@ -56,7 +56,11 @@ def ingest_raw_tables(spark: SparkSession, sources: Mapping[str, str] | str,
     tables = rawsrc.read_raw_tables(spark, sources)
 
     def copy(name: str):
-        return name, overwrite_counted(tables[name], warehouse.raw(name))
+        try:
+            return name, overwrite_counted(tables[name], warehouse.raw(name))
+        except Exception as exc:  # a corrupt or vanished source file surfaces while copying
+            raise rawsrc.MissingTableError(name, str(sources) if isinstance(sources, str) else sources[name],
+                                           exc) from exc
 
     counts = run_together([lambda n=name: copy(n) for name in tables])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

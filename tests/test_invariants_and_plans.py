@@ -120,6 +120,26 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, odd):
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(order_item_id), IsNotNull(seller_id)" in items
 
 
+def test_dimension_numbering_has_no_single_partition_window(spark, odd):
+    plan = jobs.customer_dimension(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SinglePartition" not in plan
+
+
+def test_unreadable_source_is_named(spark):
+    from salesmart.plans import refresh
+    from salesmart.sources.storage import Warehouse
+    folder = tempfile.mkdtemp(prefix="salesmart-corrupt-")
+    write_fixture(spark, f"{folder}/raw")
+    # A deliberately corrupted file, made up for this test: text where Parquet is expected.
+    bad = f"{folder}/bad_items.parquet"
+    with open(bad, "w") as fh:
+        fh.write("not parquet at all")
+    paths = raw_paths(f"{folder}/raw")
+    paths["order_items"] = bad
+    with pytest.raises(MissingTableError, match="order_items"):
+        refresh.ingest_raw_tables(spark, paths, Warehouse(f"{folder}/warehouse"))
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, odd):
     plan = jobs.top_states(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
