@@ -5,9 +5,10 @@ into a single task. Instead the table is range-partitioned and sorted by the
 order columns (Spark samples the bounds, so skewed values still spread), each
 row takes its position inside its partition, and a per-partition row count
 turns those positions into global ones (the same scheme as RDD
-``zipWithIndex``). The sorted result is checkpointed to the session's
-checkpoint folder first, so both the counts and the final rows see the very
-same partitioning even if tasks are re-run.
+``zipWithIndex``). The sorted rows and their positions are first written as
+a Parquet table in the session's checkpoint folder, so the counts and the
+final rows read the very same positions even if tasks are re-run; the count
+reads only the position column.
 
 Only one count per partition reaches the driver, which is bounded by the
 partition count, not by the data.
@@ -15,6 +16,7 @@ partition count, not by the data.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,11 +59,12 @@ def with_dense_position(df: DataFrame, order_by: Sequence[str], name: str) -> Da
     the order columns form a key, the numbering is fully determined.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
+    staged = f"{checkpoint_dir(spark).rstrip('/')}/salesmart-positions-{uuid.uuid4().hex}"
     cols = list(df.columns)
-    ranked = (df.orderBy(*[F.col(c).asc() for c in order_by])
-                .withColumn("__pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    positioned = (df.orderBy(*[F.col(c).asc() for c in order_by])
+                    .withColumn("__pos", F.monotonically_increasing_id()))
+    positioned.write.parquet(staged)
+    ranked = spark.read.schema(positioned.schema).parquet(staged)
     part = F.shiftright(F.col("__pos"), _PARTITION_SHIFT)
     # One number per partition: bounded by the partition count, not the data.
     sizes = dict(ranked.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
