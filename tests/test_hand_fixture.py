@@ -120,3 +120,25 @@ def test_dashboard_for_one_choice(spark, folder):
     assert kpis["total_orders"].orders == 3
     monthly = sorted((r.position, r.label, r.amount) for r in by_report["monthly_revenue"])
     assert monthly == [(2, "Feb", D("180.00")), (4, "Apr", D("450.00"))]
+
+
+def test_dashboard_matches_the_single_reports(spark, folder):
+    rows = jobs.dashboard_reports(spark, folder).collect()
+    top = sorted((r.position, r.label, r.amount) for r in rows if r.report == "top_states")
+    assert top == [tuple(r) for r in sorted(jobs.top_states(spark, folder).collect())]
+    bands = sorted((r.position, r.label, r.orders) for r in rows if r.report == "value_bands")
+    assert bands == [tuple(r) for r in sorted(jobs.orders_by_value_bucket(spark, folder).collect())]
+    monthly = sorted((r.position, r.label, r.amount) for r in rows if r.report == "monthly_revenue")
+    assert monthly == [tuple(r) for r in sorted(jobs.monthly_revenue(spark, folder).collect())]
+    kpis = {r.label: r for r in rows if r.report == "kpis"}
+    want = jobs.sales_kpis(spark, folder).collect()[0]
+    assert (kpis["total_revenue"].amount, kpis["total_orders"].orders, kpis["total_freight"].amount,
+            kpis["average_ticket"].ratio) == tuple(want)
+
+
+def test_dashboard_when_nothing_matches(spark, folder):
+    rows = [tuple(r) for r in jobs.dashboard_reports(spark, folder, payment_types=("pix",)).collect()]
+    assert sorted(rows) == [("kpis", 1, "total_revenue", D("0.00"), None, None),
+                            ("kpis", 2, "total_orders", None, 0, None),
+                            ("kpis", 3, "total_freight", D("0.00"), None, None),
+                            ("kpis", 4, "average_ticket", None, None, 0.0)]
