@@ -132,8 +132,10 @@ def report_mart_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def mart_join_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders lost per missing link; the dimensions' ids are the clean tables' ids,
+    so the numbering passes are not needed here."""
     from salesmart.operators.audit import join_losses
-    return join_losses(order_dimension(spark, source_dir), customer_dimension(spark, source_dir),
+    return join_losses(curated_orders(spark, source_dir), curated_customers(spark, source_dir),
                        item_totals(spark, source_dir), payment_totals(spark, source_dir))
 
 
