@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import calendar_date_sql, present_sql, quote, to_money_sql
 from salesmart.operators.dedupe import keep_first_per_key, survivor_ids
+from salesmart.operators.keys import stage
 from salesmart.sources.raw import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 
 # Reasons a raw row is removed, in the order the rules are applied.
@@ -186,10 +187,12 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     Output: the raw columns plus ``reason``. Duplicate losers are found by
     joining each row to its key's survivor id (an aggregate, so a hot key is
     combined map-side, and the join is split by adaptive skew handling)
-    instead of numbering every row of a key in one task.
+    instead of numbering every row of a key in one task. Rows get their ids
+    once and are staged in the checkpoint folder, so both sides of that join
+    see the same ids whatever the input is.
     """
     cols = raw.columns
-    df = raw.withColumn("__row_id", F.monotonically_increasing_id())
+    df = stage(raw.withColumn("__row_id", F.monotonically_increasing_id()), "rows")
     reason = f"CASE WHEN NOT ({_required_sql(rules)}) THEN '{MISSING_REQUIRED}'"
     if rules.positive:
         reason += f" WHEN NOT {quote(rules.positive)} > 0 THEN '{NOT_POSITIVE}'"

@@ -52,19 +52,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in the checkpoint folder and read it back.
+
+    Cuts the lineage: values computed once (positions, row ids) are read back
+    unchanged by every later use, even when tasks are re-run.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def with_dense_position(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Add ``name`` = 1..N following ascending ``order_by`` (nulls first).
 
     Rows equal in every order column get distinct, arbitrary positions; when
     the order columns form a key, the numbering is fully determined.
     """
-    spark = df.sparkSession
-    staged = f"{checkpoint_dir(spark).rstrip('/')}/salesmart-positions-{uuid.uuid4().hex}"
     cols = list(df.columns)
-    positioned = (df.orderBy(*[F.col(c).asc() for c in order_by])
-                    .withColumn("__pos", F.monotonically_increasing_id()))
-    positioned.write.parquet(staged)
-    ranked = spark.read.schema(positioned.schema).parquet(staged)
+    ranked = stage(df.orderBy(*[F.col(c).asc() for c in order_by])
+                     .withColumn("__pos", F.monotonically_increasing_id()), "positions")
     part = F.shiftright(F.col("__pos"), _PARTITION_SHIFT)
     # One number per partition: bounded by the partition count, not the data.
     sizes = dict(ranked.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
