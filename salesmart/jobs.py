@@ -106,10 +106,15 @@ def payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The one-row-per-order mart built from the four raw tables."""
-    return modeling.sales_mart(
-        order_dimension(spark, source_dir), customer_dimension(spark, source_dir),
-        item_totals(spark, source_dir), payment_totals(spark, source_dir))
+    """The one-row-per-order mart built from the four raw tables.
+
+    The two dimensions are numbered at the same time (each numbering runs
+    its own small jobs eagerly).
+    """
+    orders, customers = refresh.run_together([lambda: order_dimension(spark, source_dir),
+                                              lambda: customer_dimension(spark, source_dir)])
+    return modeling.sales_mart(orders, customers, item_totals(spark, source_dir),
+                               payment_totals(spark, source_dir))
 
 
 def mart_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
