@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import cleaning, modeling, reports
+from salesmart.operators.audit import duplicate_key_profile, join_losses
 from salesmart.operators.keys import checkpoint_dir, with_dense_position
 from salesmart.plans import refresh
+from salesmart.plans.dashboard import dashboard
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import Warehouse
+from salesmart.sources.storage import Warehouse, overwrite, read_stored
 
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
@@ -66,15 +68,14 @@ def curation_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = None
     for name in rawsrc.RAW_TABLES:
         rejected = cleaning.rejected_rows(tables[name], cleaning.RULES[name])
-        refresh.overwrite(rejected, wh.rejects(name))
-        stored = refresh.read_stored(spark, name, wh.rejects(name))
+        overwrite(rejected, wh.rejects(name))
+        stored = read_stored(spark, name, wh.rejects(name))
         table_counts = cleaning.rejection_counts(stored, name)
         counts = table_counts if counts is None else counts.unionByName(table_counts)
     return counts
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    from salesmart.operators.audit import duplicate_key_profile
     tables = rawsrc.read_raw_tables(spark, source_dir)
     return duplicate_key_profile(tables)
 
@@ -139,7 +140,6 @@ def report_mart_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame
 def mart_join_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders lost per missing link; the dimensions' ids are the clean tables' ids,
     so the numbering passes are not needed here."""
-    from salesmart.operators.audit import join_losses
     return join_losses(curated_orders(spark, source_dir), curated_customers(spark, source_dir),
                        item_totals(spark, source_dir), payment_totals(spark, source_dir))
 
@@ -258,7 +258,6 @@ def latest_purchase_year(spark: SparkSession, source_dir: str, statuses=(),
 
 def dashboard_reports(spark: SparkSession, source_dir: str, statuses=(), payment_types=(),
                       year: int | None = None) -> DataFrame:
-    from salesmart.plans.dashboard import dashboard
     return dashboard(report_mart_with_calendar(spark, source_dir), statuses, payment_types, year)
 
 

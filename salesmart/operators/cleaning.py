@@ -130,7 +130,8 @@ def _required_sql(rules: CleaningRules) -> str:
     return present_sql(rules.required, rules.nan_checked)
 
 
-def _row_filters(df: DataFrame, rules: CleaningRules) -> DataFrame:
+def row_filters(df: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Rows that pass the per-row rules (required columns, positive money)."""
     cond = _required_sql(rules)
     if rules.positive:
         cond += f" AND {quote(rules.positive)} > 0"
@@ -139,7 +140,7 @@ def _row_filters(df: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def survivors(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Raw rows that pass the row rules and win their key, before any status rule."""
-    df = _row_filters(raw, rules)
+    df = row_filters(raw, rules)
     if rules.key:
         df = keep_first_per_key(df, rules.key, rules.survivor_order)
     return df

@@ -35,7 +35,7 @@ def best_rows(raw_stream: DataFrame, rules: CleaningRules) -> DataFrame:
     Row rules (required columns, positive money) are applied first, exactly
     as in batch cleaning; the status rule is applied when rows are stored.
     """
-    passing = cleaning._row_filters(raw_stream, rules)
+    passing = cleaning.row_filters(raw_stream, rules)
     best = passing.groupBy(*rules.key).agg(F.min(nulls_last_key(rules.survivor_order)).alias("__best"))
     return best.select(*rules.key, *[F.col("__best").getField(c).alias(c) for c in rules.survivor_order])
 

@@ -14,8 +14,10 @@ from salesmart import jobs
 from salesmart.functions.expressions import calendar_date, to_money
 from salesmart.operators import cleaning, modeling, reports
 from salesmart.operators.keys import with_dense_position
+from salesmart.plans import refresh
 from salesmart.sources import csv
-from salesmart.sources.raw import MissingTableError, raw_paths, read_raw_tables
+from salesmart.sources.raw import MissingTableError, raw_paths, read_raw_tables, schema_report
+from salesmart.sources.storage import Warehouse, read_if_stored
 
 
 @pytest.fixture(scope="module")
@@ -126,8 +128,6 @@ def test_dimension_numbering_has_no_single_partition_window(spark, odd):
 
 
 def test_unreadable_source_is_named(spark):
-    from salesmart.plans import refresh
-    from salesmart.sources.storage import Warehouse
     folder = tempfile.mkdtemp(prefix="salesmart-corrupt-")
     write_fixture(spark, f"{folder}/raw")
     # A deliberately corrupted file, made up for this test: text where Parquet is expected.
@@ -154,8 +154,6 @@ def test_missing_table_is_named(spark, odd):
 
 
 def test_refresh_publishes_nothing_when_an_input_is_missing(spark, odd):
-    from salesmart.plans import refresh
-    from salesmart.sources.storage import Warehouse, read_if_stored
     folder = tempfile.mkdtemp(prefix="salesmart-missing-")
     paths = raw_paths(odd)
     paths["shop_customers"] = f"{folder}/nothing-here"
@@ -178,7 +176,6 @@ def test_empty_input_gives_one_row_of_zeros(spark):
 def test_csv_round_trip_keeps_every_row(spark):
     folder = tempfile.mkdtemp(prefix="salesmart-csv-")
     write_fixture(spark, f"{folder}/raw")
-    from salesmart.sources.storage import Warehouse
     wh = Warehouse(f"{folder}/warehouse")
     paths = {}
     for name, df in fixture_tables(spark).items():
@@ -193,7 +190,6 @@ def test_csv_round_trip_keeps_every_row(spark):
 
 
 def test_schema_validation_flags_missing_and_retyped_columns(spark):
-    from salesmart.sources.raw import schema_report
     folder = tempfile.mkdtemp(prefix="salesmart-schema-")
     write_fixture(spark, folder)
     tables = fixture_tables(spark)
