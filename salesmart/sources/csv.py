@@ -2,8 +2,11 @@
 
 Column types are inferred from the text (an extra pass over each file), so a
 zip prefix such as ``01234`` may come back as the number 1234; pass a schema
-to keep declared types. Quoted values may span lines, so files are read in
-multi-line mode and no row is split.
+to keep declared types. Quoted values may span lines, so by default files are
+read in multi-line mode and no row is split; that mode reads each file in one
+task, so large deliveries should arrive as many files, or be read with
+``multi_line=False`` when their text never holds a line break (then Spark
+splits each file across tasks).
 """
 
 from __future__ import annotations
@@ -17,13 +20,13 @@ from pyspark.sql import types as T
 from salesmart.sources.raw import RAW_TABLES, MissingTableError
 from salesmart.sources.storage import Warehouse, overwrite, read_stored
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
 
 
 def read_csv_table(spark: SparkSession, table: str, path: str,
-                   schema: T.StructType | None = None) -> DataFrame:
+                   schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read one delimited table; a missing file raises an error naming the table."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     try:
         return reader.csv(path)
@@ -32,7 +35,8 @@ def read_csv_table(spark: SparkSession, table: str, path: str,
 
 
 def ingest_csv_tables(spark: SparkSession, csv_paths: Mapping[str, str], warehouse: Warehouse,
-                      schemas: Mapping[str, T.StructType] | None = None) -> DataFrame:
+                      schemas: Mapping[str, T.StructType] | None = None,
+                      multi_line: bool = True) -> DataFrame:
     """Store each delimited raw table as Parquet under ``raw/``, replacing earlier copies.
 
     All files are opened before the first write. Returns (table_name,
@@ -41,7 +45,7 @@ def ingest_csv_tables(spark: SparkSession, csv_paths: Mapping[str, str], warehou
     for name in RAW_TABLES:
         if name not in csv_paths:
             raise MissingTableError(name, "<not given>")
-    tables = {name: read_csv_table(spark, name, csv_paths[name], (schemas or {}).get(name))
+    tables = {name: read_csv_table(spark, name, csv_paths[name], (schemas or {}).get(name), multi_line)
               for name in RAW_TABLES}
     rows = []
     for name, df in tables.items():

@@ -200,3 +200,23 @@ def test_schema_validation_flags_missing_and_retyped_columns(spark):
     assert report[("shop_orders", "order_status")] == (False, False)
     assert report[("order_items", "price")] == (True, False)
     assert report[("order_items", "order_id")] == (True, True)
+
+
+def test_csv_keeps_rows_whose_text_has_commas_quotes_and_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-csv-text-")
+    # Made-up customer records with awkward city names.
+    rows = [("c1", "u1", "01001", 'sao "paulo", centro', "SP"),
+            ("c2", "u2", "02002", "rio\nde janeiro", "RJ"),
+            ("c3", "u3", None, "", None)]
+    tables = fixture_tables(spark)
+    tables["shop_customers"] = spark.createDataFrame(rows, tables["shop_customers"].schema)
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = f"{folder}/csv/{name}"
+        csv.write_csv_table(df, paths[name])
+    counts = {r.table_name: r.row_count
+              for r in csv.ingest_csv_tables(spark, paths, Warehouse(f"{folder}/wh")).collect()}
+    assert counts["shop_customers"] == 3
+    back = {r.customer_id: r.customer_city
+            for r in spark.read.parquet(f"{folder}/wh/raw/shop_customers").collect()}
+    assert back["c1"] == 'sao "paulo", centro' and back["c2"] == "rio\nde janeiro"
