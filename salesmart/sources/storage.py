@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.keys import stage
 from salesmart.sources.raw import RAW_SCHEMAS, read_parquet_table
 
 CLEAN_FOR_RAW = {"shop_orders": "orders", "order_items": "items",
@@ -91,9 +92,17 @@ def overwrite_counted(df: DataFrame, path: str, partition_by: str | None = None)
     return int(seen.get["rows"])
 
 
+BUCKET = "__bucket"
+
+
 def read_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a stored table; a missing one raises an error naming it."""
-    return read_parquet_table(spark, table, path)
+    """Read a stored table; a missing one raises an error naming it.
+
+    The key-bucket folder column of merged tables is layout, not data, and
+    is left out.
+    """
+    df = read_parquet_table(spark, table, path)
+    return df.drop(BUCKET) if BUCKET in df.columns else df
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -104,19 +113,53 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _bucket_of(keys: Sequence[str], buckets: int) -> str:
+    return f"pmod(xxhash64({', '.join('`' + k + '`' for k in keys)}), {int(buckets)})"
+
+
 def replace_keys(spark: SparkSession, path: str, keys: Sequence[str], touched: DataFrame,
-                 rows: DataFrame) -> None:
+                 rows: DataFrame, buckets: int | None = None) -> None:
     """Merge into a stored table: every stored row whose key is in ``touched``
     is replaced by the ``rows`` of that key (none, if the key left the table).
 
-    The merged table is checkpointed before it overwrites ``path``, so the
-    write never reads the files it replaces. Merging the same change twice
-    leaves the same table.
+    The merged rows are staged in the checkpoint folder before they overwrite
+    ``path``, so the write never reads the files it replaces. Merging the
+    same change twice leaves the same table.
+
+    With ``buckets``, the table is stored in folders by a hash of its key and
+    only the folders holding touched keys are read and rewritten (dynamic
+    partition overwrite); the bucket numbers reaching the driver are at most
+    ``buckets``. Without it, the whole table is rewritten.
     """
     stored = read_if_stored(spark, path)
+    if buckets is None:
+        if stored is None:
+            merged = rows
+        else:
+            merged = (stored.join(touched.select(*keys).distinct(), list(keys), "left_anti")
+                            .unionByName(rows.select(*stored.columns)))
+        overwrite(stage(merged, "merge"), path)
+        return
+
+    bucket = _bucket_of(keys, buckets)
+    rows = rows.withColumn(BUCKET, F.expr(bucket))
+    writer_mode = "dynamic"
     if stored is None:
-        merged = rows
+        merged = stage(rows, "merge")
     else:
-        merged = (stored.join(touched.select(*keys).distinct(), list(keys), "left_anti")
-                        .unionByName(rows.select(*stored.columns)))
-    overwrite(merged.checkpoint(eager=True), path)
+        hit = sorted(r[0] for r in touched.select(F.expr(bucket).alias("b")).distinct().collect())
+        if not hit:
+            return
+        touched_keys = touched.select(*keys).distinct()
+        affected = stored.where(F.col(BUCKET).isin(hit))
+        merged = stage(affected.join(touched_keys, list(keys), "left_anti")
+                               .unionByName(rows.select(*affected.columns)), "merge")
+        kept = {r[0] for r in merged.select(BUCKET).distinct().collect()}
+        if set(hit) - kept:
+            # A touched bucket lost all its rows; a dynamic overwrite would leave its old
+            # folder behind, so this merge rewrites the whole table instead.
+            writer_mode = "static"
+            merged = stage(stored.join(touched_keys, list(keys), "left_anti")
+                                 .unionByName(rows.select(*stored.columns)), "merge")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", writer_mode)
+           .partitionBy(BUCKET).parquet(path))

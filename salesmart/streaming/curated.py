@@ -5,7 +5,8 @@ in Spark's state store, the best row seen so far per key (the same survivor
 order as batch cleaning; the minimum is order-independent, so the final
 result equals batch cleaning over all rows). Every micro-batch emits only
 the keys whose survivor changed (``update`` mode), and ``foreachBatch``
-merges those keys into the stored table. A restart resumes from the
+merges those keys into the stored table, rewriting only the key-hash
+folders that hold them. A restart resumes from the
 streaming checkpoint; a re-run micro-batch merges the same keys again and
 leaves the same table, so no row is lost or counted twice.
 
@@ -24,9 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions.expressions import nulls_last_key
 from salesmart.operators import cleaning, modeling
 from salesmart.operators.cleaning import CleaningRules
-from salesmart.sources.storage import replace_keys
+from salesmart.sources.storage import read_stored, replace_keys
 
 AVAILABLE_NOW = {"availableNow": True}
+# Stored stream tables are kept in this many key-hash folders, so a micro-batch
+# rewrites only the folders of the keys it changed; raise it with the table size.
+STREAM_BUCKETS = 32
 
 
 def best_rows(raw_stream: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -47,7 +51,8 @@ def _start(df: DataFrame, name: str, checkpoint_location: str, trigger: Mapping,
 
 
 def start_curated_stream(raw_stream: DataFrame, rules: CleaningRules, table_path: str,
-                         checkpoint_location: str, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
+                         checkpoint_location: str, trigger: Mapping = AVAILABLE_NOW,
+                         buckets: int = STREAM_BUCKETS) -> StreamingQuery:
     """Keep the cleaned table at ``table_path`` equal to batch cleaning of all rows so far.
 
     When a late row becomes its key's survivor it replaces the stored row;
@@ -57,13 +62,14 @@ def start_curated_stream(raw_stream: DataFrame, rules: CleaningRules, table_path
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.checkpoint(eager=True)
         spark = changed.sparkSession
-        replace_keys(spark, table_path, rules.key, changed, cleaning.finish(changed, rules))
+        replace_keys(spark, table_path, rules.key, changed, cleaning.finish(changed, rules), buckets)
 
     return _start(best_rows(raw_stream, rules), f"curated_{rules.table}", checkpoint_location, trigger, merge)
 
 
 def start_item_totals_stream(raw_items: DataFrame, lines_path: str, totals_path: str,
-                             checkpoint_location: str, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
+                             checkpoint_location: str, trigger: Mapping = AVAILABLE_NOW,
+                             buckets: int = STREAM_BUCKETS) -> StreamingQuery:
     """Keep cleaned order lines and per-order line totals current.
 
     A micro-batch merges its changed lines, then recomputes totals only for
@@ -74,10 +80,10 @@ def start_item_totals_stream(raw_items: DataFrame, lines_path: str, totals_path:
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.checkpoint(eager=True)
         spark = changed.sparkSession
-        replace_keys(spark, lines_path, rules.key, changed, cleaning.finish(changed, rules))
+        replace_keys(spark, lines_path, rules.key, changed, cleaning.finish(changed, rules), buckets)
         orders = changed.select("order_id").distinct()
-        lines = spark.read.parquet(lines_path).join(orders, "order_id", "left_semi")
-        replace_keys(spark, totals_path, ["order_id"], orders, modeling.item_totals(lines))
+        lines = read_stored(spark, "items", lines_path).join(orders, "order_id", "left_semi")
+        replace_keys(spark, totals_path, ["order_id"], orders, modeling.item_totals(lines), buckets)
 
     return _start(best_rows(raw_items, rules), "item_totals", checkpoint_location, trigger, merge)
 
@@ -101,10 +107,10 @@ def payment_totals_updates(raw_payments: DataFrame) -> DataFrame:
 
 
 def start_payment_totals_stream(raw_payments: DataFrame, totals_path: str, checkpoint_location: str,
-                                trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
+                                trigger: Mapping = AVAILABLE_NOW, buckets: int = STREAM_BUCKETS) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.checkpoint(eager=True)
-        replace_keys(changed.sparkSession, totals_path, ["order_id"], changed, changed)
+        replace_keys(changed.sparkSession, totals_path, ["order_id"], changed, changed, buckets)
 
     return _start(payment_totals_updates(raw_payments), "payment_totals", checkpoint_location, trigger, merge)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from conftest import data_dir
 from salesmart.operators import cleaning, modeling
 from salesmart.plans import merge, refresh
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import Warehouse, read_stored
+from salesmart.sources.storage import Warehouse, read_stored, replace_keys
 
 SPLIT = {rawsrc.ORDERS: "order_id", rawsrc.ITEMS: "order_id", rawsrc.PAYMENTS: "order_id",
          rawsrc.CUSTOMERS: "customer_id"}
@@ -70,3 +71,34 @@ def test_dimension_merge_renumbers_keys(spark, raw):
     merge.merge_delivery(spark, wh, second, "late")
     want = modeling.customer_dimension(cleaning.curate_customers(raw[rawsrc.CUSTOMERS]))
     assert rows(read_stored(spark, "customer_dimension", wh.model("customer_dimension"))) == rows(want)
+
+
+def _bucket_files(path):
+    return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("__bucket=")}
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="salesmart-buckets-"), "t")
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
+    replace_keys(spark, path, ["k"], rows, rows, buckets=8)
+    before = _bucket_files(path)
+    change = spark.createDataFrame([("k5", -1), ("new", 7)], "k string, v int")
+    replace_keys(spark, path, ["k"], change, change, buckets=8)
+    after = _bucket_files(path)
+    touched = {f"__bucket={r[0]}" for r in change.selectExpr("pmod(xxhash64(k), 8)").collect()}
+    for folder, files in before.items():
+        if folder not in touched:
+            assert after[folder] == files
+    want = {f"k{i}": i for i in range(200)} | {"k5": -1, "new": 7}
+    assert {r.k: r.v for r in read_stored(spark, "t", path).collect()} == want
+
+
+def test_bucketed_merge_drops_a_bucket_that_empties(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="salesmart-buckets-"), "t")
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    replace_keys(spark, path, ["k"], rows, rows, buckets=64)
+    gone = spark.createDataFrame([("a",)], "k string")
+    replace_keys(spark, path, ["k"], gone, rows.limit(0), buckets=64)
+    assert {r.k: r.v for r in read_stored(spark, "t", path).collect()} == {"b": 2, "c": 3}
+    replace_keys(spark, path, ["k"], gone, rows.limit(0), buckets=64)
+    assert {r.k: r.v for r in read_stored(spark, "t", path).collect()} == {"b": 2, "c": 3}

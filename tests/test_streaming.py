@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fixture_rows import fixture_tables
 from salesmart.operators import cleaning, modeling
 from salesmart.sources.raw import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, RAW_SCHEMAS
-from salesmart.sources.storage import Warehouse
+from salesmart.sources.storage import Warehouse, read_stored
 from salesmart.streaming import curated, mart
 
 
@@ -43,14 +43,14 @@ def test_late_survivor_replaces_earlier_row(spark, wh):
     q = curated.start_curated_stream(stream_of(spark, ORDERS, landing), cleaning.ORDER_RULES,
                                      wh.clean("orders"), wh.state("orders"))
     curated.run_to_end(q)
-    assert "o14" in {r.order_id for r in spark.read.parquet(wh.clean("orders")).collect()}
+    assert "o14" in {r.order_id for r in read_stored(spark, "orders", wh.clean("orders")).collect()}
 
     orders.where((F.col("order_id") == "o14") & (F.col("order_status") == "canceled")) \
           .coalesce(1).write.mode("append").parquet(landing)
     q = curated.start_curated_stream(stream_of(spark, ORDERS, landing), cleaning.ORDER_RULES,
                                      wh.clean("orders"), wh.state("orders"))
     curated.run_to_end(q)
-    assert rows(spark.read.parquet(wh.clean("orders"))) == rows(cleaning.curate_orders(orders))
+    assert rows(read_stored(spark, "orders", wh.clean("orders"))) == rows(cleaning.curate_orders(orders))
 
 
 @pytest.mark.parametrize("table,rules,batch", [
@@ -63,7 +63,7 @@ def test_keyed_stream_equals_batch(spark, wh, table, rules, batch):
     land_in_parts(spark, raw, landing, 3)
     curated.run_to_end(curated.start_curated_stream(stream_of(spark, table, landing), rules,
                                                     wh.clean(table), wh.state(table)))
-    assert rows(spark.read.parquet(wh.clean(table))) == rows(batch(raw))
+    assert rows(read_stored(spark, table, wh.clean(table))) == rows(batch(raw))
 
 
 def test_payments_and_totals_survive_a_restart(spark, wh):
@@ -84,8 +84,8 @@ def test_payments_and_totals_survive_a_restart(spark, wh):
     run()  # a restart with nothing new adds nothing
     raw.where(late).coalesce(1).write.mode("append").parquet(landing)
     run()
-    assert rows(spark.read.parquet(wh.clean("payments"))) == rows(cleaning.curate_payments(raw))
-    totals = spark.read.parquet(wh.model("payment_totals"))
+    assert rows(read_stored(spark, "payments", wh.clean("payments"))) == rows(cleaning.curate_payments(raw))
+    totals = read_stored(spark, "payment_totals", wh.model("payment_totals"))
     assert rows(totals) == rows(modeling.payment_totals(cleaning.curate_payments(raw)))
     assert {r.order_id: r.principal_payment_type for r in totals.collect()}["o02"] == "voucher"
 
@@ -96,7 +96,7 @@ def test_item_totals_stream(spark, wh):
     land_in_parts(spark, raw, landing, 4)
     curated.run_to_end(curated.start_item_totals_stream(stream_of(spark, ITEMS, landing), wh.clean("items"),
                                                         wh.model("item_totals"), wh.state("items")))
-    assert rows(spark.read.parquet(wh.model("item_totals"))) == \
+    assert rows(read_stored(spark, "item_totals", wh.model("item_totals"))) == \
         rows(modeling.item_totals(cleaning.curate_items(raw)))
 
 
