@@ -35,18 +35,22 @@ def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def curated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean orders: ids required, one row per order_id, delivered only, timestamps cut to dates."""
     return cleaning.curate_orders(_raw(spark, source_dir, rawsrc.ORDERS))
 
 
 def curated_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean order lines: ids, seller and positive price required, one row per line, money in cents."""
     return cleaning.curate_items(_raw(spark, source_dir, rawsrc.ITEMS))
 
 
 def curated_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean payments: order, sequence and positive value required, money in cents; no dedup."""
     return cleaning.curate_payments(_raw(spark, source_dir, rawsrc.PAYMENTS))
 
 
 def curated_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean customers: id, person and zip prefix required, one row per customer_id."""
     return cleaning.curate_customers(_raw(spark, source_dir, rawsrc.CUSTOMERS))
 
 
@@ -76,6 +80,7 @@ def curation_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often natural keys, and whole rows, repeat in the raw tables."""
     tables = rawsrc.read_raw_tables(spark, source_dir)
     return duplicate_key_profile(tables)
 
@@ -83,26 +88,32 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- modelling
 
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean customers with customer_key, dense 1..N by customer_id."""
     return modeling.customer_dimension(curated_customers(spark, source_dir))
 
 
 def order_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean delivered orders with order_key, dense 1..N by order_id."""
     return modeling.order_dimension(curated_orders(spark, source_dir))
 
 
 def item_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The item fact: clean order lines, unchanged."""
     return curated_items(spark, source_dir)
 
 
 def payment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payment fact: clean payments, unchanged (repeated rows included)."""
     return curated_payments(spark, source_dir)
 
 
 def item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: goods value, freight and line count over clean lines."""
     return modeling.item_totals(curated_items(spark, source_dir))
 
 
 def payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: total paid, payment count and principal payment type."""
     return modeling.payment_totals(curated_payments(spark, source_dir))
 
 
@@ -119,6 +130,7 @@ def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart with purchase year, month and short month name."""
     return modeling.with_calendar(sales_mart(spark, source_dir))
 
 
@@ -134,6 +146,7 @@ def report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_mart_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report mart with purchase year, month and short month name."""
     return modeling.with_calendar(report_mart(spark, source_dir))
 
 
@@ -147,138 +160,169 @@ def mart_join_losses(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, distinct orders, freight and average ticket over the whole mart."""
     return reports.headline_figures(report_mart(spark, source_dir))
 
 
 def sales_kpis_filtered(spark: SparkSession, source_dir: str,
                         statuses=("delivered",), payment_types=("credit_card", "debit_card")) -> DataFrame:
+    """Headline figures for chosen statuses and principal payment types."""
     return reports.headline_figures(reports.filter_mart(report_mart(spark, source_dir), statuses, payment_types))
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of goods value over the mart (freight and payments excluded)."""
     return reports.total_revenue(report_mart(spark, source_dir))
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact number of distinct orders in the mart."""
     return reports.total_orders(report_mart(spark, source_dir))
 
 
 def total_freight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of non-null freight over the mart."""
     return reports.total_freight(report_mart(spark, source_dir))
 
 
 def average_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue divided by distinct orders, as a double; 0 for an empty mart."""
     return reports.average_ticket(report_mart(spark, source_dir))
 
 
 def approximate_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct orders, for very large marts."""
     return reports.approximate_orders(report_mart(spark, source_dir))
 
 
 def approximate_orders_by_value_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct orders per value band."""
     return reports.approximate_orders(report_mart(spark, source_dir), by=["order_value_bucket"])
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods revenue per non-null customer state."""
     return reports.revenue_by_state(report_mart(spark, source_dir))
 
 
 def top_states(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k states with the highest goods revenue, ranked 1..k."""
     return reports.top_states(report_mart(spark, source_dir), k)
 
 
 def top_states_by_payment_type(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Top k states by revenue within each principal payment type."""
     return reports.top_states_within(report_mart(spark, source_dir), "principal_payment_type", k)
 
 
 def top_states_by_year(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Top k states by revenue within each purchase year."""
     return reports.top_states_within(report_mart_with_calendar(spark, source_dir), "year", k)
 
 
 def orders_by_value_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per value band, ranked by count ascending."""
     return reports.orders_by_value_bucket(report_mart(spark, source_dir))
 
 
 def value_buckets_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per value band, year and month."""
     mart = report_mart_with_calendar(spark, source_dir).where(F.col("year").isNotNull())
     return reports.value_buckets_by(mart, ["year", "month"])
 
 
 def value_buckets_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per value band and principal payment type."""
     return reports.value_buckets_by(report_mart(spark, source_dir), ["principal_payment_type"])
 
 
 def kpis_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures per principal payment type (null is its own row)."""
     return reports.headline_figures(report_mart(spark, source_dir), ["principal_payment_type"])
 
 
 def kpis_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures per customer state (null is its own row)."""
     return reports.headline_figures(report_mart(spark, source_dir), ["customer_state"])
 
 
 def kpis_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures per purchase year (null date is its own row)."""
     return reports.headline_figures(report_mart_with_calendar(spark, source_dir), ["year"])
 
 
 def kpis_by_status_and_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures per (order status, principal payment type)."""
     return reports.headline_figures(report_mart(spark, source_dir), ["order_status", "principal_payment_type"])
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Goods revenue per month of one year, by default the latest."""
     return reports.monthly_revenue(report_mart_with_calendar(spark, source_dir), year)
 
 
 def monthly_revenue_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods revenue per purchase year and month."""
     return reports.monthly_revenue_all_years(report_mart_with_calendar(spark, source_dir))
 
 
 def monthly_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods revenue per customer state, year and month."""
     return reports.monthly_revenue_by_state(report_mart_with_calendar(spark, source_dir))
 
 
 def monthly_revenue_filtered(spark: SparkSession, source_dir: str, year: int = 2020,
                              statuses=(), payment_types=("credit_card",)) -> DataFrame:
+    """The monthly series for one year after the status and payment-type filters."""
     mart = reports.filter_mart(report_mart_with_calendar(spark, source_dir), statuses, payment_types)
     return reports.monthly_revenue(mart, year)
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The statuses, principal payment types and years a report user can choose."""
     return reports.filter_options(report_mart_with_calendar(spark, source_dir))
 
 
 def filtered_mart(spark: SparkSession, source_dir: str, statuses=(),
                   payment_types=("boleto", "voucher")) -> DataFrame:
+    """Mart rows (with calendar columns) matching chosen statuses and payment types."""
     return reports.filter_mart(mart_with_calendar(spark, source_dir), statuses, payment_types)
 
 
 def latest_purchase_year(spark: SparkSession, source_dir: str, statuses=(),
                          payment_types=("debit_card",)) -> DataFrame:
+    """The latest purchase year left after the filters (the monthly default)."""
     return reports.latest_year(reports.filter_mart(report_mart_with_calendar(spark, source_dir), statuses, payment_types))
 
 
 def dashboard_reports(spark: SparkSession, source_dir: str, statuses=(), payment_types=(),
                       year: int | None = None) -> DataFrame:
+    """Every dashboard figure for one filter choice, as one long table."""
     return dashboard(report_mart_with_calendar(spark, source_dir), statuses, payment_types, year)
 
 
 # ---------------------------------------------------------------- stored layers
 
 def raw_schema_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each raw table carries the columns and types cleaning needs."""
     rows = rawsrc.schema_report(spark, source_dir)
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean, type_ok boolean")
 
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the raw tables into a fresh warehouse's raw layer; row counts stored."""
     return refresh.ingest_raw_tables(spark, source_dir, new_warehouse(spark, "ingest"))
 
 
 def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store raw copies, then run the cleaning layer from them; returns the audit."""
     wh = new_warehouse(spark, "silver")
     refresh.ingest_raw_tables(spark, source_dir, wh)
     return refresh.silver_refresh(spark, wh)
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw copies and cleaning, then the modelling layer alone; returns the published mart."""
     wh = new_warehouse(spark, "gold")
     refresh.ingest_raw_tables(spark, source_dir, wh)
     refresh.silver_refresh(spark, wh)
@@ -286,15 +330,18 @@ def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh into a fresh warehouse; returns the published mart read back."""
     return refresh.refresh_warehouse(spark, source_dir, new_warehouse(spark, "refresh"))
 
 
 def mart_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the mart partitioned by purchase year; returns it read back."""
     wh = new_warehouse(spark, "export")
     return refresh.publish_mart(spark, sales_mart(spark, source_dir), wh.published_mart())
 
 
 def published_mart_for_year(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
+    """Publish the mart, then read one year of it (partition pruning)."""
     wh = new_warehouse(spark, "published")
     refresh.publish_mart(spark, sales_mart(spark, source_dir), wh.published_mart())
     return refresh.read_published_mart(spark, wh.published_mart(), year)
