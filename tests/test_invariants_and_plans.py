@@ -220,3 +220,12 @@ def test_csv_keeps_rows_whose_text_has_commas_quotes_and_line_breaks(spark):
     back = {r.customer_id: r.customer_city
             for r in spark.read.parquet(f"{folder}/wh/raw/shop_customers").collect()}
     assert back["c1"] == 'sao "paulo", centro' and back["c2"] == "rio\nde janeiro"
+
+
+def test_one_year_of_the_published_mart_reads_only_its_folder(spark, odd):
+    wh = Warehouse(tempfile.mkdtemp(prefix="salesmart-published-"))
+    refresh.publish_mart(spark, jobs.sales_mart(spark, odd), wh.published_mart())
+    one_year = refresh.read_published_mart(spark, wh.published_mart(), 2021)
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert {r.year for r in one_year.select("year").distinct().collect()} <= {2021}
