@@ -229,3 +229,12 @@ def test_one_year_of_the_published_mart_reads_only_its_folder(spark, odd):
     plan = one_year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
     assert {r.year for r in one_year.select("year").distinct().collect()} <= {2021}
+
+
+def test_concurrent_layer_raises_the_failure():
+    def fails():
+        raise MissingTableError("order_items", "/nowhere")
+
+    with pytest.raises(MissingTableError, match="order_items"):
+        refresh.run_together([lambda: 1, fails, lambda: 3])
+    assert refresh.run_together([lambda: 1, lambda: 2]) == [1, 2]
