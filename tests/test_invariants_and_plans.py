@@ -238,3 +238,19 @@ def test_concurrent_layer_raises_the_failure():
     with pytest.raises(MissingTableError, match="order_items"):
         refresh.run_together([lambda: 1, fails, lambda: 3])
     assert refresh.run_together([lambda: 1, lambda: 2]) == [1, 2]
+
+
+def test_order_level_joins_reuse_the_aggregates_partitioning(spark, odd):
+    import re
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = jobs.report_mart(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    by_order = re.findall(r"Exchange hashpartitioning\(order_id#\d+, \d+\)", plan)
+    by_customer = re.findall(r"Exchange hashpartitioning\(customer_id#\d+, \d+\)", plan)
+    # Line totals, payment totals and the order dedup each shuffle once by order_id;
+    # the joins between them add none. Customers and the joined orders meet by customer_id.
+    assert len(by_order) == 3
+    assert len(by_customer) == 2
