@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from decimal import Decimal as D
 
@@ -241,7 +242,6 @@ def test_concurrent_layer_raises_the_failure():
 
 
 def test_order_level_joins_reuse_the_aggregates_partitioning(spark, odd):
-    import re
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
