@@ -215,15 +215,19 @@ def similar(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> bool:
     return 100 * common >= 80 * (size_a + size_b - common)
 
 
-def group_links(nodes: list[int], sizes: np.ndarray, shared: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect the documents of one group just as all its links would."""
+def group_links(nodes: list[int], sizes: np.ndarray, shared: list[np.ndarray],
+                roots: list[int]) -> list[tuple[int, int]]:
+    """Links that connect the documents of one group just as all its links would.
+
+    Documents of one root are known to be connected and are not compared.
+    """
     if len(nodes) == 2:
         return [(nodes[0], nodes[1])] if similar(*shared, *sizes.tolist()) else []
     held = np.array([len(s) for s in shared])
     spots = np.repeat(np.arange(len(nodes)), held) * TOKEN_GROUPS + (
         mix(np.concatenate(shared)) % np.uint64(TOKEN_GROUPS)).astype(np.int64)
     points = np.bincount(spots, minlength=len(nodes) * TOKEN_GROUPS).reshape(-1, TOKEN_GROUPS).astype(np.int32)
-    label, links = np.arange(len(nodes)), []
+    label, links = np.unique(roots, return_inverse=True)[1], []
     for i, near in CountTree(points, sizes).candidates():
         for j in near.tolist():
             if label[i] != label[j] and similar(shared[i], shared[j], int(sizes[i]), int(sizes[j])):
@@ -238,8 +242,8 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def close() -> None:
         if len(rows) > 1:
-            nodes, sizes, shared = zip(*rows)
-            out.extend(group_links(list(nodes), np.array(sizes), [np.frombuffer(s, "<u8") for s in shared]))
+            nodes, sizes, shared, roots = zip(*rows)
+            out.extend(group_links(nodes, np.array(sizes), [np.frombuffer(s, "<u8") for s in shared], roots))
 
     def flush() -> pa.RecordBatch:
         batch = pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
@@ -247,7 +251,7 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batch
 
     for batch in batches:
-        for g, *row in zip(*(batch[c].to_pylist() for c in ("meeting", "node", "n_shingles", "shared"))):
+        for g, *row in zip(*(batch[c].to_pylist() for c in ("meeting", "node", "n_shingles", "shared", "root"))):
             if g != group:
                 close()
                 group, rows = g, []
@@ -257,6 +261,17 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def _meet(points: DataFrame, cells: F.Column) -> DataFrame:
+    """Links found in the groups that ``cells`` names, leaving out groups whose documents have one root."""
+    groups = (points.select("node", "root", F.explode(cells).alias("cell")).groupBy("cell")
+              .agg(F.sort_array(F.collect_set("node")).alias("nodes"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .where("low <> high")
+              .groupBy(F.xxhash64("nodes").alias("meeting"), F.size("nodes")).agg(F.first("nodes").alias("nodes")))
+    return (groups.select("meeting", F.explode("nodes").alias("node"))
+            .join(points.select("node", "n_shingles", "shared", "root"), "node")
+            .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_link, "a long, b long"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The component of near-duplicate links of every document.
 
@@ -275,13 +290,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         docs.mapInArrow(_deal(bits), _PACKED)
         .groupBy("place").applyInArrow(_count, _PACKED)
         .groupBy("block").applyInArrow(_points, _POINTS), "points")
-    groups = (points.where("cells is not null").select("node", F.explode("cells").alias("cell"))
-              .groupBy("cell").agg(F.sort_array(F.collect_set("node")).alias("nodes")).where("size(nodes) > 1")
-              .groupBy(F.xxhash64("nodes").alias("meeting"), F.size("nodes")).agg(F.first("nodes").alias("nodes")))
-    members = groups.select("meeting", F.explode("nodes").alias("node"))
-    links = (members.join(points.select("node", "n_shingles", "shared"), "node")
-             .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_link, "a long, b long"))
-    roots = component_roots(links.union(points.where("twin <> node").select("node", "twin")))
+    # Most groups of copies are joined through one or two shingles; the other groups then have nothing to add.
+    twins = points.where("twin <> node").select(F.col("node").alias("a"), F.col("twin").alias("b"))
+    alone = points.where("cells is not null").withColumn("root", F.col("node"))
+    joined = component_roots(twins.union(_meet(alone, F.array(F.array_min("cells"), F.array_max("cells")))))
+    partly = (points.where("cells is not null").join(joined, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    roots = component_roots(joined.toDF("a", "b").union(_meet(partly, F.col("cells"))))
     rows = points.select("node", "doc_id", "text_key", "n_shingles").join(roots, "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("component_id"), F.col("node").alias("keeper")))
