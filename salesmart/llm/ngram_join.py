@@ -10,8 +10,8 @@ least 0.8. The join runs in four steps, each a Spark shuffle:
    they meet in the group of such a shingle. Groups with the same members are
    compared once. Groups that outgrow one task are cut into cells, and
    every pair of cells meets.
-3. In a group each document is a point: its shared shingles are hashed into
-   groups and counted. An R-tree over those points bounds the overlap of two
+3. There each document is a point: its shared shingles are hashed into
+   token groups and counted. An R-tree over those points bounds the overlap of two
    boxes by the summed minima of their upper corners; only documents of boxes
    that can reach the threshold are compared, shingle by shingle.
 4. A group returns the links that connect its documents, not all pairs; the
@@ -32,7 +32,7 @@ from salesmart.llm.components import component_roots
 from salesmart.llm.texts import blocks, byte_block, documents, mix, shingle_sets, text_key
 from salesmart.operators.keys import stage
 
-BLOCK_BYTES = 12 << 20  # of text that one block of documents holds
+BLOCK_BYTES = 4 << 20  # of text that one block of documents holds
 BLOCK_ROWS = 1 << 15
 CELL = 2048  # documents of a group that meet in one task, per side
 TOKEN_GROUPS = 64  # dimensions of the R-tree
@@ -40,7 +40,7 @@ LEAF = 16
 _LOW = np.uint64((1 << 40) - 1)  # bits of a hash that travel beside its range
 
 _PACKED = "place long, block long, kind byte, payload binary"
-_POINTS = "node long, doc_id long, text_key long, n_shingles long, twin long, shared binary, cells array<long>"
+_POINTS = "node long, doc_id long, text_key long, line long, n_shingles long, twin long, shared binary, counts binary, cells array<long>"
 
 
 def _narrow(hashes: np.ndarray) -> np.ndarray:
@@ -60,38 +60,49 @@ def _pack(rows: list[tuple]) -> pa.RecordBatch:
                             pa.array(payload, pa.binary())], ["place", "block", "kind", "payload"])
 
 
-def _deal(bits: int):
-    """Blocks of documents to packed shingle hashes, one row for each hash range, and a row of ids and sizes."""
+def whole_texts(table: pa.Table) -> Iterator[tuple]:
+    """The texts of a block, as bytes and bounds, with the text and line numbers that name each."""
+    data, bounds = byte_block(table["text"])
+    yield data, bounds, np.arange(len(table)), np.zeros(len(table), np.int64)
+
+
+def _deal(bits: int, items):
+    """Blocks of documents to packed shingle hashes, one row for each hash range, and a row of names and sizes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for k, table in enumerate(blocks(batches, "text", BLOCK_BYTES, BLOCK_ROWS)):
-            block = task << 20 | k
-            sets = shingle_sets(*byte_block(table["text"]))
-            # Equal sets inside a block travel once: the others name their twin.
-            sizes = np.array([len(s) for s in sets], np.int64)
-            first, twin = {}, np.zeros(len(sets), np.int64)
-            for i, s in enumerate(sets):
-                twin[i] = first.setdefault((len(s), int(s.sum()), int(mix(s).sum())), i) if len(s) else i
-            own = np.flatnonzero(twin == np.arange(len(sets)))
+        block = TaskContext.get().partitionId() << 24
+        for table in blocks(batches, "text", BLOCK_BYTES, BLOCK_ROWS):
             ids = table["doc_id"].cast(pa.int64())
-            known = np.array([x is not None for x in ids.to_pylist()], bool)
-            names, keys = ids.fill_null(0).to_numpy(), table["text_key"].to_numpy()
-            hashes = np.concatenate([sets[i] for i in own]) if len(own) else np.zeros(0, np.uint64)
-            docs = np.repeat(own, sizes[own]).astype("<u2")
-            del sets
-            order = np.argsort(hashes)
-            hashes, docs = hashes[order], docs[order]
-            cuts = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist()
-            low = _narrow((hashes >> np.uint64(24 - bits)) & _LOW)
-            rows = [(block % (1 << bits), block, 0, np.concatenate(
-                [x.astype("<i8") for x in (names, known, keys, sizes, twin)]).tobytes())]
-            for r, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
-                if b > a:
-                    rows.append((r, block, 1, low[a:b].tobytes() + docs[a:b].tobytes()))
-            yield _pack(rows)
+            every = (ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy().astype(np.int64), table["text_key"].to_numpy())
+            for data, bounds, row, line in items(table):
+                names, known, keys = (x[row] for x in every)
+                yield _dealt(shingle_sets(data, bounds), names, known, keys, line, block, bits)
+                block += 1
     return run
 
 
+def _dealt(sets: list[np.ndarray], names: np.ndarray, known: np.ndarray, keys: np.ndarray, line: np.ndarray,
+           block: int, bits: int) -> pa.RecordBatch:
+    # Equal sets inside a block travel once: the later ones name the first, their twin.
+    sizes = np.array([len(s) for s in sets], np.int64)
+    first, twin = {}, np.arange(len(sets))
+    for i in np.lexsort((line, names, 1 - known)).tolist():
+        if len(s := sets[i]):
+            twin[i] = first.setdefault((len(s), int(s.sum()), int(mix(s).sum())), i)
+    own = np.flatnonzero(twin == np.arange(len(sets)))
+    hashes = np.concatenate([sets[i] for i in own]) if len(own) else np.zeros(0, np.uint64)
+    docs = np.repeat(own, sizes[own]).astype("<u2")
+    order = np.argsort(hashes)
+    hashes, docs = hashes[order], docs[order]
+    cuts = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist()
+    low = _narrow((hashes >> np.uint64(24 - bits)) & _LOW)
+    head = np.concatenate([x.astype("<i8") for x in (names, known, keys, line, sizes, twin)])
+    rows = [(block % (1 << bits), block, 0, head.tobytes())]
+    for r, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
+        if b > a:
+            rows.append((r, block, 1, low[a:b].tobytes() + docs[a:b].tobytes()))
+    return _pack(rows)
+
+
 def _count(table: pa.Table) -> pa.Table:
     """One hash range: the hashes that several documents hold go back to their blocks, with their counts."""
     place, kinds = table["place"][0].as_py(), table["kind"].to_numpy()
@@ -137,32 +148,40 @@ def _cells(shingle: int, count: int, node: int) -> list[int]:
 def _points(table: pa.Table) -> pa.Table:
     """One block: each document's shared shingles, and the groups in which it meets others."""
     block, kinds, payload = table["block"][0].as_py(), table["kind"].to_numpy(), table["payload"]
-    head = np.frombuffer(payload[int(np.flatnonzero(kinds == 0)[0])].as_buffer(), "<i8").reshape(5, -1)
-    names, known, keys, sizes, twin = head
+    head = np.frombuffer(payload[int(np.flatnonzero(kinds == 0)[0])].as_buffer(), "<i8").reshape(6, -1)
+    names, known, keys, line, sizes, twin = head
     parts = [np.frombuffer(payload[i].as_buffer(), np.uint8) for i in np.flatnonzero(kinds == 1).tolist()]
     lengths = [len(x) // 14 for x in parts]
     empty = [np.zeros(0, np.uint64)]
     full = np.concatenate([x[:8 * n].view("<u8") for x, n in zip(parts, lengths)] or empty)
     counts = np.concatenate([x[8 * n:12 * n].view("<u4") for x, n in zip(parts, lengths)] or empty)
     docs = np.concatenate([x[12 * n:].view("<u2") for x, n in zip(parts, lengths)] or empty)
-    order = np.lexsort((full, counts, docs))
+    # Rarity in powers of two, then the hash: an order that all documents share.
+    full = np.minimum(np.frexp(counts)[1], 15).astype(np.uint64) << np.uint64(60) | full
+    order = np.lexsort((full, docs))
     full, counts, docs = full[order], counts[order], docs[order]
     bounds = np.searchsorted(docs, np.arange(len(names) + 1))
-    shared, cells = [None] * len(names), [None] * len(names)
+    shared, points, cells = ([None] * len(names) for _ in range(3))
     for i in range(len(names)):
         a, b = int(bounds[i]), int(bounds[i + 1])
         # Shingles that no other document holds are the rarest and come first.
         lead = prefix_length(int(sizes[i])) - (int(sizes[i]) - (b - a))
         if b > a and lead > 0:
             node = block << 16 | i
-            shared[i] = np.sort(full[a:b]).tobytes()
+            shared[i] = full[a:b].tobytes()
+            points[i] = count_vector(full[a:b]).tobytes()
             cells[i] = [c for s, n in zip(full[a:a + lead].tolist(), counts[a:a + lead].tolist())
                         for c in _cells(s, n, node)]
     base = block << 16
     return pa.table([pa.array(base + np.arange(len(names)), pa.int64()), pa.array(names, pa.int64(), mask=known == 0),
-                     pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(base + twin, pa.int64()),
-                     pa.array(shared, pa.binary()), pa.array(cells, pa.list_(pa.int64()))],
-                    ["node", "doc_id", "text_key", "n_shingles", "twin", "shared", "cells"])
+                     pa.array(keys, pa.int64()), pa.array(line, pa.int64()), pa.array(sizes, pa.int64()), pa.array(base + twin, pa.int64()),
+                     pa.array(shared, pa.binary()), pa.array(points, pa.binary()), pa.array(cells, pa.list_(pa.int64()))],
+                    ["node", "doc_id", "text_key", "line", "n_shingles", "twin", "shared", "counts", "cells"])
+
+
+def count_vector(shingles: np.ndarray) -> np.ndarray:
+    """A document as a point: how many of its shared shingles fall into each token group."""
+    return np.bincount((mix(shingles) % np.uint64(TOKEN_GROUPS)).astype(np.int64), minlength=TOKEN_GROUPS).astype("<i4")
 
 
 class CountTree:
@@ -215,61 +234,75 @@ def similar(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> bool:
     return 100 * common >= 80 * (size_a + size_b - common)
 
 
-def group_links(nodes: list[int], sizes: np.ndarray, shared: list[np.ndarray],
-                roots: list[int]) -> list[tuple[int, int]]:
-    """Links that connect the documents of one group just as all its links would.
-
-    Documents of one root are known to be connected and are not compared.
-    """
-    if len(nodes) == 2:
-        return [(nodes[0], nodes[1])] if similar(*shared, *sizes.tolist()) else []
-    held = np.array([len(s) for s in shared])
-    spots = np.repeat(np.arange(len(nodes)), held) * TOKEN_GROUPS + (
-        mix(np.concatenate(shared)) % np.uint64(TOKEN_GROUPS)).astype(np.int64)
-    points = np.bincount(spots, minlength=len(nodes) * TOKEN_GROUPS).reshape(-1, TOKEN_GROUPS).astype(np.int32)
-    label, links = np.unique(roots, return_inverse=True)[1], []
-    for i, near in CountTree(points, sizes).candidates():
+def group_links(nodes: list[int], sizes: list[int], shared: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect the documents of one group just as all its links would."""
+    label, links = np.arange(len(nodes)), []
+    for i, near in CountTree(np.stack([count_vector(s) for s in shared]), np.array(sizes)).candidates():
         for j in near.tolist():
-            if label[i] != label[j] and similar(shared[i], shared[j], int(sizes[i]), int(sizes[j])):
+            if label[i] != label[j] and similar(shared[i], shared[j], sizes[i], sizes[j]):
                 label[label == label[j]] = label[i]
                 links.append((nodes[i], nodes[j]))
     return links
 
 
-def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by group to the links of each group."""
-    group, rows, out = None, [], []
-
-    def close() -> None:
-        if len(rows) > 1:
-            nodes, sizes, shared, roots = zip(*rows)
-            out.extend(group_links(nodes, np.array(sizes), [np.frombuffer(s, "<u8") for s in shared], roots))
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    def flush() -> pa.RecordBatch:
-        batch = pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
-        out.clear()
-        return batch
 
+def grouped(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...]) -> Iterator[list[tuple]]:
+    """The columns of each group, from rows in order of the column meeting."""
+    group, rows = None, []
     for batch in batches:
-        for g, *row in zip(*(batch[c].to_pylist() for c in ("meeting", "node", "n_shingles", "shared", "root"))):
-            if g != group:
-                close()
-                group, rows = g, []
+        for g, *row in zip(*(batch[c].to_pylist() for c in ("meeting", *columns))):
+            if g != group and rows:
+                yield list(zip(*rows))
+                rows = []
+            group = g
             rows.append(row)
-        yield flush()
-    close()
-    yield flush()
+    if rows:
+        yield list(zip(*rows))
+
+
+def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the documents of each group and return the links that connect them."""
+    for nodes, sizes, shared in grouped(batches, ("node", "n_shingles", "shared")):
+        yield _pairs(group_links(nodes, sizes, [np.frombuffer(s, "<u8") for s in shared]))
 
 
-def _meet(points: DataFrame, cells: F.Column) -> DataFrame:
-    """Links found in the groups that ``cells`` names, leaving out groups whose documents have one root."""
+def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each group that may link, by their points alone, and are not yet connected."""
+    for nodes, sizes, counts, roots in grouped(batches, ("node", "n_shingles", "counts", "root")):
+        tree = CountTree(np.frombuffer(b"".join(counts), "<i4").reshape(-1, TOKEN_GROUPS), np.array(sizes))
+        yield _pairs([(min(nodes[i], nodes[j]), max(nodes[i], nodes[j]))
+                      for i, near in tree.candidates() for j in near.tolist() if roots[i] != roots[j]])
+
+
+def _link_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(batch[c].to_pylist() for c in ("a", "b", "shared_a", "shared_b", "size_a", "size_b")))
+        yield _pairs([(a, b) for a, b, x, y, n, m in rows
+                      if similar(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), n, m)])
+
+
+def meet(points: DataFrame, cells: F.Column, columns: tuple[str, ...]) -> DataFrame:
+    """The documents of the groups that ``cells`` names, sorted by group; groups whose documents have one root are left out."""
     groups = (points.select("node", "root", F.explode(cells).alias("cell")).groupBy("cell")
               .agg(F.sort_array(F.collect_set("node")).alias("nodes"), F.min("root").alias("low"), F.max("root").alias("high"))
               .where("low <> high")
               .groupBy(F.xxhash64("nodes").alias("meeting"), F.size("nodes")).agg(F.first("nodes").alias("nodes")))
-    return (groups.select("meeting", F.explode("nodes").alias("node"))
-            .join(points.select("node", "n_shingles", "shared", "root"), "node")
-            .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_link, "a long, b long"))
+    return (groups.select("meeting", F.explode("nodes").alias("node")).join(points.select("node", *columns), "node")
+            .repartition("meeting").sortWithinPartitions("meeting"))
+
+
+def shared_shingles(docs: DataFrame, items=whole_texts) -> DataFrame:
+    """Every item of the texts with the shingles that others hold too, and the groups (cells) in which it meets them.
+
+    ``items`` cuts a block of documents into what is compared, whole texts or parts of them.
+    """
+    docs = docs.select("doc_id", "text", text_key().alias("text_key"))
+    bits = min(20, max(4, (4 * docs.rdd.getNumPartitions()).bit_length()))
+    return stage(docs.mapInArrow(_deal(bits, items), _PACKED).groupBy("place").applyInArrow(_count, _PACKED)
+                 .groupBy("block").applyInArrow(_points, _POINTS), "points")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -283,20 +316,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     with nothing. Repeated rows and equal texts link. A null doc_id is never
     the smallest, unless its component has no other.
     """
-    docs = docs.select("doc_id", "text", text_key().alias("text_key"))
-    parts = docs.rdd.getNumPartitions()
-    bits = min(20, max(4, (4 * parts).bit_length()))
-    points = stage(
-        docs.mapInArrow(_deal(bits), _PACKED)
-        .groupBy("place").applyInArrow(_count, _PACKED)
-        .groupBy("block").applyInArrow(_points, _POINTS), "points")
-    # Most groups of copies are joined through one or two shingles; the other groups then have nothing to add.
+    points = shared_shingles(docs)
+    # Most copies are connected through one or two groups, where their shingles meet at once. In all the other groups
+    # only points meet, and only pairs that those leave open are compared.
     twins = points.where("twin <> node").select(F.col("node").alias("a"), F.col("twin").alias("b"))
     alone = points.where("cells is not null").withColumn("root", F.col("node"))
-    joined = component_roots(twins.union(_meet(alone, F.array(F.array_min("cells"), F.array_max("cells")))))
+    first = meet(alone, F.array(F.array_min("cells"), F.array_max("cells")), ("n_shingles", "shared"))
+    joined = component_roots(twins.union(first.mapInArrow(_link_groups, "a long, b long")))
     partly = (points.where("cells is not null").join(joined, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    roots = component_roots(joined.toDF("a", "b").union(_meet(partly, F.col("cells"))))
+    pairs = meet(partly, F.col("cells"), ("n_shingles", "counts", "root")).mapInArrow(_near_pairs, "a long, b long").distinct()
+    for side in "ab":
+        pairs = pairs.join(points.select(F.col("node").alias(side), F.col("shared").alias(f"shared_{side}"),
+                                         F.col("n_shingles").alias(f"size_{side}")), side)
+    roots = component_roots(joined.toDF("a", "b").union(pairs.mapInArrow(_link_pairs, "a long, b long")))
     rows = points.select("node", "doc_id", "text_key", "n_shingles").join(roots, "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("component_id"), F.col("node").alias("keeper")))
