@@ -142,7 +142,7 @@ def _cells(shingle: int, count: int, node: int) -> list[int]:
         return [shingle]
     own = int(mix(np.array([node], np.uint64))[0]) % parts
     pairs = np.array([min(own, j) * parts + max(own, j) + 1 for j in range(parts)], np.uint64)
-    return mix(pairs * np.uint64(0x9E3779B97F4A7C15) + np.uint64(shingle)).view(np.int64).tolist()
+    return mix(pairs * np.uint64(0x9E3779B97F4A7C15) + np.uint64(shingle % (1 << 64))).view(np.int64).tolist()
 
 
 def _points(table: pa.Table) -> pa.Table:
@@ -170,7 +170,7 @@ def _points(table: pa.Table) -> pa.Table:
             node = block << 16 | i
             shared[i] = full[a:b].tobytes()
             points[i] = count_vector(full[a:b]).tobytes()
-            cells[i] = [c for s, n in zip(full[a:a + lead].tolist(), counts[a:a + lead].tolist())
+            cells[i] = [c for s, n in zip(full[a:a + lead].view("<i8").tolist(), counts[a:a + lead].tolist())
                         for c in _cells(s, n, node)]
     base = block << 16
     return pa.table([pa.array(base + np.arange(len(names)), pa.int64()), pa.array(names, pa.int64(), mask=known == 0),
