@@ -52,16 +52,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stage_folder(df: DataFrame, label: str) -> str:
+    """Write ``df`` as Parquet into a new folder of the checkpoint folder and return that folder."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the checkpoint folder and read it back.
 
     Cuts the lineage: values computed once (positions, row ids) are read back
     unchanged by every later use, even when tasks are re-run.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(stage_folder(df, label))
 
 
 def with_dense_position(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:

@@ -87,8 +87,12 @@ def sales_mart(order_dim: DataFrame, customer_dim: DataFrame,
 
 
 def with_calendar(mart: DataFrame) -> DataFrame:
-    """The mart as reports load it: plus year, month and month_name."""
-    return mart.selectExpr("*", *calendar_sql("order_purchase_date"))
+    """The mart as reports load it: plus year, month and month_name.
+
+    The published mart has its year already; it is kept, so a filter on it reads only that year's folder.
+    """
+    parts = zip(("year", "month", "month_name"), calendar_sql("order_purchase_date"))
+    return mart.selectExpr("*", *[part for name, part in parts if name not in mart.columns])
 
 
 def with_year(mart: DataFrame) -> DataFrame:

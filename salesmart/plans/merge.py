@@ -28,7 +28,7 @@ from salesmart.operators import modeling
 from salesmart.plans import refresh
 from salesmart.sources import raw as rawsrc
 from salesmart.sources.storage import (CLEAN_FOR_RAW, Warehouse, overwrite, read_if_stored,
-                                       read_stored, replace_keys)
+                                       read_stored, replace_keys, replace_table)
 
 # Key a delivery touches in each raw table; payments are re-cleaned per order.
 TOUCH_KEYS = {
@@ -54,6 +54,7 @@ def all_raw_rows(spark: SparkSession, warehouse: Warehouse, table: str) -> DataF
     later = read_if_stored(spark, warehouse.deliveries(table))
     if later is None:
         return base
+    later = later.where(~F.col("delivery").cast("string").isin(refresh.taken_in(spark, warehouse, table)))
     return base.unionByName(later.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
 
 
@@ -125,8 +126,8 @@ def _update_mart(spark: SparkSession, warehouse: Warehouse, touched_orders: Data
         orders.join(touched_orders, "order_id", "left_semi"), customers,
         modeling.item_totals(model["item_fact"].join(touched_orders, "order_id", "left_semi")),
         modeling.payment_totals(model["payment_fact"].join(touched_orders, "order_id", "left_semi")))
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
-    return refresh.publish_mart(spark, merged, warehouse.published_mart())
+    replace_table(modeling.with_year(kept.unionByName(fresh)), warehouse.published_mart(), "year")
+    return refresh.read_published_mart(spark, warehouse.published_mart())
 
 
 def merge_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[str, DataFrame],
@@ -141,6 +142,8 @@ def merge_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[
         schema = rawsrc.RAW_SCHEMAS[table]
         overwrite(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
                   warehouse.delivery(table, delivery_id))
+        refresh.set_taken_in(spark, warehouse, table,
+                             [d for d in refresh.taken_in(spark, warehouse, table) if d != delivery_id])
     touched = {}
     for table in delivery:
         stored = read_stored(spark, table, warehouse.delivery(table, delivery_id))

@@ -11,11 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators import cleaning, modeling
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted, read_stored
+from salesmart.sources.storage import (CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted,
+                                       read_if_stored, read_stored)
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -121,8 +123,10 @@ def publish_mart(spark: SparkSession, mart: DataFrame, path: str) -> DataFrame:
     Reports that need one year read only that year's folder (partition
     pruning). Orders without a purchase date land in the null-year folder.
     """
-    overwrite(modeling.with_year(mart), path, partition_by="year")
-    return read_published_mart(spark, path)
+    mart = modeling.with_year(mart)
+    overwrite(mart, path, partition_by="year")
+    # An empty mart has no files to take the schema from.
+    return spark.read.schema(mart.schema).parquet(path).select(*modeling.MART_COLUMNS, "year")
 
 
 def read_published_mart(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
@@ -141,6 +145,27 @@ def gold_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return publish_mart(spark, mart_from_model(spark, warehouse), warehouse.published_mart())
 
 
+def taken_in(spark: SparkSession, warehouse: Warehouse, table: str) -> list[str]:
+    """Ids of stored deliveries that a later full load of ``table`` has replaced."""
+    known = read_if_stored(spark, warehouse.path("taken_in", table))
+    return [] if known is None else [r[0] for r in known.collect()]
+
+
+def set_taken_in(spark: SparkSession, warehouse: Warehouse, table: str, ids: list[str]) -> None:
+    if ids or taken_in(spark, warehouse, table):
+        overwrite(spark.createDataFrame([(i,) for i in ids], "delivery string").coalesce(1),
+                  warehouse.path("taken_in", table))
+
+
+def take_in_deliveries(spark: SparkSession, warehouse: Warehouse) -> None:
+    """A full load holds all rows so far; earlier deliveries must not be added to it again."""
+    for table in rawsrc.RAW_TABLES:
+        stored = read_if_stored(spark, warehouse.deliveries(table))
+        if stored is not None:
+            ids = stored.select(F.col("delivery").cast("string")).distinct().collect()
+            set_taken_in(spark, warehouse, table, [r[0] for r in ids])
+
+
 def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str] | str,
                       warehouse: Warehouse) -> DataFrame:
     """Full refresh: raw copies -> cleaned tables + audit -> model -> published mart.
@@ -150,5 +175,6 @@ def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str] | str,
     rawsrc.read_raw_tables(spark, sources)
     rawsrc.require_raw_columns(spark, sources)
     ingest_raw_tables(spark, sources, warehouse)
+    take_in_deliveries(spark, warehouse)
     silver_refresh(spark, warehouse)
     return gold_refresh(spark, warehouse)

@@ -23,11 +23,10 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import stage
+from salesmart.operators.keys import stage_folder
 from salesmart.sources.raw import RAW_SCHEMAS, read_parquet_table
 
 CLEAN_FOR_RAW = {"shop_orders": "orders", "order_items": "items",
@@ -74,6 +73,9 @@ class Warehouse:
 
 def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Store ``df`` as Parquet at ``path``, replacing what was there."""
+    last = _last_replacement(df.sparkSession, path)
+    if last is not None and not last.done:  # what a stopped merge left to do is void now
+        _note(df.sparkSession, path, last.asDict() | {"done": True})
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -93,6 +95,50 @@ def overwrite_counted(df: DataFrame, path: str, partition_by: str | None = None)
 
 
 BUCKET = "__bucket"
+_REPLACEMENT = "staged string, mode string, partition string, buckets int, done boolean"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def _last_replacement(spark: SparkSession, path: str):
+    """What is noted beside the table about its last replacement, if anything is."""
+    note = f"{path.rstrip('/')}.replacement"
+    # A note without its success file was never finished, so the table had not been touched yet.
+    return spark.read.schema(_REPLACEMENT).parquet(note).first() if _exists(spark, f"{note}/_SUCCESS") else None
+
+
+def _note(spark: SparkSession, path: str, row: dict) -> None:
+    kinds = dict(field.split() for field in _REPLACEMENT.split(", "))
+    values = [F.lit(row[name]).cast(kind).alias(name) for name, kind in kinds.items()]
+    note = spark.range(0, 1, 1, 1).select(values)
+    note.write.mode("overwrite").parquet(f"{path.rstrip('/')}.replacement")
+
+
+def _replace(spark: SparkSession, path: str, staged: str, mode: str, partition: str | None = None,
+             buckets: int | None = None) -> None:
+    row = {"staged": staged, "mode": mode, "partition": partition, "buckets": buckets, "done": False}
+    _note(spark, path, row)
+    writer = spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
+    _note(spark, path, row | {"done": True})
+
+
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Store ``df`` at ``path`` like :func:`overwrite`, so that a stop while writing loses nothing.
+
+    ``df`` may read the very table that it replaces.
+    """
+    _replace(df.sparkSession, path, stage_folder(df, "replacement"), "static", partition_by)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a replacement that was stopped while it wrote, from its staged rows."""
+    last = _last_replacement(spark, path)
+    if last is not None and not last.done:
+        _replace(spark, path, last.staged, last.mode, last.partition, last.buckets)
 
 
 def read_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -101,16 +147,15 @@ def read_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
     The key-bucket folder column of merged tables is layout, not data, and
     is left out.
     """
+    finish_replacement(spark, path)
     df = read_parquet_table(spark, table, path)
     return df.drop(BUCKET) if BUCKET in df.columns else df
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None when nothing has been stored there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The stored table at ``path``, or None when that path does not exist; other read errors are raised."""
+    finish_replacement(spark, path)
+    return spark.read.parquet(path) if _exists(spark, path) else None
 
 
 def _bucket_of(keys: Sequence[str], buckets: int) -> str:
@@ -122,44 +167,48 @@ def replace_keys(spark: SparkSession, path: str, keys: Sequence[str], touched: D
     """Merge into a stored table: every stored row whose key is in ``touched``
     is replaced by the ``rows`` of that key (none, if the key left the table).
 
-    The merged rows are staged in the checkpoint folder before they overwrite
-    ``path``, so the write never reads the files it replaces. Merging the
-    same change twice leaves the same table.
+    The merged rows are staged in the checkpoint folder and noted beside the
+    table before they overwrite it. A run that stops while it writes loses
+    nothing: the next read or merge finishes from the staged rows. Merging
+    the same change twice leaves the same table.
 
-    With ``buckets``, the table is stored in folders by a hash of its key and
-    only the folders holding touched keys are read and rewritten (dynamic
+    With ``buckets``, a new table is stored in folders by a hash of its key
+    and only the folders holding touched keys are read and rewritten (dynamic
     partition overwrite); the bucket numbers reaching the driver are at most
-    ``buckets``. Without it, the whole table is rewritten.
+    ``buckets``. A stored table keeps the number of folders it began with,
+    whatever later calls ask for. Without it, the whole table is rewritten.
     """
     stored = read_if_stored(spark, path)
-    if buckets is None:
-        if stored is None:
-            merged = rows
+    if stored is not None:
+        if BUCKET in stored.columns:
+            last = _last_replacement(spark, path)
+            buckets = last.buckets if last is not None and last.buckets else buckets
         else:
-            merged = (stored.join(touched.select(*keys).distinct(), list(keys), "left_anti")
-                            .unionByName(rows.select(*stored.columns)))
-        overwrite(stage(merged, "merge"), path)
+            buckets = None
+    touched_keys = touched.select(*keys).distinct()
+    if buckets is None:
+        merged = rows
+        if stored is not None:
+            merged = stored.join(touched_keys, list(keys), "left_anti").unionByName(rows.select(*stored.columns))
+        replace_table(merged, path)
         return
 
     bucket = _bucket_of(keys, buckets)
-    rows = rows.withColumn(BUCKET, F.expr(bucket))
-    writer_mode = "dynamic"
+    rows, mode = rows.withColumn(BUCKET, F.expr(bucket)), "dynamic"
     if stored is None:
-        merged = stage(rows, "merge")
+        staged = stage_folder(rows, "merge")
     else:
         hit = sorted(r[0] for r in touched.select(F.expr(bucket).alias("b")).distinct().collect())
         if not hit:
             return
-        touched_keys = touched.select(*keys).distinct()
         affected = stored.where(F.col(BUCKET).isin(hit))
-        merged = stage(affected.join(touched_keys, list(keys), "left_anti")
-                               .unionByName(rows.select(*affected.columns)), "merge")
-        kept = {r[0] for r in merged.select(BUCKET).distinct().collect()}
+        staged = stage_folder(affected.join(touched_keys, list(keys), "left_anti")
+                              .unionByName(rows.select(*affected.columns)), "merge")
+        kept = {r[0] for r in spark.read.parquet(staged).select(BUCKET).distinct().collect()}
         if set(hit) - kept:
             # A touched bucket lost all its rows; a dynamic overwrite would leave its old
             # folder behind, so this merge rewrites the whole table instead.
-            writer_mode = "static"
-            merged = stage(stored.join(touched_keys, list(keys), "left_anti")
-                                 .unionByName(rows.select(*stored.columns)), "merge")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", writer_mode)
-           .partitionBy(BUCKET).parquet(path))
+            mode = "static"
+            staged = stage_folder(stored.join(touched_keys, list(keys), "left_anti")
+                                  .unionByName(rows.select(*stored.columns)), "merge")
+    _replace(spark, path, staged, mode, BUCKET, buckets)

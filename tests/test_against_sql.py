@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_over
+from table_checks import assert_same_rows, data_dir, duck_over
 from salesmart import jobs
 from salesmart.operators import oracle_sql as sql
 

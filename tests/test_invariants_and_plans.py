@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from fixture_rows import fixture_tables, write_fixture
 from salesmart import jobs
 from salesmart.functions.expressions import calendar_date, to_money

@@ -8,10 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from salesmart.operators import cleaning, modeling
 from salesmart.plans import merge, refresh
 from salesmart.sources import raw as rawsrc
+from salesmart.sources import storage
 from salesmart.sources.storage import Warehouse, read_stored, replace_keys
 
 SPLIT = {rawsrc.ORDERS: "order_id", rawsrc.ITEMS: "order_id", rawsrc.PAYMENTS: "order_id",
@@ -102,3 +103,60 @@ def test_bucketed_merge_drops_a_bucket_that_empties(spark):
     assert {r.k: r.v for r in read_stored(spark, "t", path).collect()} == {"b": 2, "c": 3}
     replace_keys(spark, path, ["k"], gone, rows.limit(0), buckets=64)
     assert {r.k: r.v for r in read_stored(spark, "t", path).collect()} == {"b": 2, "c": 3}
+
+
+def test_merge_stopped_while_writing_loses_nothing(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="salesmart-stop-"), "t")
+    first = spark.range(50).selectExpr("id k", "'old' v")
+    replace_keys(spark, path, ["k"], first, first)
+    change = spark.range(45, 60).selectExpr("id k", "'new' v")
+    notes = []
+
+    def stop(session, where, row, note=storage._note):
+        if row["done"]:
+            notes.append(row)
+            session.range(0).selectExpr("id k", "'' v").write.mode("overwrite").parquet(where)  # the table is half gone
+            raise RuntimeError("stopped")
+        note(session, where, row)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "_note", stop)
+        with pytest.raises(RuntimeError):
+            replace_keys(spark, path, ["k"], change, change)
+    assert notes
+    replace_keys(spark, path, ["k"], change, change)
+    want = [(i, "old" if i < 45 else "new") for i in range(60)]
+    assert rows(read_stored(spark, "t", path)) == want
+
+
+def test_bucket_count_of_a_stored_table_is_kept(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="salesmart-count-"), "t")
+    first = spark.range(200).selectExpr("id k", "0 v")
+    replace_keys(spark, path, ["k"], first, first, buckets=8)
+    change = spark.range(3).selectExpr("id k", "1 v")
+    replace_keys(spark, path, ["k"], change, change, buckets=16)
+    replace_keys(spark, path, ["k"], change, change)
+    assert rows(read_stored(spark, "t", path)) == [(i, int(i < 3)) for i in range(200)]
+
+
+def test_full_refresh_takes_in_earlier_deliveries(spark, raw):
+    wh = Warehouse(tempfile.mkdtemp(prefix="salesmart-again-"))
+    first, second = split(raw, "01234567")
+    merge.load_first_delivery(spark, wh, first)
+    merge.merge_delivery(spark, wh, second, "second")
+    source = tempfile.mkdtemp(prefix="salesmart-all-")
+    for name, df in raw.items():
+        df.write.parquet(f"{source}/{name}.parquet")
+    mart = rows(refresh.refresh_warehouse(spark, source, wh))
+    rejected = raw[rawsrc.PAYMENTS].where("payment_value <= 0").limit(3)
+    merge.merge_delivery(spark, wh, {rawsrc.PAYMENTS: rejected}, "third")
+    assert rows(refresh.read_published_mart(spark, wh.published_mart())) == mart
+
+
+def test_an_empty_mart_is_published_and_calendar_keeps_the_stored_year(spark, raw):
+    wh = Warehouse(tempfile.mkdtemp(prefix="salesmart-none-"))
+    merge.load_first_delivery(spark, wh, raw)
+    mart = refresh.read_published_mart(spark, wh.published_mart())
+    assert modeling.with_calendar(mart).columns == [*mart.columns, "month", "month_name"]
+    path = os.path.join(tempfile.mkdtemp(prefix="salesmart-none-"), "mart")
+    assert refresh.publish_mart(spark, mart.drop("year").limit(0), path).count() == 0
