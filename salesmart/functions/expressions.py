@@ -34,17 +34,6 @@ def present_sql(cols: Iterable[str], nan_checked: Iterable[str] = ()) -> str:
     return " AND ".join(parts) if parts else "true"
 
 
-def present(df: DataFrame, cols: Iterable[str]) -> Column:
-    """True when every listed column is non-null, and not NaN for float columns.
-
-    Written as explicit predicates (not ``na.drop``) so the null checks are
-    pushed into the Parquet scan.
-    """
-    cols = list(cols)
-    types = dict(df.dtypes)
-    return F.expr(present_sql(cols, [c for c in cols if types[c] in ("double", "float")]))
-
-
 def calendar_date_sql(name: str) -> str:
     return f"try_cast({quote(name)} AS date)"
 

@@ -67,16 +67,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def curation_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every removed raw row with its reason; return counts per reason."""
-    tables = rawsrc.read_raw_tables(spark, source_dir)
-    wh = new_warehouse(spark, "rejects")
-    counts = None
-    for name in rawsrc.RAW_TABLES:
-        rejected = cleaning.rejected_rows(tables[name], cleaning.RULES[name])
-        overwrite(rejected, wh.rejects(name))
-        stored = read_stored(spark, name, wh.rejects(name))
-        table_counts = cleaning.rejection_counts(stored, name)
-        counts = table_counts if counts is None else counts.unionByName(table_counts)
-    return counts
+    return refresh.store_rejects(spark, rawsrc.read_raw_tables(spark, source_dir), new_warehouse(spark, "rejects"))
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,6 +148,49 @@ def mart_join_losses(spark: SparkSession, source_dir: str) -> DataFrame:
                        item_totals(spark, source_dir), payment_totals(spark, source_dir))
 
 
+# ---------------------------------------------------------------- stored single tables
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    overwrite(df, path)
+    return read_stored(df.sparkSession, path.rsplit("/", 1)[-1], path)
+
+
+def stored_orders(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the clean orders in ``warehouse`` (a fresh one by default), replacing an earlier copy; read back.
+
+    The jobs below do the same for the other tables.
+    """
+    return _stored(curated_orders(spark, source_dir), (warehouse or new_warehouse(spark)).clean("orders"))
+
+
+def stored_items(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _stored(curated_items(spark, source_dir), (warehouse or new_warehouse(spark)).clean("items"))
+
+
+def stored_payments(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _stored(curated_payments(spark, source_dir), (warehouse or new_warehouse(spark)).clean("payments"))
+
+
+def stored_customers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _stored(curated_customers(spark, source_dir), (warehouse or new_warehouse(spark)).clean("customers"))
+
+
+def stored_customer_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _stored(customer_dimension(spark, source_dir), (warehouse or new_warehouse(spark)).model("customer_dimension"))
+
+
+def stored_order_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _stored(order_dimension(spark, source_dir), (warehouse or new_warehouse(spark)).model("order_dimension"))
+
+
+def stored_item_fact(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _stored(item_fact(spark, source_dir), (warehouse or new_warehouse(spark)).model("item_fact"))
+
+
+def stored_payment_fact(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _stored(payment_fact(spark, source_dir), (warehouse or new_warehouse(spark)).model("payment_fact"))
+
+
 # ---------------------------------------------------------------- reports
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,16 +33,16 @@ class CheckpointDirMissing(RuntimeError):
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` for this session.
 
-    When the session names none, a folder inside the session's warehouse
-    directory (``spark.sql.warehouse.dir``, shared storage on a cluster) is
-    set as the checkpoint folder.
+    When a local session names none, a folder inside its warehouse directory
+    is set as the checkpoint folder. On a cluster that directory may be a
+    local disk, so there the setting is required.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
             warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-            if not warehouse:
+            if not warehouse or not spark.sparkContext.master.startswith("local"):
                 raise CheckpointDirMissing(
                     "set spark.checkpoint.dir to a folder every executor can reach "
                     "(dense keys and stored jobs cut their lineage there)")

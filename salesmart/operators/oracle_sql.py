@@ -186,7 +186,7 @@ KPIS_BY_YEAR_SQL = _headline("mart_with_calendar", "year")
 KPIS_BY_STATUS_AND_PAYMENT_TYPE_SQL = _headline("sales_mart", "order_status, principal_payment_type")
 
 REVENUE_BY_STATE_SQL = _over_steps("""
-SELECT customer_state, CAST(sum(value_items) AS DECIMAL(30,2)) AS value_items
+SELECT customer_state, CAST(coalesce(sum(value_items), 0) AS DECIMAL(30,2)) AS value_items
 FROM sales_mart WHERE customer_state IS NOT NULL GROUP BY customer_state
 """)
 
@@ -194,7 +194,7 @@ TOP_STATES_SQL = _over_steps("""
 SELECT CAST(rank AS INTEGER) AS rank, customer_state, value_items FROM (
   SELECT customer_state, value_items,
          row_number() OVER (ORDER BY value_items DESC, customer_state ASC) AS rank
-  FROM (SELECT customer_state, CAST(sum(value_items) AS DECIMAL(30,2)) AS value_items
+  FROM (SELECT customer_state, CAST(coalesce(sum(value_items), 0) AS DECIMAL(30,2)) AS value_items
         FROM sales_mart WHERE customer_state IS NOT NULL GROUP BY customer_state)
 ) WHERE rank <= 5
 """)
@@ -205,7 +205,7 @@ def _top_states_within(source: str, group: str) -> str:
 SELECT {group}, CAST(rank AS INTEGER) AS rank, customer_state, value_items FROM (
   SELECT {group}, customer_state, value_items,
          row_number() OVER (PARTITION BY {group} ORDER BY value_items DESC, customer_state ASC) AS rank
-  FROM (SELECT {group}, customer_state, CAST(sum(value_items) AS DECIMAL(30,2)) AS value_items
+  FROM (SELECT {group}, customer_state, CAST(coalesce(sum(value_items), 0) AS DECIMAL(30,2)) AS value_items
         FROM {source} WHERE {group} IS NOT NULL AND customer_state IS NOT NULL
         GROUP BY {group}, customer_state)
 ) WHERE rank <= 5
@@ -233,25 +233,25 @@ FROM sales_mart GROUP BY principal_payment_type, order_value_bucket
 """)
 
 MONTHLY_REVENUE_SQL = _over_steps("""
-SELECT month, month_name, CAST(sum(value_items) AS DECIMAL(30,2)) AS value_items
+SELECT month, month_name, CAST(coalesce(sum(value_items), 0) AS DECIMAL(30,2)) AS value_items
 FROM mart_with_calendar
 WHERE year = (SELECT max(year) FROM mart_with_calendar)
 GROUP BY month, month_name
 """)
 
 MONTHLY_REVENUE_ALL_YEARS_SQL = _over_steps("""
-SELECT year, month, month_name, CAST(sum(value_items) AS DECIMAL(30,2)) AS value_items
+SELECT year, month, month_name, CAST(coalesce(sum(value_items), 0) AS DECIMAL(30,2)) AS value_items
 FROM mart_with_calendar WHERE year IS NOT NULL GROUP BY year, month, month_name
 """)
 
 MONTHLY_REVENUE_BY_STATE_SQL = _over_steps("""
-SELECT customer_state, year, month, CAST(sum(value_items) AS DECIMAL(30,2)) AS value_items
+SELECT customer_state, year, month, CAST(coalesce(sum(value_items), 0) AS DECIMAL(30,2)) AS value_items
 FROM mart_with_calendar WHERE year IS NOT NULL AND customer_state IS NOT NULL
 GROUP BY customer_state, year, month
 """)
 
 MONTHLY_REVENUE_FILTERED_SQL = _over_steps("""
-SELECT month, month_name, CAST(sum(value_items) AS DECIMAL(30,2)) AS value_items
+SELECT month, month_name, CAST(coalesce(sum(value_items), 0) AS DECIMAL(30,2)) AS value_items
 FROM mart_with_calendar
 WHERE principal_payment_type IN ('credit_card') AND year = 2020
 GROUP BY month, month_name

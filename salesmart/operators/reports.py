@@ -3,7 +3,8 @@
 Every report is an aggregate over the (optionally filtered) mart, so Spark
 combines partial results map-side and shuffles at most one row per group per
 task. Group values compare exactly: 'SP', 'sp' and ' SP ' are different
-states. Sums are exact decimals; average_ticket divides once, as a double.
+states. A mart holds every order once, so orders are counted without a
+distinct count and its extra shuffle. Sums are exact decimals; average_ticket divides once, as a double.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 
 
-
 def filter_mart(mart: DataFrame, statuses: Sequence[str] = (),
                 payment_types: Sequence[str] = ()) -> DataFrame:
     """Rows whose status and principal type are in the chosen lists.
@@ -31,15 +31,15 @@ def filter_mart(mart: DataFrame, statuses: Sequence[str] = (),
 
 
 def revenue_sum(col: str = "value_items") -> Column:
-    return F.expr(f"CAST(sum({col}) AS decimal(30,2))")
+    return F.expr(f"CAST(coalesce(sum({col}), 0) AS decimal(30,2))")
 
 
 _REVENUE = "CAST(coalesce(sum(value_items), 0) AS decimal(30,2))"
 HEADLINE_SQL = (
     f"{_REVENUE} AS total_revenue",
-    "count(DISTINCT order_id) AS total_orders",
+    "count(order_id) AS total_orders",
     "CAST(coalesce(sum(total_freight), 0) AS decimal(30,2)) AS total_freight",
-    f"coalesce(try_divide(CAST({_REVENUE} AS double), CAST(count(DISTINCT order_id) AS double)), 0D)"
+    f"coalesce(try_divide(CAST({_REVENUE} AS double), CAST(count(order_id) AS double)), 0D)"
     " AS average_ticket",
 )
 
@@ -115,14 +115,14 @@ def top_states_within(mart: DataFrame, group: str, k: int = 5) -> DataFrame:
 
 def orders_by_value_bucket(mart: DataFrame) -> DataFrame:
     """Distinct orders per value band that has orders, ranked by count ascending."""
-    counts = mart.groupBy("order_value_bucket").agg(F.count_distinct("order_id").alias("order_count"))
+    counts = mart.groupBy("order_value_bucket").agg(F.count("order_id").alias("order_count"))
     w = Window.orderBy(F.col("order_count").asc(), F.col("order_value_bucket").asc())
     return (counts.withColumn("rank", F.row_number().over(w))
                   .select("rank", "order_value_bucket", "order_count"))
 
 
 def value_buckets_by(mart: DataFrame, by: Sequence[str]) -> DataFrame:
-    return mart.groupBy(*by, "order_value_bucket").agg(F.count_distinct("order_id").alias("order_count"))
+    return mart.groupBy(*by, "order_value_bucket").agg(F.count("order_id").alias("order_count"))
 
 
 def latest_year(mart: DataFrame) -> DataFrame:
@@ -168,14 +168,8 @@ def filter_options(mart: DataFrame) -> DataFrame:
 
     Rows come sorted by option, then value (years numerically).
     """
-    def values(option: str, col: Column, sort: Column) -> DataFrame:
-        return (mart.where(col.isNotNull())
-                    .select(F.lit(option).alias("option"), col.cast("string").alias("value"),
-                            sort.alias("__sort"))
-                    .distinct())
-
-    options = (values("order_status", F.col("order_status"), F.lit(None).cast("bigint"))
-               .unionByName(values("principal_payment_type", F.col("principal_payment_type"),
-                                   F.lit(None).cast("bigint")))
-               .unionByName(values("year", F.col("year"), F.col("year").cast("bigint"))))
-    return options.orderBy("option", "__sort", "value").drop("__sort")
+    options = ", ".join(f"struct('{name}' AS option, CAST({name} AS string) AS value, {sort} AS __sort)" for name, sort in (
+        ("order_status", "CAST(NULL AS bigint)"), ("principal_payment_type", "CAST(NULL AS bigint)"),
+        ("year", "CAST(year AS bigint)")))
+    return (mart.selectExpr(f"inline(array({options}))").where("value IS NOT NULL").distinct()
+                .orderBy("option", "__sort", "value").drop("__sort"))

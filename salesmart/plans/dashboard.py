@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import reports
 
-DASHBOARD_SCHEMA = "report string, position int, label string, amount decimal(30,2), orders bigint, ratio double"
-
 _FIGURES = (
     "CAST(coalesce(sum(value_items), 0) AS decimal(30,2)) AS amount",
-    "count(DISTINCT order_id) AS orders",
+    "count(order_id) AS orders",
     "CAST(coalesce(sum(total_freight), 0) AS decimal(30,2)) AS freight",
     "CASE WHEN grouping(customer_state) = 0 THEN 'top_states'"
     " WHEN grouping(order_value_bucket) = 0 THEN 'value_bands'"

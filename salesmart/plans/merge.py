@@ -50,7 +50,7 @@ def _check_id(delivery_id: str) -> str:
 def all_raw_rows(spark: SparkSession, warehouse: Warehouse, table: str) -> DataFrame:
     """Raw rows of the first load plus every stored delivery, with declared columns."""
     schema = rawsrc.RAW_SCHEMAS[table]
-    base = rawsrc.read_parquet_table(spark, table, warehouse.raw(table), schema)
+    base = rawsrc.read_raw_table(spark, table, warehouse.raw(table))
     later = read_if_stored(spark, warehouse.deliveries(table))
     if later is None:
         return base
@@ -171,7 +171,7 @@ def load_first_delivery(spark: SparkSession, warehouse: Warehouse,
     """
     for table, df in raw_tables.items():
         overwrite(df, warehouse.raw(table))
-        stored = rawsrc.read_parquet_table(spark, table, warehouse.raw(table), rawsrc.RAW_SCHEMAS[table])
+        stored = rawsrc.read_raw_table(spark, table, warehouse.raw(table))
         overwrite(refresh.CURATORS[table](stored), warehouse.clean(CLEAN_FOR_RAW[table]))
     if set(raw_tables) == set(rawsrc.RAW_TABLES):
         write_audit(spark, warehouse)

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators import cleaning, modeling
+from salesmart.sources import csv
 from salesmart.sources import raw as rawsrc
 from salesmart.sources.storage import (CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted,
                                        read_if_stored, read_stored)
@@ -87,11 +89,19 @@ def clean_raw_tables(spark: SparkSession, raw_tables: Mapping[str, DataFrame],
     return read_stored(spark, "cleaning_audit", warehouse.audit())
 
 
+def store_rejects(spark: SparkSession, raw_tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Store every raw row that cleaning removes, with its table and reason; returns counts per table and reason."""
+    counts = []
+    for name in rawsrc.RAW_TABLES:
+        rejected = cleaning.rejected_rows(raw_tables[name], cleaning.RULES[name])
+        overwrite(rejected.withColumn("table_name", F.lit(name)), warehouse.rejects(name))
+        counts.append(cleaning.rejection_counts(read_stored(spark, name, warehouse.rejects(name)), name))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def silver_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Clean the stored raw copies; returns the cleaning audit."""
-    raw_tables = {name: rawsrc.read_parquet_table(spark, name, warehouse.raw(name), rawsrc.RAW_SCHEMAS[name])
-                  for name in rawsrc.RAW_TABLES}
-    return clean_raw_tables(spark, raw_tables, warehouse)
+    return clean_raw_tables(spark, rawsrc.read_raw_tables(spark, warehouse.raw_paths()), warehouse)
 
 
 def read_clean_tables(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -172,9 +182,24 @@ def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str] | str,
 
     Every source is opened and its columns checked before the first write.
     """
-    rawsrc.read_raw_tables(spark, sources)
-    rawsrc.require_raw_columns(spark, sources)
     ingest_raw_tables(spark, sources, warehouse)
+    return _refresh_from_raw(spark, warehouse)
+
+
+def refresh_warehouse_from_csv(spark: SparkSession, csv_paths: Mapping[str, str], warehouse: Warehouse,
+                               schemas: Mapping[str, T.StructType] | None = None,
+                               multi_line: bool = True) -> DataFrame:
+    """Full refresh from delimited text; arguments as in :func:`salesmart.sources.csv.ingest_csv_tables`.
+
+    With declared schemas the mart equals that of the same rows as Parquet.
+    Inferred types are converted on the way to the clean tables, where digits
+    that were read as numbers have lost their leading zeros.
+    """
+    csv.ingest_csv_tables(spark, csv_paths, warehouse, schemas, multi_line)
+    return _refresh_from_raw(spark, warehouse)
+
+
+def _refresh_from_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     take_in_deliveries(spark, warehouse)
     silver_refresh(spark, warehouse)
     return gold_refresh(spark, warehouse)

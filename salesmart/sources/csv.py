@@ -17,16 +17,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salesmart.sources.raw import RAW_TABLES, MissingTableError
-from salesmart.sources.storage import Warehouse, overwrite, read_stored
+from salesmart.sources.raw import RAW_TABLES, MissingTableError, require_columns
+from salesmart.sources.storage import Warehouse, overwrite_counted
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# White space around a value is data; the writer would cut it off by default.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What an empty field reads as before it turns into null. A quoted empty field stays an empty text, as it is not this.
+NO_VALUE = "\x00no value\x00"
 
 
 def read_csv_table(spark: SparkSession, table: str, path: str,
                    schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read one delimited table; a missing file raises an error naming the table."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    reader = spark.read.options(**CSV_OPTIONS, nullValue=NO_VALUE).option("multiLine", str(multi_line).lower())
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     try:
         return reader.csv(path)
@@ -39,25 +43,22 @@ def ingest_csv_tables(spark: SparkSession, csv_paths: Mapping[str, str], warehou
                       multi_line: bool = True) -> DataFrame:
     """Store each delimited raw table as Parquet under ``raw/``, replacing earlier copies.
 
-    All files are opened before the first write. Returns (table_name,
-    row_count, column_count) counted from the stored copies.
+    All files are opened and their columns checked before the first write.
+    Returns (table_name, row_count, column_count), counted while writing.
     """
     for name in RAW_TABLES:
         if name not in csv_paths:
             raise MissingTableError(name, "<not given>")
     tables = {name: read_csv_table(spark, name, csv_paths[name], (schemas or {}).get(name), multi_line)
               for name in RAW_TABLES}
-    rows = []
-    for name, df in tables.items():
-        overwrite(df, warehouse.raw(name))
-        stored = read_stored(spark, name, warehouse.raw(name))
-        rows.append((name, stored.count(), len(stored.columns)))
+    require_columns({name: df.columns for name, df in tables.items()})
+    rows = [(name, overwrite_counted(df, warehouse.raw(name)), len(df.columns)) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
+def write_csv_table(df: DataFrame, path: str, timestamps: str = "yyyy-MM-dd HH:mm:ss") -> None:
     """Write a table as delimited text in the layout :func:`read_csv_table` reads."""
     (df.write.mode("overwrite").options(**CSV_OPTIONS)
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-       .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+       .option("timestampNTZFormat", timestamps)
+       .option("timestampFormat", timestamps)
        .csv(path))

@@ -7,9 +7,10 @@ white-space variants. Readers here never change a row; cleaning is the job of
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -95,14 +96,26 @@ def read_parquet_table(spark: SparkSession, table: str, path: str,
         if schema is None:
             df.schema  # resolve now so a bad path fails here, naming the table
         return df
-    except AnalysisException as exc:
+    except (PySparkException, Py4JJavaError) as exc:
         raise MissingTableError(table, path, exc) from exc
 
 
 def read_raw_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a raw table with its declared column names and types."""
-    df = read_parquet_table(spark, table, path, RAW_SCHEMAS[table])
-    return df
+    """Read a raw table with its declared column names and types; a missing column raises an error naming it.
+
+    Columns stored under another type (text deliveries with inferred types)
+    are converted; a text that does not fit its declared type becomes null.
+    """
+    return with_declared_types(table, read_parquet_table(spark, table, path))
+
+
+def with_declared_types(table: str, df: DataFrame) -> DataFrame:
+    """The declared columns of a raw table, in order and in their declared types."""
+    found = {f.name: f.dataType for f in df.schema.fields}
+    require_columns({table: found})
+    return df.selectExpr(*[f"`{f.name}`" if found[f.name] == f.dataType
+                           else f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                           for f in RAW_SCHEMAS[table].fields])
 
 
 def read_raw_tables(spark: SparkSession, sources: Mapping[str, str] | str) -> dict[str, DataFrame]:
@@ -139,6 +152,12 @@ class SchemaMismatchError(RuntimeError):
 
 def require_raw_columns(spark: SparkSession, sources: Mapping[str, str] | str) -> None:
     """Stop before cleaning when a declared column is absent from a raw table."""
-    missing = [f"{t}.{c}" for t, c, ok, _ in schema_report(spark, sources) if not ok]
+    paths = raw_paths(sources) if isinstance(sources, str) else sources
+    require_columns({t: read_parquet_table(spark, t, paths[t]).columns for t in RAW_TABLES})
+
+
+def require_columns(found: Mapping[str, Collection[str]]) -> None:
+    """Stop when a raw table, given by its column names, lacks a declared column."""
+    missing = [f"{t}.{f.name}" for t, names in found.items() for f in RAW_SCHEMAS[t].fields if f.name not in names]
     if missing:
         raise SchemaMismatchError("raw tables lack required columns: " + ", ".join(missing))
