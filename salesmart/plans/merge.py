@@ -58,6 +58,12 @@ def all_raw_rows(spark: SparkSession, warehouse: Warehouse, table: str) -> DataF
     return base.unionByName(later.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
 
 
+def store_rejects(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Store the rejected rows of all deliveries, judged together, in place of earlier ones; returns their counts."""
+    raw_tables = {t: all_raw_rows(spark, warehouse, t) for t in rawsrc.RAW_TABLES}
+    return refresh.store_rejects(spark, raw_tables, warehouse)
+
+
 def _touched(delivery: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     cond = F.lit(True)
     for k in keys:
