@@ -187,7 +187,8 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
     Output: the raw columns plus ``reason``. Duplicate losers are found by
     joining each row to its key's survivor id (an aggregate, so a hot key is
-    combined map-side, and the join is split by adaptive skew handling)
+    combined map-side; it is staged because adaptive execution splits a hot
+    key only in a join of stored tables)
     instead of numbering every row of a key in one task. Rows get their ids
     once and are staged in the checkpoint folder, so both sides of that join
     see the same ids whatever the input is.
@@ -203,7 +204,7 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         return removed.select(*cols, "reason")
 
     ok = df.where(F.col("reason").isNull())
-    winners = survivor_ids(ok, rules.key, rules.survivor_order, "__row_id")
+    winners = stage(survivor_ids(ok, rules.key, rules.survivor_order, "__row_id"), "survivors")
     judged = ok.join(winners, list(rules.key), "inner")
     lost = F.col("__row_id") != F.col("__survivor")
     reason = F.when(lost, F.lit(DUPLICATE_KEY))
