@@ -17,7 +17,8 @@ sorted as a whole:
 3. Each document's spans are merged and cut out of its text.
 
 Equal windows of one block of documents travel once, so a passage that a third
-of all documents share costs one row for each block.
+of all documents share costs one row for each block. A document's further copies
+of a window only name the first one and take over what is found for it.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ LAST = (1 << 63) - 1  # stands for a null doc_id, which comes last
 _CODES = np.random.default_rng(20240609).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACE = np.uint64(28)  # low bits of a key: where the k-gram starts
 _HEAD = np.dtype([("doc", "<i8"), ("text", "<i8"), ("at", "<i4"), ("low", "u1"), ("high", "u1")])
+_TWIN = np.dtype([("text", "<i8"), ("at", "<i4"), ("of", "<i4")])  # of: the place of the equal window in its row
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +77,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     place = place[starts]
     new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (np.diff(starts) > 1)]))
     last = np.append(new[1:], len(starts)) - 1
-    return place[new], starts[new], starts[last], grams[place[new]]
+    # The lowest hashes crowd the lowest ranges; mixed once more, they fill all ranges alike.
+    return place[new], starts[new], starts[last], mix(grams[place[new]])
 
 
 def _count_anchors(bits: int):
@@ -118,6 +121,15 @@ def repeated_anchors(docs: DataFrame, bits: int) -> np.ndarray:
     return found.ravel()
 
 
+def _packed(data: bytes) -> bytes:
+    """Smaller than the shuffle's own compression makes it; the first 8 bytes hold the length."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(data, asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def _windows(repeated, bits: int):
     """Blocks of texts to the windows around repeated anchors, packed for each range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,20 +154,30 @@ def _windows(repeated, bits: int):
                 window[(columns < head["low"][part, None]) | (columns >= head["high"][part, None] + LENGTH)] = 0
                 sent.append(window)
             window = np.concatenate(sent) if sent else np.zeros((0, WIDTH), np.uint8)
-            # Of equal windows, the smallest document's speaks for the block; the others are repeats already.
-            print_ = (window.astype(np.uint64) * powers(WIDTH + 1)[1:]).sum(1, dtype=np.uint64) + head["low"]
+            # Of equal windows, the smallest document's first one speaks for the block. Those of larger documents
+            # are repeats already; those of the same document share its fate.
+            print_ = (window.astype(np.uint64) * powers(WIDTH + 1)[1:]).sum(1, dtype=np.uint64)
+            print_ += head["low"] + (head["high"].astype(np.uint64) << np.uint64(8))
             order = np.lexsort((head["doc"], print_, hashes))
             new = np.ones(len(order), bool)
             new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (print_[order[1:]] != print_[order[:-1]])
             leader = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
             later = head["doc"][order] > head["doc"][order[leader]]
+            same = ~new & ~later
+            twin = np.zeros(int(same.sum()), _TWIN)
+            twin["text"], twin["at"] = head["text"][order[same]], head["at"][order[same]]
+            of = np.cumsum(new)[same] - 1
             ready, order = order[later], order[new]
-            rows = [(int(hashes[ready[0]] >> np.uint64(64 - bits)), head[ready].tobytes(), None)] if len(ready) else []
+            # They need no comparison, so each block hands them to a range of its own.
+            rows = [(int(head["text"][ready[0]]) & ((1 << bits) - 1), _packed(head[ready].tobytes()), None, None)] if len(ready) else []
             cuts = np.searchsorted(hashes[order] >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-            rows += [(r, head[order[a:b]].tobytes(), window[order[a:b]].tobytes())
-                     for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            twin["of"] = of - cuts[np.searchsorted(cuts, of, side="right") - 1]
+            twins = np.searchsorted(of, cuts)
+            rows += [(r, *(_packed(x.tobytes()) for x in (head[order[a:b]], window[order[a:b]], twin[c:d])))
+                     for r, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], twins[:-1], twins[1:])) if b > a]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(
-                zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.binary(), pa.binary()))], ["place", "heads", "windows"])
+                zip(*rows) if rows else ((), (), (), ()), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                ["place", "heads", "windows", "twins"])
     return run
 
 
@@ -183,11 +205,22 @@ def repeated_starts(windows: np.ndarray, docs: np.ndarray, low: np.ndarray, high
 
 def _spans(table: pa.Table) -> pa.Table:
     """The windows of one anchor range to the spans that smaller documents hold."""
-    heads, windows = table["heads"].to_pylist(), table["windows"].to_pylist()
+    heads, windows, held = ([x and _unpacked(x) for x in table[c].to_pylist()] for c in ("heads", "windows", "twins"))
     ready = np.frombuffer(b"".join(h for h, w in zip(heads, windows) if w is None), _HEAD)
     asked = np.frombuffer(b"".join(h for h, w in zip(heads, windows) if w is not None), _HEAD)
     window = np.frombuffer(b"".join(w for w in windows if w is not None), np.uint8).reshape(-1, WIDTH)
+    twins, before = [np.zeros(0, _TWIN)], 0
+    for t, w in zip(held, windows):
+        if w is not None:
+            twins.append(np.frombuffer(t, _TWIN).copy())
+            twins[-1]["of"] += before
+            before += len(w) // WIDTH
+    twin = np.concatenate(twins)
     found = repeated_starts(window, asked["doc"], asked["low"], asked["high"])
+    copies = asked[twin["of"]]
+    copies["text"], copies["at"] = twin["text"], twin["at"]
+    own = found[twin["of"]].any(1)
+    asked, found = np.concatenate([asked, copies[own]]), np.concatenate([found, found[twin["of"][own]]])
     edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, first = np.nonzero(edge == 1)
     last = np.nonzero(edge == -1)[1] - 1
@@ -232,7 +265,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     bits = min(16, max(4, (4 * docs.rdd.getNumPartitions()).bit_length()))
     live = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, bits))
     keyed = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST)))
-    spans = (keyed.mapInArrow(_windows(live, bits), "place long, heads binary, windows binary")
+    spans = (keyed.mapInArrow(_windows(live, bits), "place long, heads binary, windows binary, twins binary")
              .groupBy("place").applyInArrow(_spans, "doc long, text_key long, start long, stop long")
              .groupBy("doc", F.col("text_key").alias("key"))
              .agg(F.collect_list(F.struct("start", "stop")).alias("s")))

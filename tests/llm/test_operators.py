@@ -43,7 +43,7 @@ def test_near_copies_form_the_components_of_all_links(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(docs).collect()} == want
 
 
-def test_repeated_strings_are_cut(docs, texts):
+def without_seen_strings(texts):
     seen, want = {}, {}
     for i, t in enumerate(texts):
         raw = (t or "").encode()
@@ -52,7 +52,19 @@ def test_repeated_strings_are_cut(docs, texts):
             if seen.setdefault(raw[p:p + 50], i) < i:
                 gone[p:p + 50] = b"\1" * 50
         want[i] = bytes(b for b, g in zip(raw, gone) if not g)
-    assert {r.doc_id: bytes(r.kept) for r in repeated_bytes.without_repeats(docs).collect()} == want
+    return want
+
+
+def test_repeated_strings_are_cut(docs, texts):
+    assert {r.doc_id: bytes(r.kept) for r in repeated_bytes.without_repeats(docs).collect()} == without_seen_strings(texts)
+
+
+def test_every_copy_of_a_string_is_cut_when_the_first_holder_is_in_another_block(spark, texts):
+    passage, other, third = texts[0][:300], texts[1], texts[2]
+    rows = [f"{other} {passage}", f"{passage} {third[:90]} {passage} {third[90:200]} {passage}", f"{third[:150]}{passage}{passage}"]
+    parts = [spark.createDataFrame([(i, t)], "doc_id long, text string").coalesce(1) for i, t in enumerate(rows)]
+    docs = parts[0].union(parts[1]).union(parts[2])  # a partition has blocks of its own
+    assert {r.doc_id: bytes(r.kept) for r in repeated_bytes.without_repeats(docs).collect()} == without_seen_strings(rows)
 
 
 def test_later_lines_that_match_are_removed(docs, texts):
