@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,12 @@ PEAK = 80  # characters that a stretch reaches in one window, unless the page ha
 _RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
                   r"|<[!?][^>]*>", re.I | re.S)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
-# Elements that never hold article text, and the words in class names, ids and roles that say the same.
-_FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+# Elements that never hold article text, and the class names, ids and roles that say the same.
+_FURNITURE = {"nav", "footer", "aside", "button", "select", "dialog", "menu"}
 _FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav",
@@ -38,6 +39,11 @@ _FURNITURE_WORDS = {
     "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+# These may stand beside them in one name (site-footer, comment-list); any other word gives it another sense (no-ads).
+_NEUTRAL_WORDS = {
+    "area", "bar", "block", "box", "button", "buttons", "container", "form", "item", "items", "link", "links", "list",
+    "post", "posts", "section", "site", "wrap", "wrapper",
+}
 _BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html",
@@ -49,12 +55,15 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 def _is_furniture(name: str, attributes: str, inside: bool) -> bool:
     if name in _FURNITURE or (name == "header" and not inside):
         return True
-    if name in ("html", "body", "main") or not attributes:
+    return name not in ("html", "body", "main") and bool(attributes and _HIDDEN.search(attributes))
+
+
+def _is_named_furniture(name: str, attributes: str) -> bool:
+    """Whether a form, or an element with such a class name, id or role, is furniture unless it holds the article."""
+    if name in ("html", "body", "main", "article"):
         return False
-    if _HIDDEN.search(attributes):
-        return True
-    return any(w in _FURNITURE_WORDS for m in _NAMES.finditer(attributes)
-               for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower()))
+    names = (set(_WORD.findall(x)) for m in _NAMES.finditer(attributes) for x in (m[1] or m[2] or m[3] or "").lower().split())
+    return name == "form" or any(x & _FURNITURE_WORDS and x <= _FURNITURE_WORDS | _NEUTRAL_WORDS for x in names)
 
 
 def _end_of(tags: list[re.Match], at: int) -> int:
@@ -68,10 +77,53 @@ def _end_of(tags: list[re.Match], at: int) -> int:
     return next((i - 1 for i in range(at + 1, len(tags)) if tags[i][2].lower() in _BLOCKS), len(tags) - 1)
 
 
+def _furniture(page: str, tags: list[re.Match]) -> dict[int, int]:
+    """The tags that open page furniture, each with the tag that closes it.
+
+    Named furniture is none if it holds the main element, the page's only
+    article element or, when no article lies outside it, more text than is
+    left elsewhere.
+    """
+    before = [0, *accumulate(len(page[a.end():b.start()].strip()) for a, b in zip(tags, tags[1:]))]
+    opened = {x: [i for i, t in enumerate(tags) if not t[1] and t[2].lower() == x] for x in ("main", "article")}
+    holds = opened["main"] + (opened["article"] if len(opened["article"]) == 1 else [])
+    found, named, marked, left = {}, [], [], before[-1]
+    part = (0, len(tags), 0)
+    while part:
+        i, stop, inside = part
+        while i < stop:
+            name, attributes = tags[i][2].lower(), tags[i][3]
+            if tags[i][1]:
+                inside = max(0, inside - (name in opened))
+            elif name not in _VOID:
+                sure = _is_furniture(name, attributes, inside > 0)
+                if sure or _is_named_furniture(name, attributes):
+                    found[i] = end = _end_of(tags, i)
+                    left -= before[end] - before[i]
+                    if not sure:
+                        named.append((before[end] - before[i], i, end, inside))
+                    i = end
+                elif name in opened:
+                    inside += 1
+                    marked.append((i, _end_of(tags, i)))
+            i += 1
+        part = None
+        for size, i, end, inside in sorted(named, reverse=True):
+            if any(i < x < end for x in holds) or (
+                    size > max(left, PEAK) and not any((b < i or a > end) and before[b] > before[a] for a, b in marked)):
+                named.remove((size, i, end, inside))
+                del found[i]
+                left += size
+                part = (i + 1, end, inside)
+                break
+    return found
+
+
 def page_lines(page: str) -> tuple[list[str], np.ndarray]:
     """The text of every block of a page, and how much each weighs in the distribution."""
     page = _RAW.sub(" ", page)
     tags = list(_TAG.finditer(page))
+    furniture = _furniture(page, tags) if tags else {}
     lines, links, article = [], [], []
     text, linked, in_link, inside = [], 0, False, 0
 
@@ -91,9 +143,9 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
         text.append(part)
         linked += len(part.strip()) * in_link
         at = tag.end()
-        if not ends and name not in _VOID and _is_furniture(name, tag[3], inside > 0):
+        if i in furniture:
             close()
-            i = _end_of(tags, i)
+            i = furniture[i]
             at = tags[i].end()
         elif name in _BLOCKS:
             close()

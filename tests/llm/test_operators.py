@@ -119,3 +119,13 @@ def test_article_text_without_page_furniture():
             "<p>Second.</article><div class='comments'><p>Nice!</p></div><footer>About</footer>")
     assert html_text.main_text(page) == "A & B\nFirst part.\nSecond."
     assert html_text.main_text(None) == html_text.main_text("<script>x</script>") == ""
+
+
+def test_class_names_do_not_cost_an_article_its_text():
+    text, end = "A sentence of the article. " * 5, "<div class='site-footer'>About</div><div id='comments'><p>Nice!</p></div>"
+    for page in ("<article class='post comments-open'><p>{}</p></article>", "<div class='content has-sidebar'><p>{}</p></div>",
+                 "<article><div class='no-ads'>{}</div></article>", "<div class='widget'><article><p>{}</p></article></div>",
+                 "<form id='page'><div class='sidebar'><p>{}</p></div></form>", "<article class='comments'>{}</article>"):
+        assert html_text.main_text(f"<body>{page.format(text)}{end}</body>") == text.strip(), page
+    teasers = "<div class='related'><article>Other one</article><article>Other two</article></div>"
+    assert html_text.main_text(f"<div>{text}</div>{teasers}") == text.strip()
