@@ -4,8 +4,9 @@ Markup is stripped so that every block of a page is one line. The lengths of
 the lines are summed over a sliding window; where that curve leaves zero (a
 surge) and comes back to it (a dive) a stretch of text begins and ends, and
 stretches with a high enough peak are kept whole. Lines that are no article
-text weigh nothing: page furniture by element or by class name, lines made of
-links, and, on a page that marks its article, everything outside it.
+text weigh nothing: page furniture by element or by class name, and lines made
+of links. A page that marks its article needs no curve: all text inside the
+marks is kept, and nothing outside them.
 """
 
 from __future__ import annotations
@@ -119,8 +120,8 @@ def _furniture(page: str, tags: list[re.Match]) -> dict[int, int]:
     return found
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray]:
-    """The text of every block of a page, and how much each weighs in the distribution."""
+def page_lines(page: str) -> tuple[list[str], np.ndarray, bool]:
+    """The text of every block of a page, how much each weighs, and whether the page marks its article."""
     page = _RAW.sub(" ", page)
     tags = list(_TAG.finditer(page))
     furniture = _furniture(page, tags) if tags else {}
@@ -150,9 +151,6 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
         elif name in _BLOCKS:
             close()
             if name in ("article", "main"):
-                lines.extend([""] * WINDOW)
-                links.extend([0] * WINDOW)
-                article.extend([False] * WINDOW)
                 inside = max(0, inside + (-1 if ends else 1))
         elif name == "a":
             in_link = not ends
@@ -164,17 +162,17 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
     weights = np.array([len(x) for x in lines], np.int64)
     own = np.array(article, bool)
     if (weights * own).any():
-        return lines, weights * own
-    return lines, np.where(2 * np.array(links) > weights, 0, weights)
+        return lines, weights * own, True
+    return lines, np.where(2 * np.array(links) > weights, 0, weights), False
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page, its blocks joined by line feeds; empty if there is none."""
     if not page:
         return ""
-    lines, weights = page_lines(page)
-    if not weights.any():
-        return ""
+    lines, weights, marked = page_lines(page)
+    if marked or not weights.any():
+        return "\n".join(line for line, weight in zip(lines, weights) if weight)
     curve = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # from each line on
     least = min(PEAK, int(curve.max()))
     flat = np.flatnonzero(np.diff(np.concatenate([[0], curve > 0, [0]])))

@@ -129,3 +129,9 @@ def test_class_names_do_not_cost_an_article_its_text():
         assert html_text.main_text(f"<body>{page.format(text)}{end}</body>") == text.strip(), page
     teasers = "<div class='related'><article>Other one</article><article>Other two</article></div>"
     assert html_text.main_text(f"<div>{text}</div>{teasers}") == text.strip()
+
+
+def test_short_parts_of_a_marked_article_are_kept():
+    text = "A sentence of the article. " * 5
+    page = f"<p>Outside</p><main><h1>Short title</h1><article>{text}</article><p>Short end.</p></main><article>Brief.</article>"
+    assert html_text.main_text(page) == f"Short title\n{text.strip()}\nShort end.\nBrief."
