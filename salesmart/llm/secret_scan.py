@@ -39,7 +39,14 @@ ASSIGNMENT = SecretRule("assign", r"""((?i:password|passwd|secret|token|api_?key
 ACCESS_KEY = SecretRule("access", r"AKIA[A-Z0-9]+", 20)
 HEX_KEY = SecretRule("hex", r"[0-9a-f]{24,}")
 PROVIDER_TOKEN = SecretRule("provider", r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,})")
-PRIVATE_KEY = SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----")
+# The whole key: up to its END line or, where that is missing, all base64 lines that follow. The marks that quoting,
+# escaping or a diff puts between the lines belong to it. Possessive steps keep long keys off the matcher's stack.
+_BREAK = r"""[\s\\"'`>#*|,-]*+"""
+PRIVATE_KEY = SecretRule("private_key", (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{24,}}+=*+)*+"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]++=*+(?=[\x20\t]*+(?:[\r\n\\\"'`<]|\z)))?+)"))
 BASE_RULES = (ASSIGNMENT, ACCESS_KEY, HEX_KEY)
 RULES = (*BASE_RULES, PROVIDER_TOKEN, PRIVATE_KEY)
 

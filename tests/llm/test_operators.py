@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import string
 
 import tiktoken
 
@@ -114,6 +116,20 @@ def test_secrets_are_scanned_once_and_redacted(spark):
         1: "é [secret] [secret]", 2: "é [secret] [secret]", 3: None}
 
 
+def test_private_keys_are_redacted_with_their_body(spark):
+    # Invented keys: random letters in the shape of a PEM file.
+    rng = random.Random(3)
+    lines = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(400)] + ["Qx7/fA=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    sealed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    keys = ["\n".join([begin, *lines, end]), "\\n".join([begin, *lines, end]), "\n".join([begin, sealed, *lines, end]),
+            "\n".join([begin, *lines]), "\r\n".join([begin, sealed, *lines]), "\n".join([begin, *lines[:3], lines[3][:9]])]
+    rows = spark.createDataFrame([(i, f"Before\n{k}\nText after it - all of it - stays.") for i, k in enumerate(keys)],
+                                 "doc_id long, text string")
+    clean = secret_scan.redact_secrets(rows, secret_scan.scan_new(rows))
+    assert {r.text for r in clean.collect()} == {"Before\n[secret]\nText after it - all of it - stays."}
+
+
 def test_article_text_without_page_furniture():
     page = ("<html><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy now</div><article><h1>A &amp; B</h1><p>First\n part."
             "<p>Second.</article><div class='comments'><p>Nice!</p></div><footer>About</footer>")
