@@ -20,8 +20,13 @@ from salesmart.operators.keys import stage
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without any letters go."""
+    """Documents in a language that the labelled ones teach; those without any letters go.
+
+    Where no document is labelled, there is no language to judge by, and every text with a letter stays.
+    """
     model = fit_languages(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

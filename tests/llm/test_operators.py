@@ -9,6 +9,7 @@ import string
 
 import tiktoken
 
+import corpus_pipeline
 from salesmart.llm import (
     bpe,
     exact_dedup,
@@ -116,6 +117,12 @@ def test_secrets_are_scanned_once_and_redacted(spark):
         1: "é [secret] [secret]", 2: "é [secret] [secret]", 3: None}
 
 
+def test_documents_without_labels_stay(spark):
+    rows = spark.createDataFrame([(1, "Some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.with_known_language(spark, rows, "").collect()} == {1, 2}
+
+
 def test_private_keys_are_redacted_with_their_body(spark):
     # Invented keys: random letters in the shape of a PEM file.
     rng = random.Random(3)
