@@ -14,11 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import cleaning, modeling, reports
+from salesmart.operators import cleaning, insights, modeling, reports
 from salesmart.operators.audit import duplicate_key_profile, join_losses
 from salesmart.operators.keys import checkpoint_dir, with_dense_position
 from salesmart.plans import refresh
-from salesmart.plans.dashboard import dashboard
+from salesmart.plans.dashboard import dashboard, published_figures
 from salesmart.sources import raw as rawsrc
 from salesmart.sources.storage import Warehouse, overwrite, read_stored
 
@@ -335,6 +335,32 @@ def dashboard_reports(spark: SparkSession, source_dir: str, statuses=(), payment
     return dashboard(report_mart_with_calendar(spark, source_dir), statuses, payment_types, year)
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many persons buy again in the months after their first purchase."""
+    return insights.customer_retention(report_mart(spark, source_dir))
+
+
+def delivery_times_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from purchase to delivery and late orders per customer state."""
+    return insights.delivery_times_by_state(report_mart(spark, source_dir))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each seller sold in the mart's orders, and how often goods reached the carrier late."""
+    return insights.seller_scorecard(curated_items(spark, source_dir), report_mart(spark, source_dir))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each order cost against what was paid for it."""
+    return insights.payment_reconciliation(item_totals(spark, source_dir), payment_totals(spark, source_dir),
+                                           curated_orders(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in one order, and how much more often than chance would have it."""
+    return insights.products_bought_together(curated_items(spark, source_dir), report_mart(spark, source_dir))
+
+
 # ---------------------------------------------------------------- stored layers
 
 def raw_schema_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,3 +405,10 @@ def published_mart_for_year(spark: SparkSession, source_dir: str, year: int = 20
     wh = new_warehouse(spark, "published")
     refresh.publish_mart(spark, sales_mart(spark, source_dir), wh.published_mart())
     return refresh.read_published_mart(spark, wh.published_mart(), year)
+
+
+def published_mart_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the mart, then compute every dashboard figure from it as it is stored."""
+    wh = new_warehouse(spark, "published")
+    refresh.publish_mart(spark, sales_mart(spark, source_dir), wh.published_mart())
+    return published_figures(spark, wh)

@@ -17,7 +17,9 @@ partition count, not by the data.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,34 @@ _PARTITION_SHIFT = 33  # monotonically_increasing_id(): partition index << 33 |
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
+# Folders staged within temporary_copies() by the running job, if it asked for that.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
 class CheckpointDirMissing(RuntimeError):
     pass
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete, at its end, every folder that the block staged.
+
+    For jobs that have stored all their results by then. A block that fails
+    deletes nothing, as a restart may finish from its staged rows.
+    """
+    if _copies.get() is not None:  # the outer job deletes them
+        yield
+        return
+    token = _copies.set([])
+    try:
+        yield
+        for folder in _copies.get():
+            where = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+    finally:
+        _copies.reset(token)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` for this session.
 
@@ -55,6 +81,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def stage_folder(df: DataFrame, label: str) -> str:
     """Write ``df`` as Parquet into a new folder of the checkpoint folder and return that folder."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex}"
+    if _copies.get() is not None:
+        _copies.get().append(path)
     df.write.parquet(path)
     return path
 

@@ -423,3 +423,76 @@ tagged(table_name, reason) AS (
   UNION ALL SELECT 'shop_customers', 'duplicate_key' FROM customers_ranked WHERE rn > 1)
 SELECT table_name, reason, count(*) AS rejected_rows FROM tagged GROUP BY table_name, reason
 """
+
+PUBLISHED_FIGURES_SQL = f"""
+SELECT 'kpis' AS report, CAST(position AS INTEGER) AS position, label, CAST(value AS DOUBLE) AS value FROM (
+  SELECT unnest([1, 2, 3, 4]) AS position, unnest(['total_revenue', 'total_orders', 'total_freight', 'average_ticket']) AS label,
+         unnest([CAST(total_revenue AS DOUBLE), CAST(total_orders AS DOUBLE), CAST(total_freight AS DOUBLE), average_ticket]) AS value
+  FROM ({SALES_KPIS_SQL}))
+UNION ALL SELECT 'top_states', rank, customer_state, CAST(value_items AS DOUBLE) FROM ({TOP_STATES_SQL})
+UNION ALL SELECT 'value_buckets', rank, order_value_bucket, CAST(order_count AS DOUBLE) FROM ({ORDERS_BY_VALUE_BUCKET_SQL})
+UNION ALL SELECT 'monthly_revenue', CAST(month AS INTEGER), month_name, CAST(value_items AS DOUBLE) FROM ({MONTHLY_REVENUE_SQL})
+"""
+
+CUSTOMER_RETENTION_SQL = _over_steps("""
+SELECT c.cohort_month, CAST(c.months_since AS INTEGER) AS months_since, c.persons,
+       c.persons / s.persons AS retention, c.value_items
+FROM (SELECT cohort_month, months_since, count(DISTINCT customer_unique_id) AS persons,
+             CAST(coalesce(sum(value_items), 0) AS DECIMAL(30,2)) AS value_items
+      FROM (SELECT m.customer_unique_id, f.cohort_month, m.value_items,
+                   12 * (year(m.order_purchase_date) - year(f.cohort_month))
+                   + month(m.order_purchase_date) - month(f.cohort_month) AS months_since
+            FROM sales_mart m
+            JOIN (SELECT customer_unique_id, CAST(date_trunc('month', min(order_purchase_date)) AS DATE) AS cohort_month
+                  FROM sales_mart WHERE order_purchase_date IS NOT NULL GROUP BY customer_unique_id) f
+              ON f.customer_unique_id = m.customer_unique_id
+            WHERE m.order_purchase_date IS NOT NULL)
+      GROUP BY cohort_month, months_since) c
+JOIN (SELECT cohort_month, count(*) AS persons
+      FROM (SELECT customer_unique_id, CAST(date_trunc('month', min(order_purchase_date)) AS DATE) AS cohort_month
+            FROM sales_mart WHERE order_purchase_date IS NOT NULL GROUP BY customer_unique_id)
+      GROUP BY cohort_month) s ON s.cohort_month = c.cohort_month
+""")
+
+DELIVERY_TIMES_BY_STATE_SQL = _over_steps("""
+SELECT customer_state, count(*) AS order_count,
+       avg(order_delivered_customer_date - order_purchase_date) AS average_days,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) / count(*) AS late_share
+FROM sales_mart
+WHERE customer_state IS NOT NULL AND order_purchase_date IS NOT NULL
+  AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
+GROUP BY customer_state
+""")
+
+SELLER_SCORECARD_SQL = _over_steps("""
+SELECT i.seller_id, count(DISTINCT i.order_id) AS order_count, count(*) AS line_count,
+       CAST(coalesce(sum(i.price), 0) AS DECIMAL(20,2)) AS value_items,
+       CAST(coalesce(sum(i.freight_value), 0) AS DECIMAL(20,2)) AS total_freight,
+       count(*) FILTER (WHERE m.order_delivered_carrier_date > i.shipping_limit_date) AS late_lines
+FROM curated_items i JOIN sales_mart m ON m.order_id = i.order_id GROUP BY i.seller_id
+""")
+
+PAYMENT_RECONCILIATION_SQL = _over_steps("""
+SELECT order_id, delivered, amount_due, amount_paid, CAST(amount_paid - amount_due AS DECIMAL(20,2)) AS difference,
+       CASE WHEN no_items THEN 'no_items' WHEN no_payment THEN 'unpaid' WHEN amount_paid - amount_due IS NULL THEN 'unknown'
+            WHEN amount_paid < amount_due THEN 'underpaid' WHEN amount_paid > amount_due THEN 'overpaid' ELSE 'settled' END AS outcome
+FROM (SELECT coalesce(i.order_id, p.order_id) AS order_id, i.order_id IS NULL AS no_items, p.order_id IS NULL AS no_payment,
+             coalesce(i.order_id, p.order_id) IN (SELECT order_id FROM curated_orders) AS delivered,
+             CAST(CASE WHEN i.order_id IS NULL THEN 0 ELSE i.value_items + coalesce(i.total_freight, 0) END AS DECIMAL(20,2)) AS amount_due,
+             CAST(CASE WHEN p.order_id IS NULL THEN 0 ELSE p.total_payment END AS DECIMAL(20,2)) AS amount_paid
+      FROM item_totals i FULL JOIN payment_totals p ON p.order_id = i.order_id)
+""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _over_steps("""
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM curated_items
+           WHERE product_id IS NOT NULL AND order_id IN (SELECT order_id FROM sales_mart)) / (a.orders * b.orders) AS lift
+FROM (SELECT x.product_id AS product_a, y.product_id AS product_b, count(DISTINCT x.order_id) AS orders_together
+      FROM curated_items x JOIN curated_items y ON x.order_id = y.order_id AND x.product_id < y.product_id
+      WHERE x.order_id IN (SELECT order_id FROM sales_mart) GROUP BY x.product_id, y.product_id)
+JOIN (SELECT product_id, count(DISTINCT order_id) AS orders FROM curated_items
+      WHERE order_id IN (SELECT order_id FROM sales_mart) GROUP BY product_id) a ON a.product_id = product_a
+JOIN (SELECT product_id, count(DISTINCT order_id) AS orders FROM curated_items
+      WHERE order_id IN (SELECT order_id FROM sales_mart) GROUP BY product_id) b ON b.product_id = product_b
+""")

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import reports
+from salesmart.operators import modeling, reports
+from salesmart.plans import refresh
+from salesmart.sources.storage import Warehouse
 
 _FIGURES = (
     "CAST(coalesce(sum(value_items), 0) AS decimal(30,2)) AS amount",
@@ -88,3 +90,15 @@ def dashboard(mart: DataFrame, statuses: Sequence[str] = (), payment_types: Sequ
                             " OR report IN ('kpis', 'value_bands')"
                             " OR (report = 'monthly_revenue' AND year = __year)"))
     return ranked.selectExpr("report", _ROWS)
+
+
+def published_figures(spark: SparkSession, warehouse: Warehouse, statuses: Sequence[str] = (),
+                      payment_types: Sequence[str] = (), year: int | None = None) -> DataFrame:
+    """The figures of :func:`dashboard` from the published mart: report, position, label, value.
+
+    Nothing is built again, so a report costs one pass over the columns it needs of the stored mart.
+    """
+    mart = modeling.with_calendar(refresh.read_published_mart(spark, warehouse.published_mart()))
+    return dashboard(mart, statuses, payment_types, year).selectExpr(
+        "if(report = 'value_bands', 'value_buckets', report) AS report", "position", "label",
+        "coalesce(CAST(amount AS DOUBLE), CAST(orders AS DOUBLE), ratio) AS value")

@@ -2,33 +2,39 @@
 
 The result always equals a full refresh over every delivery so far:
 
-* each delivery is stored under ``deliveries/<table>/delivery=<id>``;
-  storing the same id again replaces it, so merging a delivery twice is a
-  no-op;
-* only keys the delivery touches are cleaned again, from *all* raw rows of
-  those keys (first load plus every delivery), so the survivor, the status
-  rule and the absence of payment dedup behave exactly as in batch
+* each delivery is stored under ``deliveries/<table>/delivery=<id>`` and known
+  by its rows. The same rows under the same id are a no-op, also when a full
+  load has taken them in since. Other rows under that id correct the delivery:
+  its earlier rows leave every stored table;
+* only keys the delivery touches, or touched before, are cleaned again, from
+  *all* raw rows of those keys (full load plus every delivery), so the survivor,
+  the status rule and the absence of payment dedup behave exactly as in batch
   cleaning; other keys keep their stored rows;
 * dense surrogate keys depend on every id, so both dimensions are
   renumbered over the merged tables, as a full refresh would;
 * in the published mart, only touched orders (and orders of touched
   customers) are recomputed from the facts; every other row keeps its
   values and takes its new surrogate keys from the renumbered dimensions.
+
+A merge that was stopped is finished by merging the delivery again.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import modeling
+from salesmart.operators import cleaning, modeling
+from salesmart.operators.keys import stage_folder, temporary_copies
 from salesmart.plans import refresh
+from salesmart.sources import loads
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import (CLEAN_FOR_RAW, Warehouse, overwrite, read_if_stored,
-                                       read_stored, replace_keys, replace_table)
+from salesmart.sources.storage import (CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted, read_if_stored,
+                                       read_published, read_stored, replace_keys, replace_table)
 
 # Key a delivery touches in each raw table; payments are re-cleaned per order.
 TOUCH_KEYS = {
@@ -41,54 +47,62 @@ MODEL_FOR_CLEAN = {"customers": "customer_dimension", "orders": "order_dimension
                    "items": "item_fact", "payments": "payment_fact"}
 
 
+class ContainedDelivery(RuntimeError):
+    """A delivery changed after a full load took its rows in."""
+
+
 def _check_id(delivery_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery_id):
         raise ValueError(f"delivery id {delivery_id!r} must be letters, digits, '_', '.' or '-'")
     return delivery_id
 
 
-def all_raw_rows(spark: SparkSession, warehouse: Warehouse, table: str) -> DataFrame:
-    """Raw rows of the first load plus every stored delivery, with declared columns."""
-    schema = rawsrc.RAW_SCHEMAS[table]
-    base = rawsrc.read_raw_table(spark, table, warehouse.raw(table))
-    later = read_if_stored(spark, warehouse.deliveries(table))
-    if later is None:
-        return base
-    later = later.where(~F.col("delivery").cast("string").isin(refresh.taken_in(spark, warehouse, table)))
-    return base.unionByName(later.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+def store_rejects(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Store the rejected rows of all deliveries, judged together, in place of earlier ones; returns their counts.
+
+    From then on merges and refreshes keep them up to date.
+    """
+    with temporary_copies(spark):
+        return refresh.store_rejects(spark, loads.all_raw_tables(spark, warehouse), warehouse)
 
 
-def store_rejects(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Store the rejected rows of all deliveries, judged together, in place of earlier ones; returns their counts."""
-    raw_tables = {t: all_raw_rows(spark, warehouse, t) for t in rawsrc.RAW_TABLES}
-    return refresh.store_rejects(spark, raw_tables, warehouse)
+def _keyed(keys: tuple[str, ...]) -> F.Column:
+    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def _touched(delivery: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return delivery.where(cond).select(*keys).distinct()
+def _touched(delivery: DataFrame, table: str) -> DataFrame:
+    keys = TOUCH_KEYS[table]
+    return delivery.where(_keyed(keys)).select(*keys)
 
 
 def _reclean(spark: SparkSession, warehouse: Warehouse, table: str, touched: DataFrame) -> None:
     keys = list(TOUCH_KEYS[table])
-    rows = all_raw_rows(spark, warehouse, table).join(touched, keys, "left_semi")
-    cleaned = refresh.CURATORS[table](rows)
-    clean_name = CLEAN_FOR_RAW[table]
-    replace_keys(spark, warehouse.clean(clean_name), keys, touched, cleaned)
+    rows = loads.all_raw_rows(spark, warehouse, table).join(touched, keys, "left_semi")
+    replace_keys(spark, warehouse.clean(CLEAN_FOR_RAW[table]), keys, touched, refresh.CURATORS[table](rows))
+
+
+def _reject_again(spark: SparkSession, warehouse: Warehouse, table: str, touched: DataFrame) -> None:
+    """Judge the touched keys' rows again, and those without a key, which no delivery can be told by."""
+    stored = read_if_stored(spark, warehouse.rejects(table))
+    if stored is None:
+        return
+    keys = TOUCH_KEYS[table]
+    rows = loads.all_raw_rows(spark, warehouse, table)
+    again = rows.join(touched, list(keys), "left_semi").unionByName(rows.where(~_keyed(keys)))
+    fresh = cleaning.rejected_rows(again, cleaning.RULES[table]).withColumn("table_name", F.lit(table))
+    kept = stored.where(_keyed(keys)).join(touched, list(keys), "left_anti")
+    replace_table(kept.select(*stored.columns).unionByName(fresh), warehouse.rejects(table))
 
 
 def write_audit(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Cleaning audit over all deliveries: raw rows so far versus stored clean rows."""
-    audit = []
-    for name in rawsrc.RAW_TABLES:
-        before = all_raw_rows(spark, warehouse, name).count()
-        clean_name = CLEAN_FOR_RAW[name]
-        after = read_stored(spark, clean_name, warehouse.clean(clean_name)).count()
-        audit.append((name, before, after, before - after))
-    overwrite(spark.createDataFrame(audit, refresh.AUDIT_SCHEMA).coalesce(1), warehouse.audit())
-    return read_stored(spark, "cleaning_audit", warehouse.audit())
+    """Cleaning audit over all deliveries: raw rows so far, as recorded, versus stored clean rows."""
+    record = loads.read_record(spark, warehouse)
+
+    def count(table: str) -> tuple[str, int, int]:
+        clean = read_stored(spark, table, warehouse.clean(CLEAN_FOR_RAW[table]))
+        return table, loads.raw_row_count(record, table), clean.count()
+
+    return refresh.store_audit(spark, warehouse, refresh.run_together([lambda t=t: count(t) for t in rawsrc.RAW_TABLES]))
 
 
 def rebuild_model_tables(spark: SparkSession, warehouse: Warehouse,
@@ -99,23 +113,26 @@ def rebuild_model_tables(spark: SparkSession, warehouse: Warehouse,
     ``touched`` keys only has those keys replaced, otherwise it is copied.
     """
     touched = touched or {}
-    for clean_name in clean_tables:
-        clean = read_stored(spark, clean_name, warehouse.clean(clean_name))
-        target = warehouse.model(MODEL_FOR_CLEAN[clean_name])
-        if clean_name == "customers":
+
+    def rebuild(name: str) -> None:
+        clean = read_stored(spark, name, warehouse.clean(name))
+        target = warehouse.model(MODEL_FOR_CLEAN[name])
+        if name == "customers":
             overwrite(modeling.customer_dimension(clean), target)
-        elif clean_name == "orders":
+        elif name == "orders":
             overwrite(modeling.order_dimension(clean), target)
-        elif clean_name in touched and read_if_stored(spark, target) is not None:
-            keys = list(touched[clean_name].columns)
-            replace_keys(spark, target, keys, touched[clean_name],
-                         clean.join(touched[clean_name], keys, "left_semi"))
+        elif name in touched and read_if_stored(spark, target) is not None:
+            keys = list(touched[name].columns)
+            replace_keys(spark, target, keys, touched[name], clean.join(touched[name], keys, "left_semi"))
         else:
             overwrite(clean, target)
 
+    refresh.run_together([lambda n=name: rebuild(n) for name in clean_tables])
+
 
-def _update_mart(spark: SparkSession, warehouse: Warehouse, touched_orders: DataFrame,
-                 touched_customers: DataFrame | None) -> DataFrame:
+def update_mart(spark: SparkSession, warehouse: Warehouse, touched_orders: DataFrame,
+                touched_customers: DataFrame | None = None, keep_previous: bool = True) -> None:
+    """Recompute the given orders, and those of the given customers, in the published mart."""
     model = {t: read_stored(spark, t, warehouse.model(t)) for t in MODEL_FOR_CLEAN.values()}
     orders, customers = model["order_dimension"], model["customer_dimension"]
     if touched_customers is not None:
@@ -123,7 +140,7 @@ def _update_mart(spark: SparkSession, warehouse: Warehouse, touched_orders: Data
         touched_orders = touched_orders.unionByName(of_customers)
     touched_orders = touched_orders.distinct()
 
-    old = read_stored(spark, "sales_mart", warehouse.published_mart()).select(*modeling.MART_COLUMNS)
+    old = read_published(spark, warehouse.published_mart()).select(*modeling.MART_COLUMNS)
     kept = (old.join(touched_orders, "order_id", "left_anti").drop("order_key", "customer_key")
                .join(orders.select("order_id", "order_key"), "order_id")
                .join(customers.select("customer_id", "customer_key"), "customer_id")
@@ -132,41 +149,73 @@ def _update_mart(spark: SparkSession, warehouse: Warehouse, touched_orders: Data
         orders.join(touched_orders, "order_id", "left_semi"), customers,
         modeling.item_totals(model["item_fact"].join(touched_orders, "order_id", "left_semi")),
         modeling.payment_totals(model["payment_fact"].join(touched_orders, "order_id", "left_semi")))
-    replace_table(modeling.with_year(kept.unionByName(fresh)), warehouse.published_mart(), "year")
-    return refresh.read_published_mart(spark, warehouse.published_mart())
+    refresh.publish_mart(spark, kept.unionByName(fresh), warehouse.published_mart(), keep_previous)
+
+
+def _take_delivery(spark: SparkSession, warehouse: Warehouse, record: dict, table: str, df: DataFrame,
+                   delivery_id: str) -> dict | None:
+    """Enter arriving rows in the record; returns what to merge, or None for a delivery that is merged already."""
+    folder, rows, checksum = loads.stage_delivery(df, table)
+    known = record["deliveries"].setdefault(table, {}).get(delivery_id)
+    corrects, keys = False, [_touched(spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(folder), table)]
+    if known and known["state"] != loads.DROPPED:
+        same = known["checksum"] == checksum
+        if same and (known["done"] or known["state"] == loads.CONTAINED):
+            return None
+        if known["state"] == loads.CONTAINED:
+            raise ContainedDelivery(f"delivery {delivery_id!r} of {table} is part of the last full load; "
+                                    "correct the source and run a full refresh")
+        earlier = read_if_stored(spark, warehouse.delivery(table, delivery_id))
+        if earlier is not None:
+            corrects = True
+            keys.append(_touched(earlier, table))
+        if known["keys"]:
+            keys.append(spark.read.parquet(known["keys"]))
+    touched = stage_folder(reduce(DataFrame.unionByName, keys).distinct(), "touched")
+    # The keys stay on record until every layer is up to date, should the merge be stopped.
+    record["deliveries"][table][delivery_id] = {
+        "state": loads.ADDED, "rows": rows, "checksum": checksum, "done": False, "keys": touched}
+    return {"rows": folder, "touched": touched, "corrects": corrects}
 
 
 def merge_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[str, DataFrame],
                    delivery_id: str) -> None:
     """Merge raw rows of some or all of the four tables into ``warehouse``.
 
-    Updates the clean layer, the audit, the model tables and, when one has
-    been published, the mart.
+    Updates the clean layer, the audit, the model tables and, when they are
+    stored, the rejected rows and the published mart. An id that was merged
+    before with other rows is replaced in all of them.
     """
     delivery_id = _check_id(delivery_id)
-    for table, df in delivery.items():
-        schema = rawsrc.RAW_SCHEMAS[table]
-        overwrite(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
-                  warehouse.delivery(table, delivery_id))
-        refresh.set_taken_in(spark, warehouse, table,
-                             [d for d in refresh.taken_in(spark, warehouse, table) if d != delivery_id])
-    touched = {}
-    for table in delivery:
-        stored = read_stored(spark, table, warehouse.delivery(table, delivery_id))
-        touched[table] = _touched(stored, TOUCH_KEYS[table]).checkpoint(eager=True)
-        _reclean(spark, warehouse, table, touched[table])
-    if all(read_if_stored(spark, warehouse.clean(CLEAN_FOR_RAW[t])) is not None for t in rawsrc.RAW_TABLES):
-        write_audit(spark, warehouse)
-    rebuild_model_tables(spark, warehouse, {CLEAN_FOR_RAW[t]: touched[t] for t in delivery},
-                         [CLEAN_FOR_RAW[t] for t in delivery])
-    if read_if_stored(spark, warehouse.published_mart()) is None:
-        return
-    order_parts = [touched[t].select("order_id") for t in (rawsrc.ORDERS, rawsrc.ITEMS, rawsrc.PAYMENTS)
-                   if t in touched]
-    touched_orders = order_parts[0] if order_parts else spark.createDataFrame([], "order_id string")
-    for part in order_parts[1:]:
-        touched_orders = touched_orders.unionByName(part)
-    _update_mart(spark, warehouse, touched_orders, touched.get(rawsrc.CUSTOMERS))
+    with temporary_copies(spark):
+        record = loads.read_record(spark, warehouse)
+        found = refresh.run_together([lambda t=table, d=df: _take_delivery(spark, warehouse, record, t, d, delivery_id)
+                                      for table, df in delivery.items()])
+        taken = {table: own for table, own in zip(delivery, found) if own}
+        if not taken:
+            return
+        loads.write_record(spark, warehouse, record)
+        touched = {t: spark.read.parquet(own["touched"]) for t, own in taken.items()}
+
+        def clean(table: str) -> None:
+            arrived = spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(taken[table]["rows"])
+            overwrite(arrived, warehouse.delivery(table, delivery_id))
+            _reclean(spark, warehouse, table, touched[table])
+            _reject_again(spark, warehouse, table, touched[table])
+
+        refresh.run_together([lambda t=table: clean(t) for table in taken])
+        if all(read_if_stored(spark, warehouse.clean(CLEAN_FOR_RAW[t])) is not None for t in rawsrc.RAW_TABLES):
+            write_audit(spark, warehouse)
+        rebuild_model_tables(spark, warehouse, {CLEAN_FOR_RAW[t]: touched[t] for t in taken},
+                             [CLEAN_FOR_RAW[t] for t in taken])
+        if read_published(spark, warehouse.published_mart()) is not None:
+            orders = [touched[t].select("order_id") for t in taken if t != rawsrc.CUSTOMERS]
+            none = spark.createDataFrame([], "order_id string")
+            update_mart(spark, warehouse, reduce(DataFrame.unionByName, orders, none), touched.get(rawsrc.CUSTOMERS),
+                        keep_previous=not any(own["corrects"] for own in taken.values()))
+        for table in taken:
+            record["deliveries"][table][delivery_id] |= {"done": True, "keys": None}
+        loads.write_record(spark, warehouse, record)
 
 
 def load_first_delivery(spark: SparkSession, warehouse: Warehouse,
@@ -174,13 +223,17 @@ def load_first_delivery(spark: SparkSession, warehouse: Warehouse,
     """Store, clean and model the first delivery of some or all raw tables.
 
     With all four tables this is a full refresh, including the published mart.
+    A warehouse that was used before starts anew: deliveries merged into it are
+    no part of it any more, until they are merged again.
     """
-    for table, df in raw_tables.items():
-        overwrite(df, warehouse.raw(table))
-        stored = rawsrc.read_raw_table(spark, table, warehouse.raw(table))
-        overwrite(refresh.CURATORS[table](stored), warehouse.clean(CLEAN_FOR_RAW[table]))
-    if set(raw_tables) == set(rawsrc.RAW_TABLES):
-        write_audit(spark, warehouse)
-        refresh.gold_refresh(spark, warehouse)
-    else:
+    with temporary_copies(spark):
+        with loads.full_load(spark, warehouse, list(raw_tables), holds_deliveries=False) as rows:
+            for table, df in raw_tables.items():
+                rows[table] = overwrite_counted(df, warehouse.raw(table))
+        if set(raw_tables) == set(rawsrc.RAW_TABLES):
+            refresh.silver_refresh(spark, warehouse)
+            refresh.gold_refresh(spark, warehouse)
+            return
+        for table in raw_tables:
+            overwrite(refresh.CURATORS[table](loads.all_raw_rows(spark, warehouse, table)), warehouse.clean(CLEAN_FOR_RAW[table]))
         rebuild_model_tables(spark, warehouse, clean_tables=[CLEAN_FOR_RAW[t] for t in raw_tables])

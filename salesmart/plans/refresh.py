@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators import cleaning, modeling
-from salesmart.sources import csv
+from salesmart.operators.keys import temporary_copies
+from salesmart.sources import csv, loads
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import (CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted,
-                                       read_if_stored, read_stored)
+from salesmart.sources.storage import (CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted, publish,
+                                       read_if_stored, read_published, read_stored)
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -46,16 +48,16 @@ def run_together(tasks: Sequence[Callable[[], object]]) -> list:
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(copy_context().run, t) for t in tasks]
         return [f.result() for f in futures]
 
 
-
 def ingest_raw_tables(spark: SparkSession, sources: Mapping[str, str] | str,
                       warehouse: Warehouse) -> DataFrame:
     """Copy the four raw tables, read with their declared types, into ``raw/``.
 
-    Returns (table_name, row_count) counted from the stored copies.
+    The sources hold every row so far: deliveries merged earlier do not count
+    beside them any more. Returns (table_name, row_count), counted while writing.
     """
     tables = rawsrc.read_raw_tables(spark, sources)
 
@@ -66,26 +68,31 @@ def ingest_raw_tables(spark: SparkSession, sources: Mapping[str, str] | str,
             raise rawsrc.MissingTableError(name, str(sources) if isinstance(sources, str) else sources[name],
                                            exc) from exc
 
-    counts = run_together([lambda n=name: copy(n) for name in tables])
+    with loads.full_load(spark, warehouse, list(tables)) as rows:
+        counts = run_together([lambda n=name: copy(n) for name in tables])
+        rows.update(counts)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def clean_raw_tables(spark: SparkSession, raw_tables: Mapping[str, DataFrame],
-                     warehouse: Warehouse) -> DataFrame:
+def clean_raw_tables(spark: SparkSession, raw_tables: Mapping[str, DataFrame], warehouse: Warehouse,
+                     rows_before: Mapping[str, int] | None = None) -> DataFrame:
     """Clean each raw table, store it under ``clean/`` and record the audit.
 
-    rows_before counts the raw input; rows_after is counted while the clean
-    table is written, so the audit always describes the stored tables.
+    rows_after is counted while the clean table is written, so the audit always
+    describes the stored tables; raw rows are counted unless ``rows_before`` has them.
     """
     def clean(name: str):
-        clean_name = CLEAN_FOR_RAW[name]
-        after = overwrite_counted(CURATORS[name](raw_tables[name]), warehouse.clean(clean_name))
-        before = raw_tables[name].count()
-        return name, before, after, before - after
-
-    audit = run_together([lambda n=name: clean(n) for name in rawsrc.RAW_TABLES])
-    audit_df = spark.createDataFrame(audit, AUDIT_SCHEMA)
-    overwrite(audit_df.coalesce(1), warehouse.audit())
+        after = overwrite_counted(CURATORS[name](raw_tables[name]), warehouse.clean(CLEAN_FOR_RAW[name]))
+        before = rows_before[name] if rows_before else raw_tables[name].count()
+        return name, before, after
+
+    return store_audit(spark, warehouse, run_together([lambda n=name: clean(n) for name in rawsrc.RAW_TABLES]))
+
+
+def store_audit(spark: SparkSession, warehouse: Warehouse, counts: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """Store the cleaning audit, given (table, raw rows, clean rows)."""
+    audit = spark.createDataFrame([(name, before, after, before - after) for name, before, after in counts], AUDIT_SCHEMA)
+    overwrite(audit.coalesce(1), warehouse.audit())
     return read_stored(spark, "cleaning_audit", warehouse.audit())
 
 
@@ -100,8 +107,18 @@ def store_rejects(spark: SparkSession, raw_tables: Mapping[str, DataFrame], ware
 
 
 def silver_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Clean the stored raw copies; returns the cleaning audit."""
-    return clean_raw_tables(spark, rawsrc.read_raw_tables(spark, warehouse.raw_paths()), warehouse)
+    """Clean all stored raw rows, those of merged deliveries included; returns the cleaning audit.
+
+    Rejected rows, where the warehouse keeps them, are brought up to date too.
+    """
+    record = loads.read_record(spark, warehouse)
+    tables = loads.all_raw_tables(spark, warehouse)
+    counts = {t: loads.raw_row_count(record, t) for t in tables}
+    audit = clean_raw_tables(spark, tables, warehouse, counts)
+    if all(read_if_stored(spark, warehouse.rejects(t)) is not None for t in tables):
+        with temporary_copies(spark):
+            store_rejects(spark, tables, warehouse)
+    return audit
 
 
 def read_clean_tables(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -127,53 +144,28 @@ def mart_from_model(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         modeling.item_totals(model["item_fact"]), modeling.payment_totals(model["payment_fact"]))
 
 
-def publish_mart(spark: SparkSession, mart: DataFrame, path: str) -> DataFrame:
+def publish_mart(spark: SparkSession, mart: DataFrame, path: str, keep_previous: bool = True) -> DataFrame:
     """Store the mart partitioned by purchase year; returns it read back.
 
     Reports that need one year read only that year's folder (partition
     pruning). Orders without a purchase date land in the null-year folder.
+    Readers find the earlier mart until the new one is complete.
     """
-    mart = modeling.with_year(mart)
-    overwrite(mart, path, partition_by="year")
-    # An empty mart has no files to take the schema from.
-    return spark.read.schema(mart.schema).parquet(path).select(*modeling.MART_COLUMNS, "year")
+    return publish(modeling.with_year(mart), path, "year", keep_previous)
 
 
 def read_published_mart(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    df = read_stored(spark, "sales_mart", path)
-    cols = [*modeling.MART_COLUMNS, "year"]
-    df = df.select(*cols)
-    if year is not None:
-        df = df.where(df["year"] == year)
-    return df
+    df = read_published(spark, path)
+    if df is None:
+        raise rawsrc.MissingTableError("sales_mart", path)
+    return df if year is None else df.where(df["year"] == year)
 
 
 def gold_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Dimensions, facts and the published mart from the stored clean tables."""
-    clean = read_clean_tables(spark, warehouse)
-    build_model(spark, clean, warehouse)
-    return publish_mart(spark, mart_from_model(spark, warehouse), warehouse.published_mart())
-
-
-def taken_in(spark: SparkSession, warehouse: Warehouse, table: str) -> list[str]:
-    """Ids of stored deliveries that a later full load of ``table`` has replaced."""
-    known = read_if_stored(spark, warehouse.path("taken_in", table))
-    return [] if known is None else [r[0] for r in known.collect()]
-
-
-def set_taken_in(spark: SparkSession, warehouse: Warehouse, table: str, ids: list[str]) -> None:
-    if ids or taken_in(spark, warehouse, table):
-        overwrite(spark.createDataFrame([(i,) for i in ids], "delivery string").coalesce(1),
-                  warehouse.path("taken_in", table))
-
-
-def take_in_deliveries(spark: SparkSession, warehouse: Warehouse) -> None:
-    """A full load holds all rows so far; earlier deliveries must not be added to it again."""
-    for table in rawsrc.RAW_TABLES:
-        stored = read_if_stored(spark, warehouse.deliveries(table))
-        if stored is not None:
-            ids = stored.select(F.col("delivery").cast("string")).distinct().collect()
-            set_taken_in(spark, warehouse, table, [r[0] for r in ids])
+    with temporary_copies(spark):
+        build_model(spark, read_clean_tables(spark, warehouse), warehouse)
+        return publish_mart(spark, mart_from_model(spark, warehouse), warehouse.published_mart())
 
 
 def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str] | str,
@@ -183,12 +175,13 @@ def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str] | str,
     Every source is opened and its columns checked before the first write.
     """
     ingest_raw_tables(spark, sources, warehouse)
-    return _refresh_from_raw(spark, warehouse)
+    silver_refresh(spark, warehouse)
+    return gold_refresh(spark, warehouse)
 
 
 def refresh_warehouse_from_csv(spark: SparkSession, csv_paths: Mapping[str, str], warehouse: Warehouse,
                                schemas: Mapping[str, T.StructType] | None = None,
-                               multi_line: bool = True) -> DataFrame:
+                               multi_line: bool | None = None) -> DataFrame:
     """Full refresh from delimited text; arguments as in :func:`salesmart.sources.csv.ingest_csv_tables`.
 
     With declared schemas the mart equals that of the same rows as Parquet.
@@ -196,10 +189,5 @@ def refresh_warehouse_from_csv(spark: SparkSession, csv_paths: Mapping[str, str]
     that were read as numbers have lost their leading zeros.
     """
     csv.ingest_csv_tables(spark, csv_paths, warehouse, schemas, multi_line)
-    return _refresh_from_raw(spark, warehouse)
-
-
-def _refresh_from_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    take_in_deliveries(spark, warehouse)
     silver_refresh(spark, warehouse)
     return gold_refresh(spark, warehouse)

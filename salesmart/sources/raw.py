@@ -85,16 +85,26 @@ def raw_paths(source_dir: str) -> dict[str, str]:
     return {name: f"{root}/{name}.parquet" for name in RAW_TABLES}
 
 
-def read_parquet_table(spark: SparkSession, table: str, path: str,
-                       schema: T.StructType | None = None) -> DataFrame:
-    """Read one Parquet table; a missing or unreadable path names the table."""
+# Schemas found in the files of a path, by path and the time of its last change.
+_found_schemas: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def read_parquet_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Read one Parquet table; a missing or unreadable path names the table.
+
+    Finding the schema in the files takes a Spark job, so it is done once for
+    an unchanged path.
+    """
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-        if schema is None:
-            df.schema  # resolve now so a bad path fails here, naming the table
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        status = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where)
+        # Object stores give folders no time of change.
+        version = (path, status.getModificationTime(), status.getLen())
+        if version in _found_schemas:
+            return spark.read.schema(_found_schemas[version]).parquet(path)
+        df = spark.read.parquet(path)
+        if version[1]:
+            _found_schemas[version] = df.schema
         return df
     except (PySparkException, Py4JJavaError) as exc:
         raise MissingTableError(table, path, exc) from exc

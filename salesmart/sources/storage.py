@@ -6,10 +6,11 @@ shared file system)::
     raw/<raw table>            copies of the four raw tables
     clean/<table>              cleaned tables (orders, items, payments, customers)
     deliveries/<raw table>     later deliveries of raw rows, one folder per delivery id
+    loads/record               which deliveries the raw layer holds, and how many rows
     audit/cleaning_audit       row counts of the last cleaning run
     rejects/<raw table>        removed raw rows with the rule they failed
     model/<table>              customer_dimension, order_dimension, item_fact, payment_fact
-    published/sales_mart       the mart, partitioned by purchase year
+    published/sales_mart       the mart, partitioned by purchase year: two folders in turn, and a note of the current one
     state/<stream>             streaming checkpoints
 
 Every write replaces its table (Spark ``overwrite``), so running a job again
@@ -19,12 +20,14 @@ rewrite a table with some keys replaced, which is equally repeatable.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.operators.keys import stage_folder
 from salesmart.sources.raw import RAW_SCHEMAS, read_parquet_table
@@ -67,6 +70,9 @@ class Warehouse:
     def deliveries(self, table: str) -> str:
         return self.path("deliveries", table)
 
+    def loads(self) -> str:
+        return self.path("loads", "record")
+
     def raw_paths(self) -> dict[str, str]:
         return {t: self.raw(t) for t in RAW_SCHEMAS}
 
@@ -74,8 +80,8 @@ class Warehouse:
 def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Store ``df`` as Parquet at ``path``, replacing what was there."""
     last = _last_replacement(df.sparkSession, path)
-    if last is not None and not last.done:  # what a stopped merge left to do is void now
-        _note(df.sparkSession, path, last.asDict() | {"done": True})
+    if last is not None and not last["done"]:  # what a stopped merge left to do is void now
+        _note(df.sparkSession, path, last | {"done": True})
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -94,8 +100,62 @@ def overwrite_counted(df: DataFrame, path: str, partition_by: str | None = None)
     return int(seen.get["rows"])
 
 
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Replace a small JSON file in one step: readers find the old content or the new, never a part."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    target = hadoop.Path(path)
+    files = target.getFileSystem(conf)
+    target = files.makeQualified(target)
+    draft = hadoop.Path(f"{target}.{uuid.uuid4().hex}")
+    out = files.create(draft, False)
+    out.write(bytearray(json.dumps(content), "utf-8"))
+    out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, options)
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The content of :func:`write_note`'s file, or None where there is none."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return None
+    stream = files.open(where)
+    content = bytes(stream.readAllBytes())
+    stream.close()
+    return json.loads(content)
+
+
+def publish(df: DataFrame, path: str, partition_by: str | None = None, keep_previous: bool = True) -> DataFrame:
+    """Store ``df`` beside the version that readers use, then switch them over to it in one step.
+
+    A stop at any time leaves the earlier version whole and current. ``df`` may
+    read that version. It stays on disk until the publication after the next,
+    for readers that are still at it; without ``keep_previous`` it is emptied
+    at once. One job may publish to a path at a time.
+    """
+    spark = df.sparkSession
+    current = read_note(spark, f"{path}/current")
+    folder = "b" if current and current["folder"] == "a" else "a"
+    overwrite(df, f"{path}/{folder}", partition_by)
+    write_note(spark, f"{path}/current", {"folder": folder, "schema": df.schema.jsonValue()})
+    if current and not keep_previous:
+        overwrite(df.limit(0), f"{path}/{current['folder']}", partition_by)
+    return read_published(spark, path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of a published table, or None if none was published."""
+    current = read_note(spark, f"{path}/current")
+    if current is None:
+        return None
+    # An empty table has no files to take the schema from.
+    return spark.read.schema(StructType.fromJson(current["schema"])).parquet(f"{path}/{current['folder']}")
+
+
 BUCKET = "__bucket"
-_REPLACEMENT = "staged string, mode string, partition string, buckets int, done boolean"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -103,18 +163,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def _last_replacement(spark: SparkSession, path: str):
+def _last_replacement(spark: SparkSession, path: str) -> dict | None:
     """What is noted beside the table about its last replacement, if anything is."""
-    note = f"{path.rstrip('/')}.replacement"
-    # A note without its success file was never finished, so the table had not been touched yet.
-    return spark.read.schema(_REPLACEMENT).parquet(note).first() if _exists(spark, f"{note}/_SUCCESS") else None
+    return read_note(spark, f"{path.rstrip('/')}.replacement")
 
 
 def _note(spark: SparkSession, path: str, row: dict) -> None:
-    kinds = dict(field.split() for field in _REPLACEMENT.split(", "))
-    values = [F.lit(row[name]).cast(kind).alias(name) for name, kind in kinds.items()]
-    note = spark.range(0, 1, 1, 1).select(values)
-    note.write.mode("overwrite").parquet(f"{path.rstrip('/')}.replacement")
+    write_note(spark, f"{path.rstrip('/')}.replacement", row)
 
 
 def _replace(spark: SparkSession, path: str, staged: str, mode: str, partition: str | None = None,
@@ -137,8 +192,8 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
 def finish_replacement(spark: SparkSession, path: str) -> None:
     """Complete a replacement that was stopped while it wrote, from its staged rows."""
     last = _last_replacement(spark, path)
-    if last is not None and not last.done:
-        _replace(spark, path, last.staged, last.mode, last.partition, last.buckets)
+    if last is not None and not last["done"]:
+        _replace(spark, path, last["staged"], last["mode"], last["partition"], last["buckets"])
 
 
 def read_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -182,7 +237,7 @@ def replace_keys(spark: SparkSession, path: str, keys: Sequence[str], touched: D
     if stored is not None:
         if BUCKET in stored.columns:
             last = _last_replacement(spark, path)
-            buckets = last.buckets if last is not None and last.buckets else buckets
+            buckets = last["buckets"] if last is not None and last["buckets"] else buckets
         else:
             buckets = None
     touched_keys = touched.select(*keys).distinct()

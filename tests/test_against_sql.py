@@ -58,6 +58,12 @@ PAIRS = {
     "refresh_warehouse": (jobs.refresh_warehouse, sql.PUBLISHED_MART_SQL),
     "mart_export": (jobs.mart_export, sql.PUBLISHED_MART_SQL),
     "published_mart_for_year": (jobs.published_mart_for_year, sql.PUBLISHED_MART_2021_SQL),
+    "published_mart_reports": (jobs.published_mart_reports, sql.PUBLISHED_FIGURES_SQL),
+    "customer_retention": (jobs.customer_retention, sql.CUSTOMER_RETENTION_SQL),
+    "delivery_times_by_state": (jobs.delivery_times_by_state, sql.DELIVERY_TIMES_BY_STATE_SQL),
+    "seller_scorecard": (jobs.seller_scorecard, sql.SELLER_SCORECARD_SQL),
+    "payment_reconciliation": (jobs.payment_reconciliation, sql.PAYMENT_RECONCILIATION_SQL),
+    "products_bought_together": (jobs.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
+from fixture_rows import fixture_tables
 from table_checks import data_dir
 from salesmart.operators import cleaning, modeling
-from salesmart.plans import merge, refresh
+from salesmart.plans import erase, merge, refresh
+from salesmart.sources import loads
 from salesmart.sources import raw as rawsrc
 from salesmart.sources import storage
 from salesmart.sources.storage import Warehouse, read_stored, replace_keys
@@ -160,3 +163,128 @@ def test_an_empty_mart_is_published_and_calendar_keeps_the_stored_year(spark, ra
     assert modeling.with_calendar(mart).columns == [*mart.columns, "month", "month_name"]
     path = os.path.join(tempfile.mkdtemp(prefix="salesmart-none-"), "mart")
     assert refresh.publish_mart(spark, mart.drop("year").limit(0), path).count() == 0
+
+
+LAYERS = {"clean": ("orders", "items", "payments", "customers"), "rejects": rawsrc.RAW_TABLES, "audit": ("cleaning_audit",),
+          "model": ("customer_dimension", "order_dimension", "item_fact", "payment_fact")}
+
+
+def stored_tables(spark, wh):
+    """Every stored table of a warehouse, raw rows of all deliveries together."""
+    tables = {(layer, t): read_stored(spark, t, wh.path(layer, t)) for layer, names in LAYERS.items() for t in names}
+    tables |= {("raw", t): df for t, df in loads.all_raw_tables(spark, wh).items()}
+    tables["mart"] = refresh.read_published_mart(spark, wh.published_mart())
+    return {name: sorted((tuple(r[c] for c in sorted(df.columns)) for r in df.collect()), key=str) for name, df in tables.items()}
+
+
+def source_of(tables):
+    folder = tempfile.mkdtemp(prefix="salesmart-source-")
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def fresh_warehouse(spark, tables, label="fresh"):
+    wh = Warehouse(tempfile.mkdtemp(prefix=f"salesmart-{label}-"))
+    refresh.refresh_warehouse(spark, source_of(tables), wh)
+    merge.store_rejects(spark, wh)
+    return wh
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    """Made-up tables and two deliveries of them; rows of one key fall into both."""
+    tables = fixture_tables(spark)
+    parts = {t: df.withColumn("part", F.abs(F.xxhash64(*df.columns)) % 2) for t, df in tables.items()}
+    return tables, *({t: df.where(F.col("part") == i).drop("part") for t, df in parts.items()} for i in (0, 1))
+
+
+@pytest.fixture(scope="module")
+def want(spark, small):
+    return stored_tables(spark, fresh_warehouse(spark, small[0]))
+
+
+@pytest.mark.parametrize("steps", ["MSGMRMS"])
+def test_no_order_of_merges_and_refreshes_changes_a_table(spark, small, want, steps):
+    everything, first, second = small
+    wh = fresh_warehouse(spark, first, "steps")
+    merge.merge_delivery(spark, wh, second, "second")
+    source = source_of(everything)
+    for step in steps:
+        {"M": lambda: merge.merge_delivery(spark, wh, second, "second"), "S": lambda: refresh.silver_refresh(spark, wh),
+         "G": lambda: refresh.gold_refresh(spark, wh), "R": lambda: refresh.refresh_warehouse(spark, source, wh)}[step]()
+    assert stored_tables(spark, wh) == want
+
+
+def test_a_corrected_delivery_leaves_no_trace_of_the_faulty_one(spark, small, want):
+    _, first, second = small
+    wh = fresh_warehouse(spark, first, "corrected")
+    # A faulty version, made up for the test: rows of other keys, each one twice.
+    wrong = {t: df.unionByName(df).withColumn(SPLIT[t], F.concat(F.lit("0"), SPLIT[t])) for t, df in second.items()}
+    merge.merge_delivery(spark, wh, wrong, "second")
+    assert stored_tables(spark, wh) != want
+    merge.merge_delivery(spark, wh, second, "second")
+    assert stored_tables(spark, wh) == want
+    refresh.ingest_raw_tables(spark, source_of(small[0]), wh)
+    with pytest.raises(merge.ContainedDelivery, match="second"):
+        merge.merge_delivery(spark, wh, wrong, "second")
+
+
+def test_a_stopped_merge_is_finished_by_merging_again(spark, small, want, monkeypatch):
+    _, first, second = small
+    wh = fresh_warehouse(spark, first, "stopped")
+    before = rows(refresh.read_published_mart(spark, wh.published_mart()))
+    for step in ("_reclean", "write_audit", "update_mart"):
+        with monkeypatch.context() as patch:
+            patch.setattr(merge, step, lambda *a, **k: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                merge.merge_delivery(spark, wh, second, "second")
+        assert rows(refresh.read_published_mart(spark, wh.published_mart())) == before
+    merge.merge_delivery(spark, wh, second, "second")
+    assert stored_tables(spark, wh) == want
+
+
+def test_a_first_delivery_starts_a_used_warehouse_anew(spark, small, want):
+    _, first, second = small
+    wh = fresh_warehouse(spark, first, "anew")
+    merge.merge_delivery(spark, wh, second, "second")
+    merge.load_first_delivery(spark, wh, first)
+    audit = {r.table_name: r.rows_before for r in read_stored(spark, "audit", wh.audit()).collect()}
+    assert audit == {t: df.count() for t, df in first.items()}
+    merge.merge_delivery(spark, wh, second, "second")
+    assert stored_tables(spark, wh) == want
+
+
+def test_a_stopped_full_load_is_named(spark, small):
+    wh = fresh_warehouse(spark, small[1], "half")
+    with pytest.raises(ZeroDivisionError), loads.full_load(spark, wh, rawsrc.RAW_TABLES):
+        1 / 0
+    with pytest.raises(loads.UnfinishedLoad, match="shop_orders"):
+        refresh.silver_refresh(spark, wh)
+
+
+def test_erased_persons_leave_every_table_and_file(spark, small):
+    everything, first, second = small
+    wh = fresh_warehouse(spark, first, "erase")
+    merge.merge_delivery(spark, wh, second, "second")
+    persons = everything[rawsrc.CUSTOMERS].select("customer_unique_id").distinct().orderBy("customer_unique_id").limit(3)
+    gone = {r[0] for r in everything[rawsrc.CUSTOMERS].join(persons, "customer_unique_id").select("customer_id").collect()}
+    orders = {r[0] for r in everything[rawsrc.ORDERS].where(F.col("customer_id").isin(list(gone))).select("order_id").collect()}
+    left = {t: reduce(lambda d, c: d.where(F.coalesce(~F.col(c[0]).isin(list(c[1])), F.lit(True))),
+                      [c for c in (("customer_id", gone), ("order_id", orders)) if c[0] in df.columns], df)
+            for t, df in everything.items()}
+    counts = erase.erase_persons(spark, wh, persons).collect()
+    assert {r.table_name: r.rows_erased for r in counts if r.layer == "raw"} == {
+        t: everything[t].count() - df.count() for t, df in left.items()}
+    want = stored_tables(spark, fresh_warehouse(spark, left))
+    assert stored_tables(spark, wh) == want
+    assert not any(r.rows_erased for r in erase.erase_persons(spark, wh, persons).collect())
+    merge.merge_delivery(spark, wh, second, "second")  # the same delivery again does not bring them back
+    refresh.silver_refresh(spark, wh)
+    refresh.gold_refresh(spark, wh)
+    assert stored_tables(spark, wh) == want
+    for folder, _, files in os.walk(wh.root):
+        if any(f.endswith(".parquet") for f in files):
+            stored = spark.read.parquet(*[os.path.join(folder, f) for f in files if f.endswith(".parquet")])
+            for name, ids in (("customer_id", gone), ("order_id", orders)):
+                assert name not in stored.columns or stored.where(F.col(name).isin(list(ids))).isEmpty(), folder
