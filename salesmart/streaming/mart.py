@@ -1,6 +1,14 @@
 """The sales mart maintained from four raw streams.
 
-Orders, customers and order lines are cleaned by state-keeping streams and
+Two ways. :func:`start_mart_stream` reads the four streams as one and merges
+each micro-batch as a delivery of its own, so the stored mart, the cleaning
+audit and every layer between are current after each trigger. A batch that runs
+again after a stop is known by its id and rows and adds nothing. Each trigger
+reads the raw rows of the keys that it touches, so triggers should be as long
+as reports can wait.
+
+:func:`refresh_streamed_mart` suits rare refreshes: it takes in everything that
+has arrived and then builds the mart once. Orders, customers and order lines are cleaned by state-keeping streams and
 payments by an append stream, all into the warehouse's ``clean/`` layer;
 the modelling layer then renumbers the dimensions and republishes the mart
 from those tables. Dense keys depend on every id present, so each refresh
@@ -11,13 +19,16 @@ at different times joins the mart as soon as all of them are stored.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators import cleaning, modeling, reports
-from salesmart.plans import refresh
-from salesmart.sources.raw import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
-from salesmart.sources.storage import Warehouse
+from salesmart.plans import merge, refresh
+from salesmart.sources.raw import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, RAW_SCHEMAS, RAW_TABLES
+from salesmart.sources.storage import Warehouse, read_published
 from salesmart.streaming.curated import (AVAILABLE_NOW, run_to_end, start_curated_payments_stream,
                                          start_curated_stream)
 
@@ -50,3 +61,25 @@ def refresh_streamed_kpis(spark: SparkSession, raw_streams: Mapping[str, DataFra
                           warehouse: Warehouse) -> DataFrame:
     """Headline figures over the streamed mart after taking in the arrived rows."""
     return reports.headline_figures(refresh_streamed_mart(spark, raw_streams, warehouse))
+
+
+def start_mart_stream(spark: SparkSession, raw_streams: Mapping[str, DataFrame], warehouse: Warehouse,
+                      trigger: Mapping = AVAILABLE_NOW, name: str = "stream") -> StreamingQuery:
+    """Keep every layer of ``warehouse`` equal to a full refresh over the raw rows that have arrived.
+
+    ``warehouse`` may hold earlier rows; an empty one is prepared first. ``name``
+    tells the batches of one stream from those of others that feed the same warehouse.
+    """
+    if read_published(spark, warehouse.published_mart()) is None:
+        merge.load_first_delivery(spark, warehouse, {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in RAW_TABLES})
+    rows = [raw_streams[t].select(F.struct(*RAW_SCHEMAS[t].names).alias(t)) for t in RAW_TABLES]
+    arriving = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        parts = {t: batch.where(F.col(t).isNotNull()).select(f"{t}.*") for t in RAW_TABLES}
+        merge.merge_delivery(batch.sparkSession, warehouse, parts, f"{name}-{batch_id}")
+        batch.unpersist()
+
+    return (arriving.writeStream.queryName(f"{name}_mart").option("checkpointLocation", warehouse.state(f"{name}_mart"))
+            .trigger(**trigger).foreachBatch(take).start())

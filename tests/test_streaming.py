@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fixture_rows import fixture_tables
 from salesmart.operators import cleaning, modeling
+from salesmart.plans import refresh
 from salesmart.sources.raw import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, RAW_SCHEMAS
 from salesmart.sources.storage import Warehouse, read_stored
 from salesmart.streaming import curated, mart
@@ -113,3 +114,21 @@ def test_streamed_mart_equals_batch_mart(spark, wh):
         modeling.item_totals(cleaning.curate_items(tables[ITEMS])),
         modeling.payment_totals(cleaning.curate_payments(tables[PAYMENTS])))
     assert rows(got) == rows(want)
+
+
+def test_mart_and_audit_are_current_after_each_trigger(spark, wh):
+    tables = fixture_tables(spark)
+    arrived = {}
+    for turn in range(2):
+        for name, df in tables.items():
+            part = df.where(F.abs(F.xxhash64(*df.columns)) % 2 == turn)
+            part.coalesce(1).write.mode("append").parquet(wh.path("landing", name))
+            arrived[name] = part.unionByName(arrived[name]) if turn else part
+        streams = {name: stream_of(spark, name, wh.path("landing", name)) for name in tables}
+        curated.run_to_end(mart.start_mart_stream(spark, streams, wh))
+        clean = {t: refresh.CURATORS[t](df) for t, df in arrived.items()}
+        want = modeling.sales_mart(modeling.order_dimension(clean[ORDERS]), modeling.customer_dimension(clean[CUSTOMERS]),
+                                   modeling.item_totals(clean[ITEMS]), modeling.payment_totals(clean[PAYMENTS]))
+        assert rows(refresh.read_published_mart(spark, wh.published_mart()).drop("year")) == rows(want)
+        audit = {r.table_name: (r.rows_before, r.rows_after) for r in read_stored(spark, "audit", wh.audit()).collect()}
+        assert audit == {t: (df.count(), clean[t].count()) for t, df in arrived.items()}

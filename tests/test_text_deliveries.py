@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixture_rows import fixture_tables, write_fixture
 from salesmart import jobs
@@ -73,3 +74,35 @@ def test_rejects_name_their_table(spark, delivery):
     wh = Warehouse(tempfile.mkdtemp(prefix="salesmart-rejects-"))
     refresh.store_rejects(spark, read_raw_tables(spark, f"{delivery[0]}/raw"), wh)
     assert {r.table_name for r in spark.read.parquet(wh.rejects("shop_orders")).collect()} == {"shop_orders"}
+
+
+def test_columns_are_found_by_name_and_a_missing_one_is_named(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-moved-")
+    orders = fixture_tables(spark)["shop_orders"]
+    moved = orders.select(F.lit("x").alias("extra"), *reversed(orders.columns))
+    csv.write_csv_table(moved, f"{folder}/moved", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    schema = RAW_SCHEMAS["shop_orders"]
+    for multi_line in (None, True, False):
+        assert rows(csv.read_csv_table(spark, "shop_orders", f"{folder}/moved", schema, multi_line)) == rows(orders)
+    csv.write_csv_table(orders.drop("order_status"), f"{folder}/lacking")
+    with pytest.raises(SchemaMismatchError, match="shop_orders.order_status"):
+        csv.read_csv_table(spark, "shop_orders", f"{folder}/lacking", schema)
+    # Another file of the same table with other columns stops the job instead of shifting values.
+    orders.coalesce(1).write.mode("append").options(**csv.CSV_OPTIONS).csv(f"{folder}/moved")
+    with pytest.raises(Exception, match="CSV header"):
+        csv.read_csv_table(spark, "shop_orders", f"{folder}/moved", schema).collect()
+
+
+def test_only_values_across_lines_keep_a_file_in_one_task(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-lines-")
+    plain = spark.range(40_000).selectExpr("CAST(id AS STRING) customer_id", "'say \"hi\", twice' customer_city")
+    broken = plain.limit(5).withColumn("customer_city", F.lit("two\nlines"))
+    for name, df, tasks in (("plain", plain, 2), ("broken", plain.unionByName(broken), 1)):
+        csv.write_csv_table(df.coalesce(1), f"{folder}/{name}")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700k")
+        try:
+            read = csv.read_csv_table(spark, "shop_customers", f"{folder}/{name}", df.schema)
+            assert read.rdd.getNumPartitions() >= tasks and (tasks > 1 or read.rdd.getNumPartitions() == 1)
+            assert read.exceptAll(df).isEmpty() and read.count() == df.count()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
