@@ -53,6 +53,7 @@ def may_match(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> bool:
 def _later_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of lines to those that an earlier line of the group matches."""
     for nodes, sizes, shared, known, docs, lines in grouped(batches, ("node", "n_shingles", "shared", "known", "doc_id", "line")):
+        shared = [s.to_pybytes() for s in shared]
         order = np.lexsort((lines, [d or 0 for d in docs], [not k for k in known]))
         sets = [np.frombuffer(shared[i], "<u8") for i in order]
         kept, found = {}, []

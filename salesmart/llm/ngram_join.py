@@ -6,10 +6,12 @@ least 0.8. The join runs in four steps, each a Spark shuffle:
 1. Every document's shingle hashes are dealt out by hash range, packed per
    block of documents, and counted. Only shingles that several documents
    hold can make a link; they go back to their block with their counts.
-2. Documents that link share one of the rarest fifth of their shingles, so
+2. Equal sets of the whole table collapse into one that stands for them.
+   Documents that link share one of the rarest fifth of their shingles, so
    they meet in the group of such a shingle. Groups with the same members are
    compared once. Groups that outgrow one task are cut into cells, and
-   every pair of cells meets.
+   every pair of cells meets. Long documents meet apart from short ones, in
+   cells of fewer documents, so a cell's bytes are bounded too.
 3. There each document is a point: its shared shingles are hashed into
    token groups and counted. An R-tree over those points bounds the overlap of two
    boxes by the summed minima of their upper corners; only documents of boxes
@@ -20,6 +22,7 @@ least 0.8. The join runs in four steps, each a Spark shuffle:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,15 +35,16 @@ from salesmart.llm.components import component_roots
 from salesmart.llm.texts import blocks, byte_block, documents, mix, shingle_sets, text_key
 from salesmart.operators.keys import stage
 
-BLOCK_BYTES = 4 << 20  # of text that one block of documents holds
+BLOCK_BYTES = 1 << 20  # of text that one block of documents holds
 BLOCK_ROWS = 1 << 15
-CELL = 2048  # documents of a group that meet in one task, per side
+CELL = 2048  # documents of a group that meet in one task, per side,
+LONG = 2048  # if they have up to so many shingles; of longer ones, fewer meet
 TOKEN_GROUPS = 64  # dimensions of the R-tree
 LEAF = 16
 _LOW = np.uint64((1 << 40) - 1)  # bits of a hash that travel beside its range
 
 _PACKED = "place long, block long, kind byte, payload binary"
-_POINTS = "node long, doc_id long, text_key long, line long, n_shingles long, twin long, shared binary, counts binary, cells array<long>"
+_POINTS = "node long, doc_id long, text_key long, line long, n_shingles long, twin long, set_key long, set_sum long, shared binary, counts binary, cells array<long>"
 
 
 def _narrow(hashes: np.ndarray) -> np.ndarray:
@@ -85,9 +89,10 @@ def _dealt(sets: list[np.ndarray], names: np.ndarray, known: np.ndarray, keys: n
     # Equal sets inside a block travel once: the later ones name the first, their twin.
     sizes = np.array([len(s) for s in sets], np.int64)
     first, twin = {}, np.arange(len(sets))
+    key, total = (np.array([int(f(s).sum()) for s in sets], np.uint64) for f in (mix, np.asarray))
     for i in np.lexsort((line, names, 1 - known)).tolist():
         if len(s := sets[i]):
-            twin[i] = first.setdefault((len(s), int(s.sum()), int(mix(s).sum())), i)
+            twin[i] = first.setdefault((len(s), int(total[i]), int(key[i])), i)
     own = np.flatnonzero(twin == np.arange(len(sets)))
     hashes = np.concatenate([sets[i] for i in own]) if len(own) else np.zeros(0, np.uint64)
     docs = np.repeat(own, sizes[own]).astype("<u2")
@@ -95,7 +100,7 @@ def _dealt(sets: list[np.ndarray], names: np.ndarray, known: np.ndarray, keys: n
     hashes, docs = hashes[order], docs[order]
     cuts = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist()
     low = _narrow((hashes >> np.uint64(24 - bits)) & _LOW)
-    head = np.concatenate([x.astype("<i8") for x in (names, known, keys, line, sizes, twin)])
+    head = np.concatenate([x.astype("<i8") for x in (names, known, keys, line, sizes, twin, key.view(np.int64), total.view(np.int64))])
     rows = [(block % (1 << bits), block, 0, head.tobytes())]
     for r, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
         if b > a:
@@ -135,9 +140,19 @@ def prefix_length(size: int) -> int:
     return size - (4 * size + 4) // 5 + 1
 
 
-def _cells(shingle: int, count: int, node: int) -> list[int]:
-    """Where a document meets the others that hold this shingle."""
-    parts = -(-count // CELL)
+def size_classes(size: int) -> list[int]:
+    """Where a set of this size meets others: any two that differ by a fifth at most have a class in common."""
+    if 5 * size <= 4 * LONG:
+        return [0]
+    own = 0 if size <= LONG else 1 + int(math.log(size / LONG, 1.25))
+    return [own, own + 1]
+
+
+def _cells(shingle: int, count: int, node: int, size_class: int) -> list[int]:
+    """Where a document meets the others of a size class that hold this shingle."""
+    parts = -(-count // max(16, int(CELL / 1.25 ** size_class)))
+    if size_class:
+        shingle ^= int(mix(np.array([size_class], np.uint64))[0]) >> 1
     if parts == 1:
         return [shingle]
     own = int(mix(np.array([node], np.uint64))[0]) % parts
@@ -148,8 +163,8 @@ def _cells(shingle: int, count: int, node: int) -> list[int]:
 def _points(table: pa.Table) -> pa.Table:
     """One block: each document's shared shingles, and the groups in which it meets others."""
     block, kinds, payload = table["block"][0].as_py(), table["kind"].to_numpy(), table["payload"]
-    head = np.frombuffer(payload[int(np.flatnonzero(kinds == 0)[0])].as_buffer(), "<i8").reshape(6, -1)
-    names, known, keys, line, sizes, twin = head
+    head = np.frombuffer(payload[int(np.flatnonzero(kinds == 0)[0])].as_buffer(), "<i8").reshape(8, -1)
+    names, known, keys, line, sizes, twin, set_key, set_sum = head
     parts = [np.frombuffer(payload[i].as_buffer(), np.uint8) for i in np.flatnonzero(kinds == 1).tolist()]
     lengths = [len(x) // 14 for x in parts]
     empty = [np.zeros(0, np.uint64)]
@@ -170,13 +185,14 @@ def _points(table: pa.Table) -> pa.Table:
             node = block << 16 | i
             shared[i] = full[a:b].tobytes()
             points[i] = count_vector(full[a:b]).tobytes()
-            cells[i] = [c for s, n in zip(full[a:a + lead].view("<i8").tolist(), counts[a:a + lead].tolist())
-                        for c in _cells(s, n, node)]
+            cells[i] = [c for k in size_classes(int(sizes[i]))
+                        for s, n in zip(full[a:a + lead].view("<i8").tolist(), counts[a:a + lead].tolist())
+                        for c in _cells(s, n, node, k)]
     base = block << 16
     return pa.table([pa.array(base + np.arange(len(names)), pa.int64()), pa.array(names, pa.int64(), mask=known == 0),
-                     pa.array(keys, pa.int64()), pa.array(line, pa.int64()), pa.array(sizes, pa.int64()), pa.array(base + twin, pa.int64()),
+                     pa.array(keys, pa.int64()), pa.array(line, pa.int64()), pa.array(sizes, pa.int64()), pa.array(base + twin, pa.int64()), pa.array(set_key), pa.array(set_sum),
                      pa.array(shared, pa.binary()), pa.array(points, pa.binary()), pa.array(cells, pa.list_(pa.int64()))],
-                    ["node", "doc_id", "text_key", "line", "n_shingles", "twin", "shared", "counts", "cells"])
+                    ["node", "doc_id", "text_key", "line", "n_shingles", "twin", "set_key", "set_sum", "shared", "counts", "cells"])
 
 
 def count_vector(shingles: np.ndarray) -> np.ndarray:
@@ -249,11 +265,15 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _values(column: pa.Array):
+    return (x.as_buffer() for x in column) if pa.types.is_binary(column.type) else column.to_pylist()
+
+
 def grouped(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...]) -> Iterator[list[tuple]]:
-    """The columns of each group, from rows in order of the column meeting."""
+    """The columns of each group, from rows in order of the column meeting; binary ones as buffers of their batch."""
     group, rows = None, []
     for batch in batches:
-        for g, *row in zip(*(batch[c].to_pylist() for c in ("meeting", *columns))):
+        for g, *row in zip(*(_values(batch[c]) for c in ("meeting", *columns))):
             if g != group and rows:
                 yield list(zip(*rows))
                 rows = []
@@ -279,7 +299,7 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _link_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(*(batch[c].to_pylist() for c in ("a", "b", "shared_a", "shared_b", "size_a", "size_b")))
+        rows = zip(*(_values(batch[c]) for c in ("a", "b", "shared_a", "shared_b", "size_a", "size_b")))
         yield _pairs([(a, b) for a, b, x, y, n, m in rows
                       if similar(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), n, m)])
 
@@ -317,13 +337,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     the smallest, unless its component has no other.
     """
     points = shared_shingles(docs)
+    # A set that many rows have is compared once, by the first of them; the others hang on it.
+    whole_set = ["set_key", "set_sum", "n_shingles"]
+    repeated = stage(points.where("cells is not null").groupBy(*whole_set)
+                     .agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1"), "repeated-sets")
+    copies = stage(points.where("cells is not null").select("node", *whole_set).join(repeated, whole_set)
+                   .where("node <> first").select("node", "first"), "copies")
     # Most copies are connected through one or two groups, where their shingles meet at once. In all the other groups
     # only points meet, and only pairs that those leave open are compared.
-    twins = points.where("twin <> node").select(F.col("node").alias("a"), F.col("twin").alias("b"))
-    alone = points.where("cells is not null").withColumn("root", F.col("node"))
+    twins = points.where("twin <> node").select(F.col("node").alias("a"), F.col("twin").alias("b")).union(copies)
+    single = points.where("cells is not null").join(copies, "node", "left_anti")
+    alone = single.withColumn("root", F.col("node"))
     first = meet(alone, F.array(F.array_min("cells"), F.array_max("cells")), ("n_shingles", "shared"))
     joined = component_roots(twins.union(first.mapInArrow(_link_groups, "a long, b long")))
-    partly = (points.where("cells is not null").join(joined, "node", "left")
+    partly = (single.join(joined, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     pairs = meet(partly, F.col("cells"), ("n_shingles", "counts", "root")).mapInArrow(_near_pairs, "a long, b long").distinct()
     for side in "ab":

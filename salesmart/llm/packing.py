@@ -26,7 +26,7 @@ from salesmart.llm.texts import blocks, documents
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
-BLOCK_BYTES = 3 << 20  # of text that is tokenised and packed together
+BLOCK_BYTES = 1 << 20  # of text that is tokenised and packed together
 BLOCK_ROWS = 20_000
 
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

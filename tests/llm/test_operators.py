@@ -158,3 +158,25 @@ def test_short_parts_of_a_marked_article_are_kept():
     text = "A sentence of the article. " * 5
     page = f"<p>Outside</p><main><h1>Short title</h1><article>{text}</article><p>Short end.</p></main><article>Brief.</article>"
     assert html_text.main_text(page) == f"Short title\n{text.strip()}\nShort end.\nBrief."
+
+
+def test_size_classes_bring_all_possible_links_together():
+    for a in [*range(1, 60), *range(1500, 12_000, 37)]:
+        for b in (a, a + 1, (5 * a) // 4):
+            if 4 * b <= 5 * a:
+                assert set(ngram_join.size_classes(a)) & set(ngram_join.size_classes(b)), (a, b)
+
+
+def test_long_near_copies_and_copies_in_every_block_link(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_BYTES", 20_000)
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    long = [" ".join(rng.choices(words, k=3000)) for _ in range(2)]
+    texts = [*long, *(t.replace(t.split()[9], "other", 1) for t in long), *["one text that is in every block"] * 30,
+             *(" ".join(rng.choices(words, k=400)) for _ in range(30))]
+    rng.shuffle(texts)
+    sets, want = [shingles(t) for t in texts], {}
+    for i, a in enumerate(sets):
+        want[i] = next((j for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)), i)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    assert {r.doc_id: r.component_id for r in ngram_join.near_duplicate_groups(docs).collect()} == want
