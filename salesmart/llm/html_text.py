@@ -5,8 +5,8 @@ the lines are summed over a sliding window; where that curve leaves zero (a
 surge) and comes back to it (a dive) a stretch of text begins and ends, and
 stretches with a high enough peak are kept whole. Lines that are no article
 text weigh nothing: page furniture by element or by class name, and lines made
-of links. A page that marks its article needs no curve: all text inside the
-marks is kept, and nothing outside them.
+of links. Where a page marks its article, nothing outside the marks weighs
+anything, and every stretch inside counts, however low its peak.
 """
 
 from __future__ import annotations
@@ -40,10 +40,9 @@ _FURNITURE_WORDS = {
     "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
-# These may stand beside them in one name (site-footer, comment-list); any other word gives it another sense (no-ads).
-_NEUTRAL_WORDS = {
-    "area", "bar", "block", "box", "button", "buttons", "container", "form", "item", "items", "link", "links", "list",
-    "post", "posts", "section", "site", "wrap", "wrapper",
+# Beside one of these they say something about an element's state or what it has around it (no-ads, comments-open).
+_STATE_WORDS = {
+    "allow", "closed", "disabled", "enabled", "free", "has", "hide", "is", "no", "non", "not", "off", "on", "open", "with", "without",
 }
 _BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -64,7 +63,7 @@ def _is_named_furniture(name: str, attributes: str) -> bool:
     if name in ("html", "body", "main", "article"):
         return False
     names = (set(_WORD.findall(x)) for m in _NAMES.finditer(attributes) for x in (m[1] or m[2] or m[3] or "").lower().split())
-    return name == "form" or any(x & _FURNITURE_WORDS and x <= _FURNITURE_WORDS | _NEUTRAL_WORDS for x in names)
+    return name == "form" or any(x & _FURNITURE_WORDS and not x & _STATE_WORDS for x in names)
 
 
 def _end_of(tags: list[re.Match], at: int) -> int:
@@ -171,10 +170,10 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     lines, weights, marked = page_lines(page)
-    if marked or not weights.any():
-        return "\n".join(line for line, weight in zip(lines, weights) if weight)
+    if not weights.any():
+        return ""
     curve = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # from each line on
-    least = min(PEAK, int(curve.max()))
+    least = 1 if marked else min(PEAK, int(curve.max()))
     flat = np.flatnonzero(np.diff(np.concatenate([[0], curve > 0, [0]])))
     kept = [line for surge, dive in zip(flat[::2], flat[1::2]) if curve[surge:dive].max() >= least
             for line, weight in zip(lines[surge:dive], weights[surge:dive]) if weight]

@@ -10,13 +10,15 @@ unchanged files and re-runs cost no scan.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.texts import documents
-from salesmart.operators.keys import stage
+from salesmart.operators.keys import checkpoint_dir
+from salesmart.sources.storage import read_if_stored
 
 _SPANS = "array<struct<start:bigint,stop:bigint>>"
 
@@ -107,6 +109,16 @@ def scan_new(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Secr
     return scanned.groupBy("blob", "kind", "version").agg(F.first("spans").alias("spans"))
 
 
+def update_ledger(docs: DataFrame, path: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """Add to the ledger stored at ``path`` what it lacks for ``docs``, and return all of it.
+
+    The first run starts the ledger. Later ones scan only texts and rules that it does not list.
+    """
+    spark = docs.sparkSession
+    scan_new(docs, read_if_stored(spark, path), rules).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _found(ledger: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     """blob and found, the spans of all rules in order, for blobs that hold any."""
     rank = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))])
@@ -155,10 +167,18 @@ def _joined(found: F.Column) -> F.Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts per base rule, a digest of the base spans and all spans."""
+def new_ledger(spark: SparkSession) -> str:
+    """A path in the checkpoint folder for a ledger that is not kept for later runs."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/salesmart-secret-ledger-{uuid.uuid4().hex}"
+
+
+def document_secrets(spark: SparkSession, folder: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document: counts per base rule, a digest of the base spans and all spans.
+
+    With a ``ledger_path``, texts that an earlier run scanned are not scanned again.
+    """
     docs = documents(spark, folder)
-    ledger = stage(scan_new(docs), "secret-ledger")
+    ledger = update_ledger(docs, ledger_path or new_ledger(spark))
     base = F.filter("found", lambda s: s["kind"].isin([r.kind for r in BASE_RULES]))
     counts = [_count(r.kind).alias(f"n_{r.kind}") for r in BASE_RULES]
     return findings(docs, ledger).select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"),
