@@ -14,7 +14,7 @@ from salesmart.llm.exact_dedup import exact_duplicates
 from salesmart.llm.language_id import UNKNOWN, fit_languages, predict_languages
 from salesmart.llm.ngram_join import near_duplicate_groups
 from salesmart.llm.packing import default_tokenizer, packed_pieces
-from salesmart.llm.secret_scan import redact_secrets, scan_new
+from salesmart.llm.secret_scan import new_ledger, redact_secrets, update_ledger
 from salesmart.llm.texts import keep_rows
 from salesmart.operators.keys import stage
 
@@ -27,7 +27,9 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     model = fit_languages(docs.select("doc_id", "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    # A column named like a prediction is no prediction: only the text goes through the model beside the rows.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return predict_languages(rows, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +44,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of every secret, and n_chars counted anew."""
-    clean = redact_secrets(docs, stage(scan_new(docs), "secret-ledger"))
+    clean = redact_secrets(docs, update_ledger(docs, new_ledger(spark)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
