@@ -73,7 +73,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     doc_id is later than all others; rows that repeat a doc_id follow each
     other by line number alone.
     """
-    points = shared_shingles(docs, lines_of)
+    points = shared_shingles(docs, lines_of, ("counts", "set_key", "set_sum"))
     rows = (points.where("cells is not null").withColumn("root", F.col("node"))
             .withColumn("known", F.col("doc_id").isNotNull()))
     later = meet(rows, F.col("cells"), ("n_shingles", "shared", "known", "doc_id", "line")).mapInArrow(_later_matches, "node long")

@@ -70,8 +70,11 @@ def whole_texts(table: pa.Table) -> Iterator[tuple]:
     yield data, bounds, np.arange(len(table)), np.zeros(len(table), np.int64)
 
 
-def _deal(bits: int, items):
-    """Blocks of documents to packed shingle hashes, one row for each hash range, and a row of names and sizes."""
+def _deal(bits: int, items, whole_sets: bool = True):
+    """Blocks of documents to packed shingle hashes, one row for each hash range, and a row of names and sizes.
+
+    ``whole_sets`` adds checksums that tell equal sets of different blocks.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 24
         for table in blocks(batches, "text", BLOCK_BYTES, BLOCK_ROWS):
@@ -79,13 +82,13 @@ def _deal(bits: int, items):
             every = (ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy().astype(np.int64), table["text_key"].to_numpy())
             for data, bounds, row, line in items(table):
                 names, known, keys = (x[row] for x in every)
-                yield _dealt(shingle_sets(data, bounds), names, known, keys, line, block, bits)
+                yield _dealt(shingle_sets(data, bounds), names, known, keys, line, block, bits, whole_sets)
                 block += 1
     return run
 
 
 def _dealt(sets: list[np.ndarray], names: np.ndarray, known: np.ndarray, keys: np.ndarray, line: np.ndarray,
-           block: int, bits: int) -> pa.RecordBatch:
+           block: int, bits: int, whole_sets: bool) -> pa.RecordBatch:
     # Equal sets inside a block travel once: the later ones name the first, their twin.
     sizes = np.array([len(s) for s in sets], np.int64)
     first, twin = {}, np.arange(len(sets))
@@ -100,7 +103,8 @@ def _dealt(sets: list[np.ndarray], names: np.ndarray, known: np.ndarray, keys: n
     hashes, docs = hashes[order], docs[order]
     cuts = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist()
     low = _narrow((hashes >> np.uint64(24 - bits)) & _LOW)
-    head = np.concatenate([x.astype("<i8") for x in (names, known, keys, line, sizes, twin, key.view(np.int64), total.view(np.int64))])
+    head = np.concatenate([x.astype("<i8") for x in (names, known, keys, line, sizes, twin, key.view(np.int64) * whole_sets,
+                                                total.view(np.int64) * whole_sets)])
     rows = [(block % (1 << bits), block, 0, head.tobytes())]
     for r, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
         if b > a:
@@ -314,15 +318,17 @@ def meet(points: DataFrame, cells: F.Column, columns: tuple[str, ...]) -> DataFr
             .repartition("meeting").sortWithinPartitions("meeting"))
 
 
-def shared_shingles(docs: DataFrame, items=whole_texts) -> DataFrame:
+def shared_shingles(docs: DataFrame, items=whole_texts, unused: tuple[str, ...] = ()) -> DataFrame:
     """Every item of the texts with the shingles that others hold too, and the groups (cells) in which it meets them.
 
-    ``items`` cuts a block of documents into what is compared, whole texts or parts of them.
+    ``items`` cuts a block of documents into what is compared, whole texts or parts of them. Columns that the caller
+    does without are not stored.
     """
     docs = docs.select("doc_id", "text", text_key().alias("text_key"))
     bits = min(20, max(4, (4 * docs.rdd.getNumPartitions()).bit_length()))
-    return stage(docs.mapInArrow(_deal(bits, items), _PACKED).groupBy("place").applyInArrow(_count, _PACKED)
-                 .groupBy("block").applyInArrow(_points, _POINTS), "points")
+    return stage(docs.mapInArrow(_deal(bits, items, "set_key" not in unused), _PACKED)
+                 .groupBy("place").applyInArrow(_count, _PACKED)
+                 .groupBy("block").applyInArrow(_points, _POINTS).drop(*unused), "points")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
