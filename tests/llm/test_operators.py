@@ -70,17 +70,38 @@ def test_every_copy_of_a_string_is_cut_when_the_first_holder_is_in_another_block
     assert {r.doc_id: bytes(r.kept) for r in repeated_bytes.without_repeats(docs).collect()} == without_seen_strings(rows)
 
 
-def test_later_lines_that_match_are_removed(docs, texts):
+def without_matched_lines(texts):
+    """Keeps each line unless an earlier one shares four fifths of all their distinct words."""
     seen, want = [], {}
     for i, t in enumerate(texts):
         kept = []
         for line in (t or "").split("\n"):
-            s = shingles(line)
+            s = set(re.findall(r"[^\x20\x09-\x0D]+", line.lower()))
             if not any(s and 5 * len(s & o) >= 4 * len(s | o) for o in seen):
                 kept.append(line)
             seen.append(s)
         want[i] = "\n".join(kept)
+    return want
+
+
+def test_later_lines_that_match_are_removed(docs, texts):
+    assert {r.doc_id: r.kept for r in line_dedup.without_repeated_lines(docs).collect()} == without_matched_lines(texts)
+
+
+def test_lines_match_by_words_at_every_length_and_similarity(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(300)]
+    # Made-up lines: families with one to a third of their words changed, and short lines of few frequent words.
+    lines = [rng.choices(words[:9], k=rng.randint(0, 7)) for _ in range(150)]
+    for size in (4, 5, 9, 10, 30, 31, 200):
+        base = rng.sample(words, size)
+        lines += [[rng.choice(words) if rng.random() < change else w for w in base] for change in (0, 0.04, 0.08, 0.1, 0.12, 0.2, 0.3) for _ in range(6)]
+    rng.shuffle(lines)
+    texts = ["\n".join(" ".join(x) for x in lines[i:i + 3]) for i in range(0, len(lines), 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    want = without_matched_lines(texts)
     assert {r.doc_id: r.kept for r in line_dedup.without_repeated_lines(docs).collect()} == want
+    assert 100 < sum(len(t.split("\n")) for t in want.values()) < len(lines) - 100
 
 
 def test_pieces_cover_every_document_once_and_fill_sequences(docs, texts):
