@@ -60,14 +60,18 @@ def lines_of(table: pa.Table) -> Iterator[tuple]:
 
 
 class Lines:
-    """The word sets of some lines: distinct word hashes line by line, and a name for each set."""
-
-    def __init__(self, words: np.ndarray, line: np.ndarray, order: np.ndarray | None = None):
-        order = np.lexsort((words, line)) if order is None else order
-        words, line = words[order], line[order]
-        new = np.ones(len(words), bool)
-        new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-        self.words, line = words[new], line[new]
+    """The word sets of up to 32,768 lines: distinct word hashes line by line, and a name for each set.
+
+    Line and word are sorted as one number, so a word is known by the upper 49 bits of its hash.
+    """
+
+    def __init__(self, words: np.ndarray, line: np.ndarray):
+        both = line.astype(np.uint64) << np.uint64(49) | words >> np.uint64(15)
+        both.sort()
+        new = np.ones(len(both), bool)
+        new[1:] = both[1:] != both[:-1]
+        both = both[new]
+        self.words, line = both << np.uint64(15), (both >> np.uint64(49)).astype(np.int64)
         self.starts = np.flatnonzero(np.diff(line, prepend=-1))
         self.index = line[self.starts]  # lines without words have no set
         self.sizes = np.diff(np.append(self.starts, len(line)))
@@ -85,10 +89,12 @@ class Lines:
     def prefixes(self, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rarest words of each set that a similar set must share one of: set, place in the order, word."""
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        order = np.lexsort((self.words, rarity[entry(self.words)], owner))
-        place = np.arange(len(owner)) - self.starts[owner]
-        lead = np.flatnonzero(place < prefix_length(self.sizes)[owner])
-        return owner[lead], place[lead], self.words[order][lead]
+        order = owner.astype(np.uint64) << np.uint64(49) | rarity[entry(self.words)].astype(np.uint64) << np.uint64(41) | self.words >> np.uint64(23)
+        order.sort()
+        taken = prefix_length(self.sizes)
+        owner = np.repeat(np.arange(len(taken)), taken)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(taken) - taken, taken)
+        return owner, place, order[self.starts[owner] + place] << np.uint64(23)
 
 
 def entry(hashes: np.ndarray) -> np.ndarray:
@@ -255,20 +261,16 @@ def _words_of(wanted):
     return run
 
 
-def _places(wanted):
-    """Where every line with words stands, or only those whose set is wanted."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets, docs, keys, line in _sets(batches):
-            use = slice(None) if wanted is None else wanted.value[entry(sets.keys)] > 0
-            yield pa.record_batch([pa.array(x[use]) for x in (sets.keys.view(np.int64), sets.sums.view(np.int64), docs, keys, line.astype(np.int64))],
-                                  ["set_key", "set_sum", "doc", "text_key", "line"])
-    return run
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where every line with words stands."""
+    for sets, docs, keys, line in _sets(batches):
+        yield pa.record_batch([pa.array(x) for x in (sets.keys.view(np.int64), sets.sums.view(np.int64), docs, keys, line.astype(np.int64))],
+                              ["set_key", "set_sum", "doc", "text_key", "line"])
 
 
 def _prefix_words(rarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            words = batch["words"]
+        for words in (batch["words"].slice(at, BLOCK_LINES) for batch in batches for at in range(0, len(batch), BLOCK_LINES)):
             line = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
             yield Lines(words.flatten().to_numpy().view(np.uint64), line).prefixes(rarity.value)[2]
     return run
@@ -314,12 +316,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     other by line number, and fully repeated rows count as one.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), text_key().alias("text_key"))
-    places = "set_key long, set_sum long, doc long, text_key long, line long"
+    places = stage(docs.mapInArrow(_places, "set_key long, set_sum long, doc long, text_key long, line long"), "line-places")
     first = F.min(F.struct("doc", "line", "text_key"))
     near = later_matches(docs).withColumn("near", F.lit(True))
-    sets = docs.mapInArrow(_places(None), places).groupBy("set_key", "set_sum").agg(first.alias("first"), F.count(F.lit(1)).alias("rows"))
+    sets = places.groupBy("set_key", "set_sum").agg(first.alias("first"), F.count(F.lit(1)).alias("rows"))
     sets = stage(sets.join(near, "set_key", "left").where("near or rows > 1"), "repeated-lines")
-    lines = docs.mapInArrow(_places(count_table(sets, _keys)), places).join(sets, ["set_key", "set_sum"])
+    lines = places.join(sets, ["set_key", "set_sum"])
     return (lines.where(F.col("near").isNotNull() | (F.struct("doc", "line", "text_key") != F.col("first")))
             .select(F.when(F.col("doc") != int(LAST), F.col("doc")).alias("doc_id"), "text_key", "line").distinct())
 
