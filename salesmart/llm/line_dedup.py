@@ -75,11 +75,15 @@ class Lines:
         self.starts = np.flatnonzero(np.diff(line, prepend=-1))
         self.index = line[self.starts]  # lines without words have no set
         self.sizes = np.diff(np.append(self.starts, len(line)))
-        self.keys, self.sums = (self._fold(np.add, x) for x in (mix(self.words), self.words))
+        self.keys = self._fold(np.add, mix(self.words))
 
     def _fold(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
         return how.reduceat(values, self.starts) if len(self.starts) else np.zeros(0, np.uint64)
 
+    def sums(self) -> np.ndarray:
+        """A second name, for tables in which 64 bits may not tell all sets apart."""
+        return self._fold(np.add, self.words)
+
     def signatures(self) -> tuple[np.ndarray, np.ndarray]:
         """Two times 64 bits: whether an odd number of words falls on each."""
         spread = mix(self.words ^ np.uint64(0x5851F42D4C957F2D))
@@ -165,31 +169,35 @@ def _new_words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _deal(bits: int, rarity, only):
     """Documents to packed postings, one row for each range of groups: each line under its rarest words."""
+    parts_of = np.ceil(_decoded(np.arange(256)) / CELL).astype(np.int64).clip(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets, docs, line, new in _new_sets(batches):
             owner, place, word = sets.prefixes(rarity.value)
-            use = new[owner] & (sets.sizes[owner] > 3)  # smaller sets match equal ones alone
+            use = (new & (sets.sizes > 3))[owner]  # smaller sets match equal ones alone
             if only is not None:
                 use &= only.value[entry(word)] > 0
             owner, place, word = owner[use], place[use], word[use]
-            parts = np.ceil(_decoded(rarity.value[entry(word)]) / CELL).astype(np.int64).clip(1)
-            own = (mix(sets.keys[owner]) % parts.astype(np.uint64)).astype(np.int64)
-            every = np.repeat(np.arange(len(owner)), parts)
-            other = np.arange(len(every)) - np.repeat(np.cumsum(parts) - parts, parts)
-            own, parts = own[every], parts[every]
-            pair = np.minimum(own, other) * parts + np.maximum(own, other)
-            cell = mix(word[every] + pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            owner, place = owner[every], place[every]
-            rows = np.zeros(len(every), _POSTING)
+            parts = parts_of[rarity.value[entry(word)]]
+            if len(parts) and parts.max() > 1:
+                own = (mix(sets.keys[owner]) % parts.astype(np.uint64)).astype(np.int64)
+                every = np.repeat(np.arange(len(owner)), parts)
+                other = np.arange(len(every)) - np.repeat(np.cumsum(parts) - parts, parts)
+                own, parts = own[every], parts[every]
+                pair = np.minimum(own, other) * parts + np.maximum(own, other)
+                owner, place = owner[every], place[every]
+                word = word[every] + pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            cell = mix(word)
+            rows = np.empty(len(cell), _POSTING)
             low, high = sets.signatures()
             # Sizes beyond two bytes are cut, which only lets more pairs through the filters.
             for name, values in {"cell": cell & np.uint64(0xFFFFFFFF), "key": sets.keys[owner], "doc": docs[owner], "line": line[owner],
                                  "size": np.minimum(sets.sizes[owner], 65535), "rest": np.minimum(sets.sizes[owner] - place, 65535),
                                  "low": low[owner], "high": high[owner]}.items():
                 rows[name] = values
-            part = (cell >> np.uint64(64 - bits)).astype(np.int64)
+            part = (cell >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)  # short numbers sort faster
             order = np.argsort(part, kind="stable")
-            rows, part = rows[order], part[order]
+            rows, part = rows[order], part[order].astype(np.int64)
             cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
             yield pa.record_batch([pa.array(part[cuts], pa.int64()),
                                    pa.array([rows[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(rows)])], pa.binary())],
@@ -264,7 +272,7 @@ def _words_of(wanted):
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where every line with words stands."""
     for sets, docs, keys, line in _sets(batches):
-        yield pa.record_batch([pa.array(x) for x in (sets.keys.view(np.int64), sets.sums.view(np.int64), docs, keys, line.astype(np.int64))],
+        yield pa.record_batch([pa.array(x) for x in (sets.keys.view(np.int64), sets.sums().view(np.int64), docs, keys, line.astype(np.int64))],
                               ["set_key", "set_sum", "doc", "text_key", "line"])
 
 

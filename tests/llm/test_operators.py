@@ -7,6 +7,8 @@ import random
 import re
 import string
 
+import numpy as np
+import pytest
 import tiktoken
 
 import corpus_pipeline
@@ -88,7 +90,12 @@ def test_later_lines_that_match_are_removed(docs, texts):
     assert {r.doc_id: r.kept for r in line_dedup.without_repeated_lines(docs).collect()} == without_matched_lines(texts)
 
 
-def test_lines_match_by_words_at_every_length_and_similarity(spark):
+@pytest.mark.parametrize("least", [0, 100])
+def test_lines_match_by_words_at_every_length_and_similarity(spark, monkeypatch, least):
+    """A least count in every table makes all words look frequent, so that every group is cut into parts."""
+    tables = line_dedup.count_table
+    monkeypatch.setattr(line_dedup, "count_table", lambda rows, hashes: spark.sparkContext.broadcast(
+        np.maximum(tables(rows, hashes).value, np.uint8(least))))
     rng = random.Random(11)
     words = [f"w{i}" for i in range(300)]
     # Made-up lines: families with one to a third of their words changed, and short lines of few frequent words.
