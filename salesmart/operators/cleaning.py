@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import calendar_date_sql, present_sql, quote, to_money_sql
-from salesmart.operators.dedupe import keep_first_per_key, survivor_ids
+from salesmart.operators.dedupe import keep_first_per_key, repeated_keys, survivor_ids, with_keys_in
 from salesmart.operators.keys import stage
 from salesmart.sources.raw import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 
@@ -162,6 +162,19 @@ def curate(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return finish(survivors(raw, rules), rules)
 
 
+def curate_stored(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The rows of :func:`curate`, for stored raw tables in which few keys repeat.
+
+    A first pass finds the repeated keys. Then only their rows are shuffled; all others stay in their tasks.
+    """
+    passing = row_filters(raw, rules)
+    repeated = repeated_keys(passing, rules.key) if rules.key else None
+    if repeated is None:
+        return curate(raw, rules)
+    best = keep_first_per_key(with_keys_in(passing, rules.key, repeated), rules.key, rules.survivor_order)
+    return finish(with_keys_in(passing, rules.key, repeated, "left_anti").unionByName(best), rules)
+
+
 def curate_orders(raw: DataFrame) -> DataFrame:
     """One row per delivered order with its five timestamps as dates."""
     return curate(raw, ORDER_RULES)
@@ -185,33 +198,50 @@ def curate_customers(raw: DataFrame) -> DataFrame:
 def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Every raw row that cleaning removes, with the first rule it failed.
 
-    Output: the raw columns plus ``reason``. Duplicate losers are found by
-    joining each row to its key's survivor id (an aggregate, so a hot key is
-    combined map-side; it is staged because adaptive execution splits a hot
-    key only in a join of stored tables)
-    instead of numbering every row of a key in one task. Rows get their ids
-    once and are staged in the checkpoint folder, so both sides of that join
-    see the same ids whatever the input is.
+    Output: the raw columns plus ``reason``. ``raw`` must be a stored table.
+    Rows are compared with others only where their key repeats.
     """
     cols = raw.columns
-    df = stage(raw.withColumn("__row_id", F.monotonically_increasing_id()), "rows")
     reason = f"CASE WHEN NOT ({_required_sql(rules)}) THEN '{MISSING_REQUIRED}'"
     if rules.positive:
         reason += f" WHEN NOT {quote(rules.positive)} > 0 THEN '{NOT_POSITIVE}'"
-    df = df.withColumn("reason", F.expr(reason + " END"))
+    df = raw.withColumn("reason", F.expr(reason + " END"))
     removed = df.where(F.col("reason").isNotNull())
     if not rules.key:
-        return removed.select(*cols, "reason")
+        return removed
+
+    ok = df.where(F.col("reason").isNull()).select(*cols)
+    repeated = repeated_keys(ok, rules.key)
+    if repeated is None:
+        return removed.unionByName(_judged(ok, rules))
+    removed = removed.unionByName(_judged(with_keys_in(ok, rules.key, repeated), rules))
+    if rules.status:
+        single = with_keys_in(ok, rules.key, repeated, "left_anti")
+        removed = removed.unionByName(single.where(_other_status_sql(rules)).withColumn("reason", F.lit(NOT_DELIVERED)))
+    return removed
 
-    ok = df.where(F.col("reason").isNull())
+
+def _other_status_sql(rules: CleaningRules) -> str:
+    return f"NOT coalesce({_status_sql(rules)}, false)"
+
+
+def _judged(ok: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Rows that lose their key to another row, or win it with another status, with that reason.
+
+    Duplicate losers are found by joining each row to its key's survivor id (an
+    aggregate, so a hot key is combined map-side; it is staged because adaptive
+    execution splits a hot key only in a join of stored tables) instead of
+    numbering every row of a key in one task. Rows get their ids once and are
+    staged in the checkpoint folder, so both sides of that join see the same ids.
+    """
+    cols = ok.columns
+    ok = stage(ok.withColumn("__row_id", F.monotonically_increasing_id()), "rows")
     winners = stage(survivor_ids(ok, rules.key, rules.survivor_order, "__row_id"), "survivors")
-    judged = ok.join(winners, list(rules.key), "inner")
-    lost = F.col("__row_id") != F.col("__survivor")
-    reason = F.when(lost, F.lit(DUPLICATE_KEY))
+    reason = F.when(F.col("__row_id") != F.col("__survivor"), F.lit(DUPLICATE_KEY))
     if rules.status:
-        reason = reason.when(F.expr(f"NOT coalesce({_status_sql(rules)}, false)"), F.lit(NOT_DELIVERED))
-    judged = judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return removed.select(*cols, "reason").unionByName(judged.select(*cols, "reason"))
+        reason = reason.when(F.expr(_other_status_sql(rules)), F.lit(NOT_DELIVERED))
+    judged = ok.join(winners, list(rules.key), "inner").withColumn("reason", reason)
+    return judged.where(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
 def rejection_counts(rejects: DataFrame, table: str) -> DataFrame:

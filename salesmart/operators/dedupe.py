@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import nulls_last_key_sql, order_by_sql, quote
+from salesmart.operators.keys import stage
+
+# Up to this many repeated keys are sent to every task, 8 bytes each.
+FEW_KEYS = 2_000_000
+
+KEY_HASH = "__key_hash"
 
 
 def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -28,6 +34,21 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     return df.withColumn("__rank", rank).where("__rank = 1").drop("__rank")
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Hashes of the keys that more than one row has, staged; None when they are more than FEW_KEYS.
+
+    Only hashes are shuffled for it. Two keys may share a hash: then both count as repeated.
+    """
+    hashes = df.select(F.xxhash64(*keys).alias(KEY_HASH)).groupBy(KEY_HASH).agg(F.count(F.lit(1)).alias("n"))
+    repeated = stage(hashes.where("n > 1").select(KEY_HASH), "repeated")
+    return repeated if repeated.count() <= FEW_KEYS else None
+
+
+def with_keys_in(df: DataFrame, keys: Sequence[str], hashes: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose key is among the few ``hashes`` (``left_anti``: is not); no row is shuffled."""
+    return df.withColumn(KEY_HASH, F.xxhash64(*keys)).join(F.broadcast(hashes), KEY_HASH, how).select(*df.columns)
+
+
 def survivor_ids(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                  row_id: str) -> DataFrame:
     """(keys..., survivor row id) for each key, by aggregation.

@@ -28,6 +28,9 @@ _PARTITION_SHIFT = 33  # monotonically_increasing_id(): partition index << 33 |
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
+# Ids of random digits halve with zstd; the default codec leaves them as they are.
+COMPRESSION = "zstd"
+
 # Folders staged within temporary_copies() by the running job, if it asked for that.
 _copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
 
@@ -83,7 +86,7 @@ def stage_folder(df: DataFrame, label: str) -> str:
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex}"
     if _copies.get() is not None:
         _copies.get().append(path)
-    df.write.parquet(path)
+    df.write.option("compression", COMPRESSION).parquet(path)
     return path
 
 

@@ -29,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import cleaning, modeling
+from salesmart.operators.dedupe import repeated_keys, with_keys_in
 from salesmart.operators.keys import stage_folder, temporary_copies
 from salesmart.plans import refresh
 from salesmart.sources import loads
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import (CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted, read_if_stored,
-                                       read_published, read_stored, replace_keys, replace_table)
+from salesmart.sources.storage import (BUCKET, CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted,
+                                       read_if_stored, read_published, read_stored, replace_keys, replace_table)
 
 # Key a delivery touches in each raw table; payments are re-cleaned per order.
 TOUCH_KEYS = {
@@ -75,23 +76,41 @@ def _touched(delivery: DataFrame, table: str) -> DataFrame:
     return delivery.where(_keyed(keys)).select(*keys)
 
 
-def _reclean(spark: SparkSession, warehouse: Warehouse, table: str, touched: DataFrame) -> None:
-    keys = list(TOUCH_KEYS[table])
-    rows = loads.all_raw_rows(spark, warehouse, table).join(touched, keys, "left_semi")
-    replace_keys(spark, warehouse.clean(CLEAN_FOR_RAW[table]), keys, touched, refresh.CURATORS[table](rows))
+def _reclean(spark: SparkSession, warehouse: Warehouse, table: str, own: dict) -> None:
+    """Bring a clean table up to date with all raw rows so far.
 
-
-def _reject_again(spark: SparkSession, warehouse: Warehouse, table: str, touched: DataFrame) -> None:
-    """Judge the touched keys' rows again, and those without a key, which no delivery can be told by."""
-    stored = read_if_stored(spark, warehouse.rejects(table))
-    if stored is None:
+    Rows of a new delivery are added to it. Only keys that the delivery shares
+    with earlier rows, or repeats itself, are cleaned again. After a correction
+    or a stopped merge the clean table may hold rows that have to leave, so all
+    of it is cleaned again.
+    """
+    rules, path = cleaning.RULES[table], warehouse.clean(CLEAN_FOR_RAW[table])
+    rows, stored = loads.all_raw_rows(spark, warehouse, table), read_if_stored(spark, path)
+    if stored is not None and BUCKET in stored.columns:  # kept by a stream, which needs its folders
+        touched, keys = spark.read.parquet(own["touched"]), list(TOUCH_KEYS[table])
+        replace_keys(spark, path, keys, touched, cleaning.curate(rows.join(touched, keys, "left_semi"), rules))
         return
-    keys = TOUCH_KEYS[table]
-    rows = loads.all_raw_rows(spark, warehouse, table)
-    again = rows.join(touched, list(keys), "left_semi").unionByName(rows.where(~_keyed(keys)))
-    fresh = cleaning.rejected_rows(again, cleaning.RULES[table]).withColumn("table_name", F.lit(table))
-    kept = stored.where(_keyed(keys)).join(touched, list(keys), "left_anti")
-    replace_table(kept.select(*stored.columns).unionByName(fresh), warehouse.rejects(table))
+    if stored is None or not own["new"]:
+        replace_table(cleaning.curate_stored(rows, rules), path)
+        return
+    arrived = spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(own["rows"])
+    if not rules.key:
+        replace_table(stored.unionByName(cleaning.curate(arrived, rules)), path)
+        return
+    repeated = repeated_keys(cleaning.row_filters(rows, rules), rules.key)
+    if repeated is None:
+        replace_table(cleaning.curate(rows, rules), path)
+        return
+    kept, added = (with_keys_in(df, rules.key, repeated, "left_anti") for df in (stored, arrived))
+    again = cleaning.curate(with_keys_in(rows, rules.key, repeated), rules)
+    replace_table(kept.unionByName(cleaning.finish(cleaning.row_filters(added, rules), rules)).unionByName(again), path)
+
+
+def _reject_again(spark: SparkSession, warehouse: Warehouse, table: str) -> None:
+    """Judge all raw rows again: a late row can change why, and whether, an earlier one is rejected."""
+    if read_if_stored(spark, warehouse.rejects(table)) is not None:
+        rejected = cleaning.rejected_rows(loads.all_raw_rows(spark, warehouse, table), cleaning.RULES[table])
+        replace_table(rejected.withColumn("table_name", F.lit(table)), warehouse.rejects(table))
 
 
 def write_audit(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -105,27 +124,13 @@ def write_audit(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return refresh.store_audit(spark, warehouse, refresh.run_together([lambda t=t: count(t) for t in rawsrc.RAW_TABLES]))
 
 
-def rebuild_model_tables(spark: SparkSession, warehouse: Warehouse,
-                         touched: Mapping[str, DataFrame] | None = None, clean_tables=()) -> None:
-    """Bring model tables up to date with the clean layer.
-
-    Dimensions of the given clean tables are renumbered in full; a fact with
-    ``touched`` keys only has those keys replaced, otherwise it is copied.
-    """
-    touched = touched or {}
+def rebuild_model_tables(spark: SparkSession, warehouse: Warehouse, clean_tables=()) -> None:
+    """Bring the model tables of the given clean tables up to date: dimensions are renumbered, facts copied."""
+    build = {"customers": modeling.customer_dimension, "orders": modeling.order_dimension}
 
     def rebuild(name: str) -> None:
         clean = read_stored(spark, name, warehouse.clean(name))
-        target = warehouse.model(MODEL_FOR_CLEAN[name])
-        if name == "customers":
-            overwrite(modeling.customer_dimension(clean), target)
-        elif name == "orders":
-            overwrite(modeling.order_dimension(clean), target)
-        elif name in touched and read_if_stored(spark, target) is not None:
-            keys = list(touched[name].columns)
-            replace_keys(spark, target, keys, touched[name], clean.join(touched[name], keys, "left_semi"))
-        else:
-            overwrite(clean, target)
+        overwrite(build[name](clean) if name in build else clean, warehouse.model(MODEL_FOR_CLEAN[name]))
 
     refresh.run_together([lambda n=name: rebuild(n) for name in clean_tables])
 
@@ -157,8 +162,9 @@ def _take_delivery(spark: SparkSession, warehouse: Warehouse, record: dict, tabl
     """Enter arriving rows in the record; returns what to merge, or None for a delivery that is merged already."""
     folder, rows, checksum = loads.stage_delivery(df, table)
     known = record["deliveries"].setdefault(table, {}).get(delivery_id)
+    new = known is None or known["state"] == loads.DROPPED
     corrects, keys = False, [_touched(spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(folder), table)]
-    if known and known["state"] != loads.DROPPED:
+    if not new:
         same = known["checksum"] == checksum
         if same and (known["done"] or known["state"] == loads.CONTAINED):
             return None
@@ -171,11 +177,11 @@ def _take_delivery(spark: SparkSession, warehouse: Warehouse, record: dict, tabl
             keys.append(_touched(earlier, table))
         if known["keys"]:
             keys.append(spark.read.parquet(known["keys"]))
-    touched = stage_folder(reduce(DataFrame.unionByName, keys).distinct(), "touched")
+    touched = stage_folder(reduce(DataFrame.unionByName, keys), "touched")
     # The keys stay on record until every layer is up to date, should the merge be stopped.
     record["deliveries"][table][delivery_id] = {
         "state": loads.ADDED, "rows": rows, "checksum": checksum, "done": False, "keys": touched}
-    return {"rows": folder, "touched": touched, "corrects": corrects}
+    return {"rows": folder, "touched": touched, "new": new, "corrects": corrects}
 
 
 def merge_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[str, DataFrame],
@@ -200,14 +206,13 @@ def merge_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[
         def clean(table: str) -> None:
             arrived = spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(taken[table]["rows"])
             overwrite(arrived, warehouse.delivery(table, delivery_id))
-            _reclean(spark, warehouse, table, touched[table])
-            _reject_again(spark, warehouse, table, touched[table])
+            _reclean(spark, warehouse, table, taken[table])
+            _reject_again(spark, warehouse, table)
 
         refresh.run_together([lambda t=table: clean(t) for table in taken])
         if all(read_if_stored(spark, warehouse.clean(CLEAN_FOR_RAW[t])) is not None for t in rawsrc.RAW_TABLES):
             write_audit(spark, warehouse)
-        rebuild_model_tables(spark, warehouse, {CLEAN_FOR_RAW[t]: touched[t] for t in taken},
-                             [CLEAN_FOR_RAW[t] for t in taken])
+        rebuild_model_tables(spark, warehouse, [CLEAN_FOR_RAW[t] for t in taken])
         if read_published(spark, warehouse.published_mart()) is not None:
             orders = [touched[t].select("order_id") for t in taken if t != rawsrc.CUSTOMERS]
             none = spark.createDataFrame([], "order_id string")
@@ -235,5 +240,6 @@ def load_first_delivery(spark: SparkSession, warehouse: Warehouse,
             refresh.gold_refresh(spark, warehouse)
             return
         for table in raw_tables:
-            overwrite(refresh.CURATORS[table](loads.all_raw_rows(spark, warehouse, table)), warehouse.clean(CLEAN_FOR_RAW[table]))
-        rebuild_model_tables(spark, warehouse, clean_tables=[CLEAN_FOR_RAW[t] for t in raw_tables])
+            rows = loads.all_raw_rows(spark, warehouse, table)
+            overwrite(cleaning.curate_stored(rows, cleaning.RULES[table]), warehouse.clean(CLEAN_FOR_RAW[table]))
+        rebuild_model_tables(spark, warehouse, [CLEAN_FOR_RAW[t] for t in raw_tables])

@@ -82,7 +82,7 @@ def clean_raw_tables(spark: SparkSession, raw_tables: Mapping[str, DataFrame], w
     describes the stored tables; raw rows are counted unless ``rows_before`` has them.
     """
     def clean(name: str):
-        after = overwrite_counted(CURATORS[name](raw_tables[name]), warehouse.clean(CLEAN_FOR_RAW[name]))
+        after = overwrite_counted(cleaning.curate_stored(raw_tables[name], cleaning.RULES[name]), warehouse.clean(CLEAN_FOR_RAW[name]))
         before = rows_before[name] if rows_before else raw_tables[name].count()
         return name, before, after
 
@@ -114,9 +114,9 @@ def silver_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     record = loads.read_record(spark, warehouse)
     tables = loads.all_raw_tables(spark, warehouse)
     counts = {t: loads.raw_row_count(record, t) for t in tables}
-    audit = clean_raw_tables(spark, tables, warehouse, counts)
-    if all(read_if_stored(spark, warehouse.rejects(t)) is not None for t in tables):
-        with temporary_copies(spark):
+    with temporary_copies(spark):
+        audit = clean_raw_tables(spark, tables, warehouse, counts)
+        if all(read_if_stored(spark, warehouse.rejects(t)) is not None for t in tables):
             store_rejects(spark, tables, warehouse)
     return audit
 

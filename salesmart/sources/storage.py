@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.operators.keys import stage_folder
+from salesmart.operators.keys import COMPRESSION, stage_folder
 from salesmart.sources.raw import RAW_SCHEMAS, read_parquet_table
 
 CLEAN_FOR_RAW = {"shop_orders": "orders", "order_items": "items",
@@ -82,7 +82,7 @@ def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None
     last = _last_replacement(df.sparkSession, path)
     if last is not None and not last["done"]:  # what a stopped merge left to do is void now
         _note(df.sparkSession, path, last | {"done": True})
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -176,7 +176,8 @@ def _replace(spark: SparkSession, path: str, staged: str, mode: str, partition:
              buckets: int | None = None) -> None:
     row = {"staged": staged, "mode": mode, "partition": partition, "buckets": buckets, "done": False}
     _note(spark, path, row)
-    writer = spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer = (spark.read.parquet(staged).write.mode("overwrite").option("compression", COMPRESSION)
+              .option("partitionOverwriteMode", mode))
     (writer.partitionBy(partition) if partition else writer).parquet(path)
     _note(spark, path, row | {"done": True})
 
