@@ -6,10 +6,10 @@ The result always equals a full refresh over every delivery so far:
   by its rows. The same rows under the same id are a no-op, also when a full
   load has taken them in since. Other rows under that id correct the delivery:
   its earlier rows leave every stored table;
-* only keys the delivery touches, or touched before, are cleaned again, from
-  *all* raw rows of those keys (full load plus every delivery), so the survivor,
-  the status rule and the absence of payment dedup behave exactly as in batch
-  cleaning; other keys keep their stored rows;
+* rows of a new delivery are cleaned and added; keys that more than one raw row
+  has are cleaned again from *all* their rows (full load plus every delivery), so
+  the survivor and the status rule behave exactly as in batch cleaning; other
+  keys keep their stored rows. A correction cleans its tables anew;
 * dense surrogate keys depend on every id, so both dimensions are
   renumbered over the merged tables, as a full refresh would;
 * in the published mart, only touched orders (and orders of touched
