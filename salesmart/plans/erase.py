@@ -69,7 +69,7 @@ def erase_persons(spark: SparkSession, warehouse: Warehouse, persons: DataFrame)
             left = overwrite_counted(build(clean), warehouse.model(name))
             changes["gold", name] = (before - left, left)
         before = read_published(spark, warehouse.published_mart()).count()
-        merge.update_mart(spark, warehouse, orders, customers, keep_previous=False)
+        merge.update_mart(spark, warehouse, keep_previous=False)
         left = read_published(spark, warehouse.published_mart()).count()
         changes["gold", "sales_mart"] = (before - left, left)
 

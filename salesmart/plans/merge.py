@@ -12,9 +12,9 @@ The result always equals a full refresh over every delivery so far:
   keys keep their stored rows. A correction cleans its tables anew;
 * dense surrogate keys depend on every id, so both dimensions are
   renumbered over the merged tables, as a full refresh would;
-* in the published mart, only touched orders (and orders of touched
-  customers) are recomputed from the facts; every other row keeps its
-  values and takes its new surrogate keys from the renumbered dimensions.
+* the published mart is built anew from the model tables: every row takes
+  new surrogate keys, and looking these up for stored rows would move more
+  data than the joins that build the mart.
 
 A merge that was stopped is finished by merging the delivery again.
 """
@@ -135,34 +135,18 @@ def rebuild_model_tables(spark: SparkSession, warehouse: Warehouse, clean_tables
     refresh.run_together([lambda n=name: rebuild(n) for name in clean_tables])
 
 
-def update_mart(spark: SparkSession, warehouse: Warehouse, touched_orders: DataFrame,
-                touched_customers: DataFrame | None = None, keep_previous: bool = True) -> None:
-    """Recompute the given orders, and those of the given customers, in the published mart."""
-    model = {t: read_stored(spark, t, warehouse.model(t)) for t in MODEL_FOR_CLEAN.values()}
-    orders, customers = model["order_dimension"], model["customer_dimension"]
-    if touched_customers is not None:
-        of_customers = orders.join(touched_customers, "customer_id", "left_semi").select("order_id")
-        touched_orders = touched_orders.unionByName(of_customers)
-    touched_orders = touched_orders.distinct()
-
-    old = read_published(spark, warehouse.published_mart()).select(*modeling.MART_COLUMNS)
-    kept = (old.join(touched_orders, "order_id", "left_anti").drop("order_key", "customer_key")
-               .join(orders.select("order_id", "order_key"), "order_id")
-               .join(customers.select("customer_id", "customer_key"), "customer_id")
-               .select(*modeling.MART_COLUMNS))
-    fresh = modeling.sales_mart(
-        orders.join(touched_orders, "order_id", "left_semi"), customers,
-        modeling.item_totals(model["item_fact"].join(touched_orders, "order_id", "left_semi")),
-        modeling.payment_totals(model["payment_fact"].join(touched_orders, "order_id", "left_semi")))
-    refresh.publish_mart(spark, kept.unionByName(fresh), warehouse.published_mart(), keep_previous)
+def update_mart(spark: SparkSession, warehouse: Warehouse, keep_previous: bool = True) -> None:
+    """Bring the published mart up to date with the model tables."""
+    refresh.publish_mart(spark, refresh.mart_from_model(spark, warehouse), warehouse.published_mart(), keep_previous)
 
 
 def _take_delivery(spark: SparkSession, warehouse: Warehouse, record: dict, table: str, df: DataFrame,
                    delivery_id: str) -> dict | None:
     """Enter arriving rows in the record; returns what to merge, or None for a delivery that is merged already."""
-    folder, rows, checksum = loads.stage_delivery(df, table)
     known = record["deliveries"].setdefault(table, {}).get(delivery_id)
     new = known is None or known["state"] == loads.DROPPED
+    # Until the record names a delivery, nothing reads its folder.
+    folder, rows, checksum = loads.store_delivery(df, table, warehouse.delivery(table, delivery_id) if new else None)
     corrects, keys = False, [_touched(spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(folder), table)]
     if not new:
         same = known["checksum"] == checksum
@@ -177,7 +161,9 @@ def _take_delivery(spark: SparkSession, warehouse: Warehouse, record: dict, tabl
             keys.append(_touched(earlier, table))
         if known["keys"]:
             keys.append(spark.read.parquet(known["keys"]))
-    touched = stage_folder(reduce(DataFrame.unionByName, keys), "touched")
+    clean = read_if_stored(spark, warehouse.clean(CLEAN_FOR_RAW[table]))
+    in_buckets = clean is not None and BUCKET in clean.columns  # only such tables are merged by touched keys
+    touched = stage_folder(reduce(DataFrame.unionByName, keys), "touched") if in_buckets else None
     # The keys stay on record until every layer is up to date, should the merge be stopped.
     record["deliveries"][table][delivery_id] = {
         "state": loads.ADDED, "rows": rows, "checksum": checksum, "done": False, "keys": touched}
@@ -201,11 +187,11 @@ def merge_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[
         if not taken:
             return
         loads.write_record(spark, warehouse, record)
-        touched = {t: spark.read.parquet(own["touched"]) for t, own in taken.items()}
 
         def clean(table: str) -> None:
-            arrived = spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(taken[table]["rows"])
-            overwrite(arrived, warehouse.delivery(table, delivery_id))
+            if not taken[table]["new"]:
+                arrived = spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(taken[table]["rows"])
+                overwrite(arrived, warehouse.delivery(table, delivery_id))
             _reclean(spark, warehouse, table, taken[table])
             _reject_again(spark, warehouse, table)
 
@@ -214,10 +200,7 @@ def merge_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[
             write_audit(spark, warehouse)
         rebuild_model_tables(spark, warehouse, [CLEAN_FOR_RAW[t] for t in taken])
         if read_published(spark, warehouse.published_mart()) is not None:
-            orders = [touched[t].select("order_id") for t in taken if t != rawsrc.CUSTOMERS]
-            none = spark.createDataFrame([], "order_id string")
-            update_mart(spark, warehouse, reduce(DataFrame.unionByName, orders, none), touched.get(rawsrc.CUSTOMERS),
-                        keep_previous=not any(own["corrects"] for own in taken.values()))
+            update_mart(spark, warehouse, keep_previous=not any(own["corrects"] for own in taken.values()))
         for table in taken:
             record["deliveries"][table][delivery_id] |= {"done": True, "keys": None}
         loads.write_record(spark, warehouse, record)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.keys import stage_folder
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import Warehouse, read_note, write_note
+from salesmart.sources.storage import Warehouse, overwrite, read_note, write_note
 
 ADDED, CONTAINED, DROPPED = "added", "contained", "dropped"
 
@@ -93,15 +93,19 @@ def raw_row_count(record: dict, table: str) -> int:
     return record["full"][table] + sum(record["deliveries"][table][i]["rows"] for i in added(record, table))
 
 
-def stage_delivery(df: DataFrame, table: str) -> tuple[str, int, str]:
-    """Store arriving rows with their declared types in a folder of their own: (folder, rows, checksum).
+def store_delivery(df: DataFrame, table: str, path: str | None = None) -> tuple[str, int, str]:
+    """Store arriving rows with their declared types: (folder, rows, checksum).
 
-    The checksum does not depend on the order of rows; repeated rows change it.
+    Without ``path`` they are staged in a folder of their own. The checksum does not depend on the order of rows; repeated rows change it.
     """
     names = [f.name for f in rawsrc.RAW_SCHEMAS[table].fields]
     seen = Observation(f"delivery_{uuid.uuid4().hex}")
     hashed = [F.sum(F.xxhash64(F.lit(seed), *names).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
     typed = rawsrc.with_declared_types(table, df).observe(
         seen, F.count(F.lit(1)).alias("rows"), F.concat_ws("/", *hashed).alias("checksum"))
-    folder, rows = stage_folder(typed, "delivery"), int(seen.get["rows"])
-    return folder, rows, f"{rows}/{seen.get['checksum']}"
+    if path is None:
+        path = stage_folder(typed, "delivery")
+    else:
+        overwrite(typed, path)
+    rows = int(seen.get["rows"])
+    return path, rows, f"{rows}/{seen.get['checksum']}"

@@ -288,3 +288,13 @@ def test_erased_persons_leave_every_table_and_file(spark, small):
             stored = spark.read.parquet(*[os.path.join(folder, f) for f in files if f.endswith(".parquet")])
             for name, ids in (("customer_id", gone), ("order_id", orders)):
                 assert name not in stored.columns or stored.where(F.col(name).isin(list(ids))).isEmpty(), folder
+
+
+def test_a_merge_stores_new_rows_once_and_builds_the_whole_mart(spark, small, want, monkeypatch):
+    _, first, second = small
+    wh = fresh_warehouse(spark, first, "once")
+    published = refresh.read_published_mart(spark, wh.published_mart()).drop("year")
+    refresh.publish_mart(spark, published.limit(0), wh.published_mart())  # orders of the first delivery are missing
+    monkeypatch.setattr(loads, "stage_folder", lambda *a: pytest.fail("the rows of a new delivery were staged"))
+    merge.merge_delivery(spark, wh, second, "second")
+    assert stored_tables(spark, wh) == want
