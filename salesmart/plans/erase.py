@@ -60,13 +60,12 @@ def erase_persons(spark: SparkSession, warehouse: Warehouse, persons: DataFrame)
         for table, clean in CLEAN_FOR_RAW.items():
             changes["cleaned", table] = _rewrite(spark, clean, warehouse.clean(clean), ids)
 
-        # Facts lose rows; dimensions are numbered anew without the erased ids.
-        for name in ("item_fact", "payment_fact"):
-            changes["gold", name] = _rewrite(spark, name, warehouse.model(name), ids)
-        for name, build in (("order_dimension", modeling.order_dimension), ("customer_dimension", modeling.customer_dimension)):
+        # Facts are copied from the cleaned tables; dimensions are numbered anew without the erased ids.
+        build = {"order_dimension": modeling.order_dimension, "customer_dimension": modeling.customer_dimension}
+        for clean_name, name in merge.MODEL_FOR_CLEAN.items():
             before = read_stored(spark, name, warehouse.model(name)).count()
-            clean = read_stored(spark, name, warehouse.clean(name.removesuffix("_dimension") + "s"))
-            left = overwrite_counted(build(clean), warehouse.model(name))
+            clean = read_stored(spark, clean_name, warehouse.clean(clean_name))
+            left = overwrite_counted(build[name](clean) if name in build else clean, warehouse.model(name))
             changes["gold", name] = (before - left, left)
         before = read_published(spark, warehouse.published_mart()).count()
         merge.update_mart(spark, warehouse, keep_previous=False)
