@@ -16,7 +16,7 @@ stored.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -109,3 +109,18 @@ def store_delivery(df: DataFrame, table: str, path: str | None = None) -> tuple[
         overwrite(typed, path)
     rows = int(seen.get["rows"])
     return path, rows, f"{rows}/{seen.get['checksum']}"
+
+
+def add_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[str, DataFrame], delivery_id: str) -> None:
+    """Store raw rows beside those of the full load; the next cleaning of all raw rows takes them in.
+
+    The same delivery again replaces its rows, and adds none that a full load has taken in since.
+    """
+    record = read_record(spark, warehouse)
+    for table, df in delivery.items():
+        known = record["deliveries"].setdefault(table, {})
+        if delivery_id in known and known[delivery_id]["state"] == CONTAINED:
+            continue
+        _, rows, checksum = store_delivery(df, table, warehouse.delivery(table, delivery_id))
+        known[delivery_id] = {"state": ADDED, "rows": rows, "checksum": checksum, "done": True, "keys": None}
+    write_record(spark, warehouse, record)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fixture_rows import fixture_tables
 from salesmart.operators import cleaning, modeling
 from salesmart.plans import refresh
+from salesmart.sources import storage
 from salesmart.sources.raw import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, RAW_SCHEMAS
 from salesmart.sources.storage import Warehouse, read_stored
 from salesmart.streaming import curated, mart
@@ -116,6 +117,26 @@ def test_streamed_mart_equals_batch_mart(spark, wh):
     assert rows(got) == rows(want)
 
 
+def test_streamed_mart_cleans_once_for_all_triggers(spark, wh, monkeypatch):
+    tables, stored = fixture_tables(spark), []
+    write = storage._replace
+    monkeypatch.setattr(storage, "_replace", lambda spark, path, *rest: (stored.append(path), write(spark, path, *rest)))
+    clean = refresh.clean_raw_tables
+    monkeypatch.setattr(refresh, "clean_raw_tables", lambda *a: (stored.append("all"), clean(*a))[1])
+    for turn in range(2):
+        for name, df in tables.items():
+            land_in_parts(spark, df.where(F.abs(F.xxhash64(*df.columns)) % 2 == turn), wh.path("landing", name), 3)
+        streams = {name: stream_of(spark, name, wh.path("landing", name)) for name in tables}
+        got = mart.refresh_streamed_mart(spark, streams, wh)
+    assert stored == ["all", "all"]
+    want = modeling.sales_mart(
+        modeling.order_dimension(cleaning.curate_orders(tables[ORDERS])),
+        modeling.customer_dimension(cleaning.curate_customers(tables[CUSTOMERS])),
+        modeling.item_totals(cleaning.curate_items(tables[ITEMS])),
+        modeling.payment_totals(cleaning.curate_payments(tables[PAYMENTS])))
+    assert rows(got) == rows(want)
+
+
 def test_mart_and_audit_are_current_after_each_trigger(spark, wh):
     tables = fixture_tables(spark)
     arrived = {}
