@@ -49,6 +49,19 @@ def with_keys_in(df: DataFrame, keys: Sequence[str], hashes: DataFrame, how: str
     return df.withColumn(KEY_HASH, F.xxhash64(*keys)).join(F.broadcast(hashes), KEY_HASH, how).select(*df.columns)
 
 
+def without_keys(df: DataFrame, keys: Sequence[str], gone: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``gone``; key columns have the same types in both.
+
+    Hashes tell which keys both may have. When these are few, only their rows are shuffled and compared.
+    """
+    hashes = [side.select(F.xxhash64(*keys).alias(KEY_HASH)) for side in (gone, df)]
+    shared = stage(hashes[0].join(hashes[1], KEY_HASH, "left_semi").distinct(), "shared")
+    if shared.count() > FEW_KEYS:
+        return df.join(gone, list(keys), "left_anti")
+    left = with_keys_in(df, keys, shared).join(with_keys_in(gone, keys, shared), list(keys), "left_anti")
+    return with_keys_in(df, keys, shared, "left_anti").unionByName(left)
+
+
 def survivor_ids(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                  row_id: str) -> DataFrame:
     """(keys..., survivor row id) for each key, by aggregation.

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.operators.dedupe import without_keys
 from salesmart.operators.keys import COMPRESSION, stage_folder
 from salesmart.sources.raw import RAW_SCHEMAS, read_parquet_table
 
@@ -258,7 +259,7 @@ def replace_keys(spark: SparkSession, path: str, keys: Sequence[str], touched: D
         if not hit:
             return
         affected = stored.where(F.col(BUCKET).isin(hit))
-        staged = stage_folder(affected.join(touched_keys, list(keys), "left_anti")
+        staged = stage_folder(without_keys(affected, keys, touched_keys)
                               .unionByName(rows.select(*affected.columns)), "merge")
         kept = {r[0] for r in spark.read.parquet(staged).select(BUCKET).distinct().collect()}
         if set(hit) - kept:

@@ -3,6 +3,7 @@
 import pytest
 
 from salesmart.operators import cleaning, dedupe
+from salesmart.sources import storage
 from salesmart.sources.raw import CUSTOMERS, RAW_SCHEMAS
 
 
@@ -25,3 +26,22 @@ def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
     single = dedupe.with_keys_in(raw, ["customer_id"], repeated, "left_anti")
     assert single.count() == 2
     assert "hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("few", [dedupe.FEW_KEYS, 0])
+def test_rows_leave_by_their_whole_key(spark, monkeypatch, few):
+    monkeypatch.setattr(dedupe, "FEW_KEYS", few)
+    stored = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", None, "z"), ("c", 1, "w")], "k string, n int, v string")
+    gone = spark.createDataFrame([("a", 1), ("b", None), ("d", 1)], "k string, n int")
+    assert sorted(r.v for r in dedupe.without_keys(stored, ["k", "n"], gone).collect()) == ["w", "y", "z"]
+
+
+def test_a_merge_shuffles_only_stored_rows_with_a_touched_key(spark, monkeypatch, tmp_path):
+    plans, write = [], storage.stage_folder
+    monkeypatch.setattr(storage, "stage_folder", lambda df, label: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, label))[1])
+    for v in ("x", "y"):
+        rows = spark.range(40).selectExpr("CAST(id AS string) AS k", f"'{v}' AS v")
+        storage.replace_keys(spark, str(tmp_path / "t"), ["k"], rows, rows, buckets=2)
+    assert dedupe.KEY_HASH in plans[-1]
+    assert {r.v for r in storage.read_stored(spark, "t", str(tmp_path / "t")).collect()} == {"y"}
