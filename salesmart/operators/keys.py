@@ -5,10 +5,10 @@ into a single task. Instead the table is range-partitioned and sorted by the
 order columns (Spark samples the bounds, so skewed values still spread), each
 row takes its position inside its partition, and a per-partition row count
 turns those positions into global ones (the same scheme as RDD
-``zipWithIndex``). The sorted rows and their positions are first written as
-a Parquet table in the session's checkpoint folder, so the counts and the
-final rows read the very same positions even if tasks are re-run; the count
-reads only the position column.
+``zipWithIndex``). Counts and final rows must see the same partitions, so the
+sorted rows are computed once: jobs that store their result at once have the
+executors keep them meanwhile, others write them as a Parquet table in the
+session's checkpoint folder.
 
 Only one count per partition reaches the driver, which is bounded by the
 partition count, not by the data.
@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,14 @@ _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 # Ids of random digits halve with zstd; the default codec leaves them as they are.
 COMPRESSION = "zstd"
 
-# Folders staged within temporary_copies() by the running job, if it asked for that.
-_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+@dataclass
+class _Copies:
+    folders: list[str] = field(default_factory=list)
+    kept: list[DataFrame] = field(default_factory=list)
+
+
+# What the running job staged or had executors keep within temporary_copies(), if it asked for that.
+_copies: ContextVar[_Copies | None] = ContextVar("copies", default=None)
 
 
 class CheckpointDirMissing(RuntimeError):
@@ -41,22 +48,25 @@ class CheckpointDirMissing(RuntimeError):
 
 @contextmanager
 def temporary_copies(spark: SparkSession) -> Iterator[None]:
-    """Delete, at its end, every folder that the block staged.
+    """Delete, at its end, every folder that the block staged, and release what executors kept for it.
 
     For jobs that have stored all their results by then. A block that fails
-    deletes nothing, as a restart may finish from its staged rows.
+    deletes no folder, as a restart may finish from its staged rows.
     """
     if _copies.get() is not None:  # the outer job deletes them
         yield
         return
-    token = _copies.set([])
+    copies = _Copies()
+    token = _copies.set(copies)
     try:
         yield
-        for folder in _copies.get():
+        for folder in copies.folders:
             where = spark._jvm.org.apache.hadoop.fs.Path(folder)
             where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
     finally:
         _copies.reset(token)
+        for df in copies.kept:
+            df.unpersist()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -85,7 +95,7 @@ def stage_folder(df: DataFrame, label: str) -> str:
     """Write ``df`` as Parquet into a new folder of the checkpoint folder and return that folder."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex}"
     if _copies.get() is not None:
-        _copies.get().append(path)
+        _copies.get().folders.append(path)
     df.write.option("compression", COMPRESSION).parquet(path)
     return path
 
@@ -99,6 +109,20 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(stage_folder(df, label))
 
 
+def compute_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` for several uses that must see the same partitions.
+
+    Within :func:`temporary_copies` executors keep its rows, in memory as far
+    as there is room, until the block ends. Elsewhere nobody could tell when
+    they may go, so the rows are staged.
+    """
+    copies = _copies.get()
+    if copies is None:
+        return stage(df, label)
+    copies.kept.append(df.persist())
+    return df
+
+
 def with_dense_position(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Add ``name`` = 1..N following ascending ``order_by`` (nulls first).
 
@@ -106,8 +130,8 @@ def with_dense_position(df: DataFrame, order_by: Sequence[str], name: str) -> Da
     the order columns form a key, the numbering is fully determined.
     """
     cols = list(df.columns)
-    ranked = stage(df.orderBy(*[F.col(c).asc() for c in order_by])
-                     .withColumn("__pos", F.monotonically_increasing_id()), "positions")
+    ranked = compute_once(df.orderBy(*[F.col(c).asc() for c in order_by])
+                            .withColumn("__pos", F.monotonically_increasing_id()), "positions")
     part = F.shiftright(F.col("__pos"), _PARTITION_SHIFT)
     # One number per partition: bounded by the partition count, not the data.
     sizes = dict(ranked.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
