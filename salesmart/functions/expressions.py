@@ -6,7 +6,7 @@ whole-stage code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,27 @@ def calendar_sql(date_col: str = "order_purchase_date") -> list[str]:
     return [f"year({d}) AS year", f"month({d}) AS month", f"date_format({d}, 'MMM') AS month_name"]
 
 
+def short_id_sql(name: str) -> str:
+    """An id as bytes, for rows on the move: pairs of lower-case hex digits take one byte each, other text stays as it is.
+
+    The first byte tells which, so different ids differ; :func:`plain_id_sql` turns them back.
+    """
+    c = quote(name)
+    return (f"CASE WHEN length({c}) % 2 = 0 AND translate({c}, '0123456789abcdef', '') = '' THEN concat(X'01', unhex({c})) "
+            f"ELSE concat(X'00', CAST({c} AS binary)) END")
+
+
+def plain_id_sql(name: str) -> str:
+    """The id of :func:`short_id_sql`'s bytes."""
+    c = quote(name)
+    return f"CASE WHEN substring({c}, 1, 1) = X'01' THEN lower(hex(substring({c}, 2))) ELSE CAST(substring({c}, 2) AS string) END"
+
+
+def with_id_form(df: DataFrame, ids: Iterable[str], form: Callable[[str], str]) -> DataFrame:
+    """``df`` with those ids that it has in their short or plain form."""
+    return df.selectExpr(*[f"{form(c)} AS {quote(c)}" if c in ids else quote(c) for c in df.columns])
+
+
 def order_by_sql(cols: Iterable[str]) -> str:
     """ORDER BY list: ascending, nulls last (NaN sorts above every number)."""
     return ", ".join(f"{quote(c)} ASC NULLS LAST" for c in cols)

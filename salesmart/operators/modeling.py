@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.expressions import calendar_sql, nulls_last_key_sql, value_band_sql
+from salesmart.functions.expressions import (calendar_sql, nulls_last_key_sql, plain_id_sql, short_id_sql,
+                                             value_band_sql, with_id_form)
 from salesmart.operators.keys import with_dense_position
 
 ORDER_DIMENSION_COLUMNS = (
@@ -35,14 +36,19 @@ MART_COLUMNS = (
 )
 
 
+def _numbered(df: DataFrame, key: str, name: str, other_id: str) -> DataFrame:
+    """Rows sorted and numbered by their key; the id that does not decide the order moves in its short form."""
+    return with_id_form(with_dense_position(with_id_form(df, [other_id], short_id_sql), [key], name), [other_id], plain_id_sql)
+
+
 def customer_dimension(customers: DataFrame) -> DataFrame:
     """Clean customers plus customer_key, dense 1..N by ascending customer_id."""
-    return with_dense_position(customers, ["customer_id"], "customer_key")
+    return _numbered(customers, "customer_id", "customer_key", "customer_unique_id")
 
 
 def order_dimension(orders: DataFrame) -> DataFrame:
     """Clean delivered orders plus order_key, dense 1..N by ascending order_id."""
-    return with_dense_position(orders, ["order_id"], "order_key")
+    return _numbered(orders, "order_id", "order_key", "customer_id")
 
 
 def item_totals(items: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions.expressions import plain_id_sql, short_id_sql, with_id_form
 from salesmart.operators import cleaning, modeling
 from salesmart.operators.keys import temporary_copies
 from salesmart.sources import csv, loads
@@ -30,6 +31,8 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("rows_removed", T.LongType()),
 ])
 
+MOVED_IDS = ("order_id", "customer_id", "customer_unique_id")
+
 CURATORS = {
     rawsrc.ORDERS: cleaning.curate_orders,
     rawsrc.ITEMS: cleaning.curate_items,
@@ -136,12 +139,16 @@ def build_model(spark: SparkSession, clean: Mapping[str, DataFrame], warehouse:
 
 
 def mart_from_model(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The sales mart computed from the stored dimensions and facts."""
-    model = {t: read_stored(spark, t, warehouse.model(t))
+    """The sales mart computed from the stored dimensions and facts.
+
+    Ids make up most of the rows that its joins move, so they take their short form on the way.
+    """
+    model = {t: with_id_form(read_stored(spark, t, warehouse.model(t)), MOVED_IDS, short_id_sql)
              for t in ("customer_dimension", "order_dimension", "item_fact", "payment_fact")}
-    return modeling.sales_mart(
+    mart = modeling.sales_mart(
         model["order_dimension"], model["customer_dimension"],
         modeling.item_totals(model["item_fact"]), modeling.payment_totals(model["payment_fact"]))
+    return with_id_form(mart, MOVED_IDS, plain_id_sql)
 
 
 def publish_mart(spark: SparkSession, mart: DataFrame, path: str, keep_previous: bool = True) -> DataFrame:

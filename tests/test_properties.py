@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from salesmart.operators import cleaning, modeling
+from salesmart.functions.expressions import plain_id_sql, short_id_sql
+from salesmart.operators import cleaning, keys, modeling
 from salesmart.operators.keys import with_dense_position
 from salesmart.sources.raw import ITEMS, PAYMENTS, RAW_SCHEMAS
 
@@ -87,3 +89,21 @@ def test_dense_position_matches_sorting(spark, ids):
     got = {r.id: r.n for r in with_dense_position(df.repartition(3), ["id"], "n").collect()}
     want = {v: i + 1 for i, v in enumerate(sorted(ids, key=lambda s: s.encode("utf-8")))}
     assert got == want
+
+
+def test_short_ids_turn_back_and_stay_apart(spark):
+    ids = ["", "0", "00", "0a1f", "0A1F", "0a1", "\x01", "\n", "zz", "é", "a b ", "0123456789abcdef" * 2, None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").selectExpr("id", f"{short_id_sql('id')} AS short")
+    got = df.selectExpr("id", "short", f"{plain_id_sql('short')} AS plain").collect()
+    assert [r.plain for r in got] == [r.id for r in got] == ids
+    short = [bytes(r.short) for r in got if r.short is not None]
+    assert len(set(short)) == len(ids) - 1
+    assert len(short[-1]) == 17
+
+
+def test_numbering_stages_nothing_where_the_result_is_stored_at_once(spark, monkeypatch):
+    monkeypatch.setattr(keys, "stage_folder", lambda *a: pytest.fail("sorted rows were staged"))
+    df = spark.createDataFrame([(i * 7 % 100,) for i in range(100)], "id int").repartition(5)
+    with keys.temporary_copies(spark):
+        got = {r.id: r.n for r in with_dense_position(df, ["id"], "n").collect()}
+    assert got == {i: i + 1 for i in range(100)}
