@@ -145,16 +145,17 @@ def _take_delivery(spark: SparkSession, warehouse: Warehouse, record: dict, tabl
     """Enter arriving rows in the record; returns what to merge, or None for a delivery that is merged already."""
     known = record["deliveries"].setdefault(table, {}).get(delivery_id)
     new = known is None or known["state"] == loads.DROPPED
-    # Until the record names a delivery, nothing reads its folder.
-    folder, rows, checksum = loads.store_delivery(df, table, warehouse.delivery(table, delivery_id) if new else None)
-    corrects, keys = False, [_touched(spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(folder), table)]
-    if not new:
-        same = known["checksum"] == checksum
-        if same and (known["done"] or known["state"] == loads.CONTAINED):
+    if not new and (known["done"] or known["state"] == loads.CONTAINED):
+        # Most deliveries that come again are the same: they are compared before any row is stored.
+        if loads.delivery_checksum(df, table) == known["checksum"]:
             return None
         if known["state"] == loads.CONTAINED:
             raise ContainedDelivery(f"delivery {delivery_id!r} of {table} is part of the last full load; "
                                     "correct the source and run a full refresh")
+    # Until the record names a delivery, nothing reads its folder.
+    folder, rows, checksum = loads.store_delivery(df, table, warehouse.delivery(table, delivery_id) if new else None)
+    corrects, keys = False, [_touched(spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(folder), table)]
+    if not new:
         earlier = read_if_stored(spark, warehouse.delivery(table, delivery_id))
         if earlier is not None:
             corrects = True

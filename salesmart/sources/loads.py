@@ -20,7 +20,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import stage_folder
@@ -93,16 +93,25 @@ def raw_row_count(record: dict, table: str) -> int:
     return record["full"][table] + sum(record["deliveries"][table][i]["rows"] for i in added(record, table))
 
 
+def _content(table: str) -> list[Column]:
+    """Number and checksum of rows, whatever their order; repeated rows change it."""
+    hashed = [F.sum(F.xxhash64(F.lit(seed), *rawsrc.RAW_SCHEMAS[table].names).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("rows"), F.concat_ws("/", *hashed).alias("checksum")]
+
+
+def delivery_checksum(df: DataFrame, table: str) -> str:
+    """The checksum that :func:`store_delivery` gives these rows, without storing them."""
+    found = rawsrc.with_declared_types(table, df).agg(*_content(table)).first()
+    return f"{found['rows']}/{found['checksum']}"
+
+
 def store_delivery(df: DataFrame, table: str, path: str | None = None) -> tuple[str, int, str]:
     """Store arriving rows with their declared types: (folder, rows, checksum).
 
-    Without ``path`` they are staged in a folder of their own. The checksum does not depend on the order of rows; repeated rows change it.
+    Without ``path`` they are staged in a folder of their own.
     """
-    names = [f.name for f in rawsrc.RAW_SCHEMAS[table].fields]
     seen = Observation(f"delivery_{uuid.uuid4().hex}")
-    hashed = [F.sum(F.xxhash64(F.lit(seed), *names).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
-    typed = rawsrc.with_declared_types(table, df).observe(
-        seen, F.count(F.lit(1)).alias("rows"), F.concat_ws("/", *hashed).alias("checksum"))
+    typed = rawsrc.with_declared_types(table, df).observe(seen, *_content(table))
     if path is None:
         path = stage_folder(typed, "delivery")
     else:

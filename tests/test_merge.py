@@ -298,3 +298,11 @@ def test_a_merge_stores_new_rows_once_and_builds_the_whole_mart(spark, small, wa
     monkeypatch.setattr(loads, "stage_folder", lambda *a: pytest.fail("the rows of a new delivery were staged"))
     merge.merge_delivery(spark, wh, second, "second")
     assert stored_tables(spark, wh) == want
+
+
+def test_a_delivery_that_comes_again_is_compared_before_it_is_stored(spark, small, monkeypatch):
+    _, first, second = small
+    wh = fresh_warehouse(spark, first, "known")
+    merge.merge_delivery(spark, wh, second, "second")
+    monkeypatch.setattr(loads, "store_delivery", lambda *a: pytest.fail("a known delivery was stored"))
+    merge.merge_delivery(spark, wh, second, "second")
