@@ -34,7 +34,7 @@ from salesmart.operators.keys import stage_folder, temporary_copies
 from salesmart.plans import refresh
 from salesmart.sources import loads
 from salesmart.sources import raw as rawsrc
-from salesmart.sources.storage import (BUCKET, CLEAN_FOR_RAW, Warehouse, overwrite, overwrite_counted,
+from salesmart.sources.storage import (BUCKET, CLEAN_FOR_RAW, Warehouse, copy_table, overwrite, overwrite_counted,
                                        read_if_stored, read_published, read_stored, replace_keys, replace_table)
 
 # Key a delivery touches in each raw table; payments are re-cleaned per order.
@@ -76,34 +76,50 @@ def _touched(delivery: DataFrame, table: str) -> DataFrame:
     return delivery.where(_keyed(keys)).select(*keys)
 
 
+def _modelled(name: str, clean: DataFrame) -> DataFrame:
+    """The model table of a clean table: dimensions are numbered, facts copied."""
+    build = {"customers": modeling.customer_dimension, "orders": modeling.order_dimension}
+    return build[name](clean) if name in build else clean
+
+
 def _reclean(spark: SparkSession, warehouse: Warehouse, table: str, own: dict) -> None:
-    """Bring a clean table up to date with all raw rows so far.
+    """Bring a clean table and its model table up to date with all raw rows so far.
 
     Rows of a new delivery are added to it. Only keys that the delivery shares
     with earlier rows, or repeats itself, are cleaned again. After a correction
     or a stopped merge the clean table may hold rows that have to leave, so all
     of it is cleaned again.
+
+    A model table holds every column of its clean table, so it is stored first
+    and the clean table copied from it: one of both is whole at any time.
     """
-    rules, path = cleaning.RULES[table], warehouse.clean(CLEAN_FOR_RAW[table])
+    name = CLEAN_FOR_RAW[table]
+    rules, path = cleaning.RULES[table], warehouse.clean(name)
     rows, stored = loads.all_raw_rows(spark, warehouse, table), read_if_stored(spark, path)
     if stored is not None and BUCKET in stored.columns:  # kept by a stream, which needs its folders
         touched, keys = spark.read.parquet(own["touched"]), list(TOUCH_KEYS[table])
         replace_keys(spark, path, keys, touched, cleaning.curate(rows.join(touched, keys, "left_semi"), rules))
+        rebuild_model_tables(spark, warehouse, [name])
         return
     if stored is None or not own["new"]:
-        replace_table(cleaning.curate_stored(rows, rules), path)
-        return
-    arrived = spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(own["rows"])
+        clean = cleaning.curate_stored(rows, rules)
+    else:
+        clean = _with_arrived(stored, spark.read.schema(rawsrc.RAW_SCHEMAS[table]).parquet(own["rows"]), rows, rules)
+    model = warehouse.model(MODEL_FOR_CLEAN[name])
+    overwrite(_modelled(name, clean), model)
+    copy_table(spark, model, path, clean.columns)
+
+
+def _with_arrived(stored: DataFrame, arrived: DataFrame, rows: DataFrame, rules: cleaning.CleaningRules) -> DataFrame:
+    """The stored clean rows and those of a new delivery; keys that repeat among all raw rows are cleaned again."""
     if not rules.key:
-        replace_table(stored.unionByName(cleaning.curate(arrived, rules)), path)
-        return
+        return stored.unionByName(cleaning.curate(arrived, rules))
     repeated = repeated_keys(cleaning.row_filters(rows, rules), rules.key)
     if repeated is None:
-        replace_table(cleaning.curate(rows, rules), path)
-        return
+        return cleaning.curate(rows, rules)
     kept, added = (with_keys_in(df, rules.key, repeated, "left_anti") for df in (stored, arrived))
     again = cleaning.curate(with_keys_in(rows, rules.key, repeated), rules)
-    replace_table(kept.unionByName(cleaning.finish(cleaning.row_filters(added, rules), rules)).unionByName(again), path)
+    return kept.unionByName(cleaning.finish(cleaning.row_filters(added, rules), rules)).unionByName(again)
 
 
 def _reject_again(spark: SparkSession, warehouse: Warehouse, table: str) -> None:
@@ -126,11 +142,8 @@ def write_audit(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def rebuild_model_tables(spark: SparkSession, warehouse: Warehouse, clean_tables=()) -> None:
     """Bring the model tables of the given clean tables up to date: dimensions are renumbered, facts copied."""
-    build = {"customers": modeling.customer_dimension, "orders": modeling.order_dimension}
-
     def rebuild(name: str) -> None:
-        clean = read_stored(spark, name, warehouse.clean(name))
-        overwrite(build[name](clean) if name in build else clean, warehouse.model(MODEL_FOR_CLEAN[name]))
+        overwrite(_modelled(name, read_stored(spark, name, warehouse.clean(name))), warehouse.model(MODEL_FOR_CLEAN[name]))
 
     refresh.run_together([lambda n=name: rebuild(n) for name in clean_tables])
 
@@ -199,7 +212,6 @@ def merge_delivery(spark: SparkSession, warehouse: Warehouse, delivery: Mapping[
         refresh.run_together([lambda t=table: clean(t) for table in taken])
         if all(read_if_stored(spark, warehouse.clean(CLEAN_FOR_RAW[t])) is not None for t in rawsrc.RAW_TABLES):
             write_audit(spark, warehouse)
-        rebuild_model_tables(spark, warehouse, [CLEAN_FOR_RAW[t] for t in taken])
         if read_published(spark, warehouse.published_mart()) is not None:
             update_mart(spark, warehouse, keep_previous=not any(own["corrects"] for own in taken.values()))
         for table in taken:

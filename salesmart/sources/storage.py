@@ -174,10 +174,11 @@ def _note(spark: SparkSession, path: str, row: dict) -> None:
 
 
 def _replace(spark: SparkSession, path: str, staged: str, mode: str, partition: str | None = None,
-             buckets: int | None = None) -> None:
-    row = {"staged": staged, "mode": mode, "partition": partition, "buckets": buckets, "done": False}
+             buckets: int | None = None, columns: Sequence[str] | None = None) -> None:
+    row = {"staged": staged, "mode": mode, "partition": partition, "buckets": buckets, "columns": columns, "done": False}
     _note(spark, path, row)
-    writer = (spark.read.parquet(staged).write.mode("overwrite").option("compression", COMPRESSION)
+    rows = spark.read.parquet(staged)
+    writer = ((rows.select(*columns) if columns else rows).write.mode("overwrite").option("compression", COMPRESSION)
               .option("partitionOverwriteMode", mode))
     (writer.partitionBy(partition) if partition else writer).parquet(path)
     _note(spark, path, row | {"done": True})
@@ -191,11 +192,19 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
     _replace(df.sparkSession, path, stage_folder(df, "replacement"), "static", partition_by)
 
 
+def copy_table(spark: SparkSession, source: str, path: str, columns: Sequence[str]) -> None:
+    """Replace the table at ``path`` by columns of the one at ``source``.
+
+    A stop while writing loses nothing: the next read of ``path`` finishes the copy, so read it before ``source`` changes.
+    """
+    _replace(spark, path, source, "static", columns=list(columns))
+
+
 def finish_replacement(spark: SparkSession, path: str) -> None:
     """Complete a replacement that was stopped while it wrote, from its staged rows."""
     last = _last_replacement(spark, path)
     if last is not None and not last["done"]:
-        _replace(spark, path, last["staged"], last["mode"], last["partition"], last["buckets"])
+        _replace(spark, path, last["staged"], last["mode"], last["partition"], last["buckets"], last.get("columns"))
 
 
 def read_stored(spark: SparkSession, table: str, path: str) -> DataFrame:

@@ -300,6 +300,31 @@ def test_a_merge_stores_new_rows_once_and_builds_the_whole_mart(spark, small, wa
     assert stored_tables(spark, wh) == want
 
 
+def test_a_stopped_copy_of_a_clean_table_is_finished_without_staged_rows(spark, small, want, monkeypatch):
+    _, first, second = small
+    wh = fresh_warehouse(spark, first, "copied")
+
+    def stop(session, where, row, note=storage._note):
+        if row["done"] and where == wh.clean("orders"):
+            session.range(0).write.mode("overwrite").parquet(where)  # the table is half gone
+            raise RuntimeError("stopped")
+        note(session, where, row)
+
+    def stage(df, label, write=storage.stage_folder):
+        assert "table_name" in df.columns, "only rejected rows may be staged"
+        return write(df, label)
+
+    monkeypatch.setattr(storage, "stage_folder", stage)
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "_note", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge.merge_delivery(spark, wh, second, "second")
+    assert sorted((tuple(r[c] for c in sorted(r.asDict())) for r in read_stored(spark, "orders", wh.clean("orders")).collect()),
+                  key=str) == want["clean", "orders"]
+    merge.merge_delivery(spark, wh, second, "second")
+    assert stored_tables(spark, wh) == want
+
+
 def test_a_delivery_that_comes_again_is_compared_before_it_is_stored(spark, small, monkeypatch):
     _, first, second = small
     wh = fresh_warehouse(spark, first, "known")
