@@ -22,7 +22,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id(): partition index << 33 | row index
@@ -123,14 +123,14 @@ def compute_once(df: DataFrame, label: str) -> DataFrame:
     return df
 
 
-def with_dense_position(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+def with_dense_position(df: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
     """Add ``name`` = 1..N following ascending ``order_by`` (nulls first).
 
     Rows equal in every order column get distinct, arbitrary positions; when
     the order columns form a key, the numbering is fully determined.
     """
     cols = list(df.columns)
-    ranked = compute_once(df.orderBy(*[F.col(c).asc() for c in order_by])
+    ranked = compute_once(df.orderBy(*order_by)
                             .withColumn("__pos", F.monotonically_increasing_id()), "positions")
     part = F.shiftright(F.col("__pos"), _PARTITION_SHIFT)
     # One number per partition: bounded by the partition count, not the data.

@@ -37,8 +37,10 @@ MART_COLUMNS = (
 
 
 def _numbered(df: DataFrame, key: str, name: str, other_id: str) -> DataFrame:
-    """Rows sorted and numbered by their key; the id that does not decide the order moves in its short form."""
-    return with_id_form(with_dense_position(with_id_form(df, [other_id], short_id_sql), [key], name), [other_id], plain_id_sql)
+    """Rows sorted and numbered by their key as text; both ids move in their short form."""
+    ids = [key, other_id]
+    numbered = with_dense_position(with_id_form(df, ids, short_id_sql), [F.expr(plain_id_sql(key))], name)
+    return with_id_form(numbered, ids, plain_id_sql)
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:

@@ -107,3 +107,14 @@ def test_numbering_stages_nothing_where_the_result_is_stored_at_once(spark, monk
     with keys.temporary_copies(spark):
         got = {r.id: r.n for r in with_dense_position(df, ["id"], "n").collect()}
     assert got == {i: i + 1 for i in range(100)}
+
+
+def test_dimensions_move_short_ids_and_number_them_as_text(spark, monkeypatch):
+    moved, once = [], keys.compute_once
+    monkeypatch.setattr(keys, "compute_once", lambda df, label: moved.append(df) or once(df, label))
+    ids = ["ff", "0A", "0a1", "0a", "zz", "", "é", "00ff", "~"]
+    people = spark.createDataFrame([(i, i, "1", "c", "SP") for i in ids], ", ".join(
+        f"{c} string" for c in modeling.CUSTOMER_DIMENSION_COLUMNS[:-1]))
+    got = {r.customer_id: r.customer_key for r in modeling.customer_dimension(people.repartition(3)).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(ids, key=lambda s: s.encode("utf-8")))}
+    assert {dict(df.dtypes)[c] for df in moved for c in ("customer_id", "customer_unique_id")} == {"binary"}
